@@ -11,7 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.operators import allocation, cleaning, forecast, panels
+from demandkit.operators import allocation, audit, cleaning, economics, explore, forecast, panels
+from demandkit.sources import transactions as src
 from demandkit.plans.tables import SellInData
 
 # ---------------------------------------------------------------- reading and cleaning
@@ -32,6 +33,227 @@ def cleaning_log(spark: SparkSession, folder: str) -> DataFrame:
     return cleaning.cleaning_log(SellInData(spark, folder).flagged)
 
 
+# ---------------------------------------------------------------- audit
+
+
+def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count and an order-independent digest of the raw extract."""
+    return src.table_fingerprint(SellInData(spark, folder).raw)
+
+
+def schema_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered columns and types against the documented contract."""
+    return audit.schema_check(SellInData(spark, folder).lines)
+
+
+def null_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Nulls per column of the parsed extract."""
+    return audit.null_profile(SellInData(spark, folder).lines)
+
+
+def cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact distinct values per entity column."""
+    return audit.cardinality(SellInData(spark, folder).raw)
+
+
+def approx_cardinality(spark: SparkSession, folder: str) -> DataFrame:
+    """Sketch-based distinct values per entity column."""
+    return audit.approx_cardinality(SellInData(spark, folder).raw)
+
+
+def grain_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Uniqueness of day x client x product x ticket x promotion."""
+    return audit.grain_check(SellInData(spark, folder).lines)
+
+
+def validity_checks(spark: SparkSession, folder: str) -> DataFrame:
+    """Implausible but well-typed lines and the volume and money they carry."""
+    return audit.validity_checks(SellInData(spark, folder).lines)
+
+
+def duplicate_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows in groups of fully identical rows."""
+    return audit.duplicate_rows(SellInData(spark, folder).raw)
+
+
+def date_evidence(spark: SparkSession, folder: str) -> DataFrame:
+    """Day-first date reading checked against year and month."""
+    return audit.date_evidence(SellInData(spark, folder).lines)
+
+
+def time_coverage(spark: SparkSession, folder: str) -> DataFrame:
+    """Span and weekly continuity of the extract."""
+    return audit.time_coverage(SellInData(spark, folder).lines)
+
+
+def amount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Which reading of the discount reconciles gross and net."""
+    return audit.amount_reconciliation(SellInData(spark, folder).lines)
+
+
+def discount_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distribution of the discount column."""
+    return audit.discount_profile(SellInData(spark, folder).lines)
+
+
+def cost_structure(spark: SparkSession, folder: str) -> DataFrame:
+    """Delivered cost over list amount per product."""
+    return audit.cost_structure(SellInData(spark, folder).lines)
+
+
+def price_variation(spark: SparkSession, folder: str) -> DataFrame:
+    """Spread of realised unit prices per product."""
+    return audit.price_variation(SellInData(spark, folder).lines)
+
+
+def free_goods_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Margin-convention gate on free goods."""
+    data = SellInData(spark, folder)
+    return audit.free_goods_check(data.lines, economics.margin_rates(data.lines))
+
+
+def incomplete_metadata(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines whose product descriptors are incomplete."""
+    return audit.incomplete_metadata(SellInData(spark, folder).lines)
+
+
+# ---------------------------------------------------------------- unit economics
+
+
+def margin_rates(spark: SparkSession, folder: str) -> DataFrame:
+    """Markup per product recovered from delivered cost."""
+    return economics.margin_rates(SellInData(spark, folder).lines)
+
+
+def break_even_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Deepest discount that still covers true unit cost."""
+    return economics.break_even_discount(economics.margin_rates(SellInData(spark, folder).lines))
+
+
+def mean_promo_discount(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit-weighted promotional discount per product."""
+    return economics.mean_promo_discount(SellInData(spark, folder).flagged)
+
+
+def null_discount_share(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of promoted units with no recorded discount."""
+    return economics.null_discount_share(SellInData(spark, folder).lines)
+
+
+def discount_cushion(spark: SparkSession, folder: str) -> DataFrame:
+    """Room between break-even and actual promotional discounts."""
+    data = SellInData(spark, folder)
+    return economics.discount_cushion(
+        economics.margin_rates(data.lines),
+        economics.mean_promo_discount(data.flagged),
+        economics.null_discount_share(data.lines),
+        data.panel,
+    )
+
+
+def cost_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Unit cost under both markup readings against the median price."""
+    data = SellInData(spark, folder)
+    return economics.cost_sensitivity(data.price, economics.margin_rates(data.lines))
+
+
+# ---------------------------------------------------------------- exploration
+
+
+def panel_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and shape of the weekly panel."""
+    return explore.panel_overview(SellInData(spark, folder).panel)
+
+
+def sku_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product level, volatility, price range and promotion intensity."""
+    return explore.sku_summary(SellInData(spark, folder).panel)
+
+
+def promo_overview(spark: SparkSession, folder: str) -> DataFrame:
+    """Headline counts of the promotion calendar."""
+    return explore.promo_overview(panels.promo_calendar(SellInData(spark, folder).flagged))
+
+
+def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
+    """Median weekly units per product and month."""
+    return explore.monthly_seasonality(SellInData(spark, folder).panel)
+
+
+def price_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Price-volume correlation for the two widest price spreads."""
+    data = SellInData(spark, folder)
+    return explore.price_volume_correlation(data.panel, explore.sku_summary(data.panel))
+
+
+def warehouse_network(spark: SparkSession, folder: str) -> DataFrame:
+    """Reach, revenue and leading product per centre."""
+    return explore.warehouse_network(SellInData(spark, folder).flagged)
+
+
+def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
+    """Concentration of revenue across centres."""
+    data = SellInData(spark, folder)
+    return explore.revenue_concentration(explore.warehouse_network(data.flagged), data.flagged)
+
+
+def warehouse_last_sale(spark: SparkSession, folder: str) -> DataFrame:
+    """Last sale date per centre."""
+    return explore.warehouse_last_sale(SellInData(spark, folder).flagged)
+
+
+def warehouse_wind_down(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly tickets per centre with active range."""
+    return explore.warehouse_wind_down(SellInData(spark, folder).flagged)
+
+
+def customer_base(spark: SparkSession, folder: str) -> DataFrame:
+    """Purchase frequency and ticket breadth."""
+    return explore.customer_base(SellInData(spark, folder).flagged)
+
+
+def discount_levels(spark: SparkSession, folder: str) -> DataFrame:
+    """Most frequent recorded promotional discounts."""
+    return explore.discount_levels(SellInData(spark, folder).flagged)
+
+
+def bonus_goods(spark: SparkSession, folder: str) -> DataFrame:
+    """Full-discount promotional lines."""
+    return explore.bonus_goods(SellInData(spark, folder).flagged)
+
+
+def discount_dispersion(spark: SparkSession, folder: str) -> DataFrame:
+    """Within-shop against between-shop discount spread."""
+    return explore.discount_dispersion(SellInData(spark, folder).flagged)
+
+
+def variance_explained(spark: SparkSession, folder: str) -> DataFrame:
+    """Discount variance explained by shop and by promotion."""
+    return explore.variance_explained(SellInData(spark, folder).flagged)
+
+
+def variance_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
+    """Shop eta-squared across minimum line counts."""
+    return explore.variance_threshold_sweep(SellInData(spark, folder).flagged)
+
+
+def warehouse_weekly_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly price per product and centre over the whole history."""
+    return explore.warehouse_weekly_price(SellInData(spark, folder).flagged)
+
+
+def synchronised_price_drop(spark: SparkSession, folder: str) -> DataFrame:
+    """Weeks when many centres cut a product's price together."""
+    return explore.synchronised_price_drop(
+        explore.warehouse_weekly_price(SellInData(spark, folder).flagged)
+    )
+
+
+def distribution_bins(spark: SparkSession, folder: str) -> DataFrame:
+    """Histograms of shop frequency, ticket breadth and discount."""
+    return explore.distribution_bins(SellInData(spark, folder).flagged)
+
+
 # ---------------------------------------------------------------- panels
 
 

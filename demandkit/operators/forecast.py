@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.columns import geometric_sum, half_even
+from demandkit.functions.shipping import ship_with_tasks
+from demandkit.functions.stats import ets_damped_forecast, harmonic_ridge_forecast
 
 HORIZON = 12
 BASELINE_MODELS = ("naive", "moving_average", "seasonal_naive")
@@ -154,8 +156,6 @@ def closed_form_forecasts(train: DataFrame, horizon: int = HORIZON,
 
 
 def _fitted_batches(models: tuple[str, ...], horizon: int):
-    from demandkit.functions.stats import ets_damped_forecast, harmonic_ridge_forecast
-
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         steps = np.arange(1, horizon + 1, dtype=np.int32)
         for pdf in batches:
@@ -184,6 +184,7 @@ def _fitted_batches(models: tuple[str, ...], horizon: int):
 def fitted_forecasts(train: DataFrame, models: Sequence[str] = FITTED_MODELS,
                      horizon: int = HORIZON) -> DataFrame:
     """Harmonic ridge and damped ETS for every (product, origin) row, in Arrow batches."""
+    ship_with_tasks()
     return train.select("sku", "train_length", "y", "w").mapInPandas(
         _fitted_batches(tuple(models), horizon), FORECAST_SCHEMA
     )

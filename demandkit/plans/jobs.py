@@ -11,7 +11,17 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from demandkit.operators import allocation, audit, cleaning, economics, explore, forecast, panels
+from demandkit.operators import (
+    allocation,
+    audit,
+    cleaning,
+    economics,
+    explore,
+    forecast,
+    panels,
+    pricing,
+    uplift,
+)
 from demandkit.sources import transactions as src
 from demandkit.plans.tables import SellInData
 
@@ -418,3 +428,142 @@ def forecast_allocation(spark: SparkSession, folder: str) -> DataFrame:
     data = SellInData(spark, folder)
     forward = _Forecasting(data).forward()
     return allocation.allocate(forward, _shares(data), carry=("model", "units"))
+
+
+# ---------------------------------------------------------------- pricing
+
+
+class _Pricing:
+    """Frames shared by the pricing jobs of one folder."""
+
+    def __init__(self, data: SellInData):
+        self.data = data
+        self.rates = economics.margin_rates(data.lines)
+        self.fits = pricing.price_elasticity(data.price)
+        self.band = pricing.price_band(data.price)
+        self.basis = pricing.scoring_basis(self.fits, self.band, data.price, self.rates)
+        self.grid = pricing.price_response(self.basis)
+
+
+def price_elasticity(spark: SparkSession, folder: str) -> DataFrame:
+    """Log-log price elasticity per product with robust errors."""
+    return _Pricing(SellInData(spark, folder)).fits
+
+
+def price_band(spark: SparkSession, folder: str) -> DataFrame:
+    """Trimmed range of observed weekly prices per product."""
+    return pricing.price_band(SellInData(spark, folder).price)
+
+
+def candidate_price_scoring(spark: SparkSession, folder: str) -> DataFrame:
+    """Predicted units, revenue and margin at each proposed price."""
+    p = _Pricing(SellInData(spark, folder))
+    return pricing.score_candidates(p.data.candidates, p.basis)
+
+
+def price_response(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixty-point price-response grid per product."""
+    return _Pricing(SellInData(spark, folder)).grid
+
+
+def recommend_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Recommended price per product by the elasticity rule."""
+    p = _Pricing(SellInData(spark, folder))
+    return pricing.recommend_price(p.grid, p.fits)
+
+
+def break_even_price(spark: SparkSession, folder: str) -> DataFrame:
+    """Lowest profitable grid price and how often history priced below it."""
+    p = _Pricing(SellInData(spark, folder))
+    return pricing.break_even_price(p.grid, p.data.price)
+
+
+# ---------------------------------------------------------------- promotion uplift
+
+
+class _Uplift:
+    """Frames shared by the promotion jobs of one folder."""
+
+    def __init__(self, data: SellInData):
+        self.data = data
+        self.series = data.series_full
+        self.episodes = uplift.promo_episodes(self.series)
+        self.usable = uplift.usable_episodes(self.episodes)
+        self.factors = uplift.control_factor(self.usable, self.series)
+        self.uplift = uplift.episode_uplift(self.usable, self.series, self.factors)
+        self.rates = economics.margin_rates(data.lines)
+
+    def economics(self) -> DataFrame:
+        return uplift.promo_economics(self.uplift, self.rates)
+
+    def grades(self) -> DataFrame:
+        return uplift.evidence_grade(self.uplift, self.factors)
+
+    def effect_fits(self) -> DataFrame:
+        shares = panels.promo_week_shares(self.data.flagged)
+        return uplift.promo_effect_fits(shares, self.data.panel)
+
+
+def promo_episodes(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of three or more promoted complete weeks per product."""
+    return _Uplift(SellInData(spark, folder)).episodes
+
+
+def episode_eligibility(spark: SparkSession, folder: str) -> DataFrame:
+    """Episodes found, usable and still running per product."""
+    return uplift.episode_eligibility(_Uplift(SellInData(spark, folder)).episodes)
+
+
+def control_factor(spark: SparkSession, folder: str) -> DataFrame:
+    """Market-movement factor of each usable episode from quiet controls."""
+    f = _Uplift(SellInData(spark, folder)).factors
+    return f.select("sku", "start_week", "controls", "control_skus",
+                    F.bround("factor_raw", 3).alias("factor"))
+
+
+def episode_uplift(spark: SparkSession, folder: str) -> DataFrame:
+    """Naive and difference-in-differences uplift of each usable episode."""
+    return _Uplift(SellInData(spark, folder)).uplift
+
+
+def promo_economics(spark: SparkSession, folder: str) -> DataFrame:
+    """Incremental margin against the discount subsidy per episode."""
+    return _Uplift(SellInData(spark, folder)).economics()
+
+
+def evidence_grade(spark: SparkSession, folder: str) -> DataFrame:
+    """Strength of the evidence behind each episode estimate."""
+    return _Uplift(SellInData(spark, folder)).grades()
+
+
+def promo_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Best episode to repeat and worst not to."""
+    u = _Uplift(SellInData(spark, folder))
+    return uplift.promo_verdicts(u.economics(), u.grades())
+
+
+def promo_contrast(spark: SparkSession, folder: str) -> DataFrame:
+    """Winner and loser among products with episodes over the same weeks."""
+    u = _Uplift(SellInData(spark, folder))
+    return uplift.promo_contrast(u.economics(), u.episodes)
+
+
+def counterfactual_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Weekly actuals beside the expectation around each usable episode."""
+    u = _Uplift(SellInData(spark, folder))
+    return uplift.counterfactual_series(u.uplift, u.usable, u.series)
+
+
+def promo_effects(spark: SparkSession, folder: str) -> DataFrame:
+    """Per-promotion weekly unit effects from a grouped regression per product."""
+    return uplift.promo_effects(_Uplift(SellInData(spark, folder)).effect_fits())
+
+
+def promo_effect_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
+    """Promotion-effect p-values under eight error estimators."""
+    return uplift.promo_effect_sensitivity(_Uplift(SellInData(spark, folder)).effect_fits())
+
+
+def promo_effect_robustness(spark: SparkSession, folder: str) -> DataFrame:
+    """Controlled effect against a single-promotion fit."""
+    return uplift.promo_effect_robustness(_Uplift(SellInData(spark, folder)).effect_fits())

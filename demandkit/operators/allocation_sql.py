@@ -46,3 +46,10 @@ alloc AS (SELECT sku, sum(allocated_units) AS allocated_total FROM allocated GRO
 SELECT coalesce(p.sku, a.sku) AS sku, p.forecast_total, a.allocated_total,
        a.allocated_total - p.forecast_total AS difference
 FROM planned p FULL OUTER JOIN alloc a ON a.sku = p.sku"""
+
+
+# Allocation of the supplied plan with the origin at the plan's first week.
+WAREHOUSE_ALLOCATION_RUN_SQL = ALLOCATE_FORECAST_SQL.replace(
+    "origin AS (SELECT max(week_start) + 7 AS origin FROM weekly_panel WHERE is_complete_week)",
+    "origin AS (SELECT min(week_start) AS origin FROM demand_plan)",
+)

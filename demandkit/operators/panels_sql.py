@@ -123,3 +123,6 @@ SELECT w.sku, w.week_start, p.promo_id, coalesce(u.units / NULLIF(w.week_units,
 FROM weeks w JOIN promos p ON p.sku = w.sku
 LEFT JOIN promo_units u ON u.sku = w.sku AND u.week_start = w.week_start AND u.promo_id = p.promo_id
 """
+
+# The flag-and-panel stage returns the weekly panel it publishes.
+FLAG_AND_PANEL_SQL = WEEKLY_PANEL_SQL

@@ -28,7 +28,7 @@ from demandkit.sources import transactions as src
 
 
 def _stage(spark: SparkSession, data: SellInData, job: str, out: str | None) -> Stage:
-    fp = src.table_fingerprint(data.raw).first()["fingerprint"]
+    fp = src.layout_fingerprint(spark, data.path("sell_in_lines")).first()["fingerprint"]
     return Stage(spark, run_root(spark, job, data.path("sell_in_lines"), out), fp)
 
 
@@ -264,7 +264,9 @@ def forecast_then_allocate(spark: SparkSession, folder: str, out: str | None = N
     stage = _stage(spark, data, "forecast_then_allocate", out)
     flagged = stage.ensure("flagged", lambda: data.flagged, partition_by=["year", "month"])
     panel = stage.ensure("weekly_panel", lambda: panels.weekly_panel(flagged))
-    forward = stage.ensure("forward_forecast", lambda: _forward_forecast(panel))
+    forward = stage.ensure(
+        "forward_forecast", lambda: _forward_forecast(panel, forecast.DETERMINISTIC_MODELS)
+    )
     origin = allocation.default_origin(panel)
     shares = stage.ensure("warehouse_shares", lambda: allocation.warehouse_shares(flagged, origin))
     return stage.ensure(

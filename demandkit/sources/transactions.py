@@ -76,8 +76,7 @@ def _read_pinned(spark: SparkSession, path: str, schema: T.StructType, fmt: str,
     scanned.  CSV is read as text with its header and every column is cast by
     name, so the column order of the file does not matter.
     """
-    rename = dict(rename or {})
-    source_name = {v: k for k, v in rename.items()}
+    source_name = dict(rename or {})
     if fmt == "parquet":
         read_schema = T.StructType([
             T.StructField(source_name.get(f.name, f.name), f.dataType, True) for f in schema
@@ -128,15 +127,42 @@ def read_price_candidates(spark: SparkSession, path: str, fmt: str = "parquet",
     return _read_pinned(spark, path, CANDIDATE_SCHEMA, fmt, rename)
 
 
+def _multiset_digest(texts: DataFrame, rows: F.Column) -> DataFrame:
+    """One row: ``rows`` and a digest of the multiset of the ``text`` column.
+
+    Each text is hashed with SHA-256 and two 60-bit slices of the hash are
+    summed exactly as decimals.  A sum is a multiset digest: order and layout
+    do not matter, and adding, removing or changing any one element moves it.
+    The sums are partial aggregates, so the job is one scan and a tiny merge.
+    """
+    row_hash = F.sha2(F.col("text"), 256)
+
+    def lane(start: int) -> F.Column:
+        return F.conv(F.substring(row_hash, start, 15), 16, 10).cast(T.DecimalType(20, 0))
+
+    total = texts.agg(
+        rows.alias("rows"),
+        F.sum(lane(1)).cast(T.DecimalType(38, 0)).alias("s1"),
+        F.sum(lane(16)).cast(T.DecimalType(38, 0)).alias("s2"),
+    )
+    return total.select(
+        F.col("rows").cast("long").alias("rows"),
+        F.concat_ws(
+            "-",
+            F.col("rows").cast("string"),
+            F.coalesce(F.col("s1").cast("string"), F.lit("0")),
+            F.coalesce(F.col("s2").cast("string"), F.lit("0")),
+        ).alias("fingerprint"),
+    )
+
+
 def table_fingerprint(df: DataFrame) -> DataFrame:
     """Order-independent digest of a table's rows: same content, same text.
 
     Each row is encoded canonically (nulls marked apart from empty strings and
-    zeros, timestamps as epoch microseconds), hashed with SHA-256, and two
-    60-bit slices of the hash are summed exactly as decimals.  A sum is a
-    multiset digest: row order and file layout do not matter, and adding,
-    removing or changing any one row, a repeated copy included, moves it.
-    The sums are partial aggregates, so the job is one scan and one tiny merge.
+    zeros, timestamps as epoch microseconds) and the multiset of encodings is
+    digested, so row order, partitioning and file layout do not matter while
+    any added, removed or changed row, a repeated copy included, moves it.
     """
     parts = []
     for f in df.schema.fields:
@@ -146,23 +172,27 @@ def table_fingerprint(df: DataFrame) -> DataFrame:
         else:
             text = c.cast("string")
         parts.append(F.when(c.isNull(), F.lit("\u0000")).otherwise(F.concat(F.lit("v"), text)))
-    row_hash = F.sha2(F.concat_ws("\u0001", *parts), 256)
+    texts = df.select(F.concat_ws("\u0001", *parts).alias("text"))
+    return _multiset_digest(texts, F.count(F.lit(1)))
 
-    def lane(start: int) -> F.Column:
-        return F.conv(F.substring(row_hash, start, 15), 16, 10).cast(T.DecimalType(20, 0))
 
-    hashed = df.select(lane(1).alias("h1"), lane(16).alias("h2"))
-    total = hashed.agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.sum("h1").cast(T.DecimalType(38, 0)).alias("s1"),
-        F.sum("h2").cast(T.DecimalType(38, 0)).alias("s2"),
+def layout_fingerprint(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
+    """Cheap signature of the files behind ``path``: names, sizes, times and row counts.
+
+    Reads no column data (Spark's hidden ``_metadata`` file columns only), so
+    it costs a listing and a footer pass even on a very large extract.  Stage
+    runs use it to recognise an unchanged input; use ``table_fingerprint``
+    when equal content in a different file layout must also match.
+    """
+    files = spark.read.format(fmt).load(path).select(
+        F.col("_metadata.file_path").alias("path"),
+        F.col("_metadata.file_size").alias("size"),
+        F.col("_metadata.file_modification_time").alias("mtime"),
     )
-    return total.select(
-        "rows",
-        F.concat_ws(
-            "-",
-            F.col("rows").cast("string"),
-            F.coalesce(F.col("s1").cast("string"), F.lit("0")),
-            F.coalesce(F.col("s2").cast("string"), F.lit("0")),
-        ).alias("fingerprint"),
+    per_file = files.groupBy("path", "size", "mtime").agg(F.count(F.lit(1)).alias("n"))
+    texts = per_file.select(
+        "n",
+        F.concat_ws("|", "path", F.col("size").cast("string"), F.unix_micros("mtime").cast("string"),
+                    F.col("n").cast("string")).alias("text"),
     )
+    return _multiset_digest(texts, F.sum("n"))

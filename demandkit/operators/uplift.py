@@ -21,7 +21,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.columns import flag, half_even
@@ -37,6 +37,9 @@ from demandkit.functions.stats import (
 PROMOTED = 0.5
 QUIET = 0.2
 HAC_LAGS_SENSITIVITY = (0, 1, 2, 3, 4, 6, 8)
+# Rounded money inputs (at most four decimals) and exact intermediate values.
+DECIMAL_INPUT = "decimal(18,4)"
+DECIMAL_EXACT = "decimal(24,12)"
 
 
 def _is_promoted(threshold: float = PROMOTED):
@@ -260,23 +263,34 @@ def episode_uplift(episodes: DataFrame, series: DataFrame, factors: DataFrame,
 def promo_economics(uplift: DataFrame, rates: DataFrame) -> DataFrame:
     """Did each episode pay: incremental margin against the discount given on baseline units.
 
-    Works from the rounded uplift figures; the unit cost and the money
-    figures are carried unrounded and rounded half-even on output.
+    Works from the rounded uplift figures in exact decimal arithmetic: the
+    inputs carry at most four decimals and the unit cost is taken at its
+    shortest decimal form, so half-even rounding of ties such as
+    10.11 / 1.2 = 8.425 does not depend on binary noise.
     """
     j = uplift.join(rates.select("sku", "margin_rate"), "sku", "left")
-    cost = F.col("avg_list_price") / (1 + F.col("margin_rate"))
-    inc = (F.col("avg_net_price") - cost) * F.col("net_uplift")
-    sub = (F.col("avg_list_price") - F.col("avg_net_price")) * F.col("expected_did")
+
+    def dec(c: str) -> Column:
+        return F.col(c).cast(DECIMAL_INPUT)
+
+    cost = (F.col("avg_list_price") / (1 + F.col("margin_rate"))).cast(DECIMAL_EXACT)
+    per_unit = dec("avg_net_price") - cost
+    inc = per_unit * dec("net_uplift")
+    sub = (dec("avg_list_price") - dec("avg_net_price")) * dec("expected_did")
     defined = F.col("baseline_units").isNotNull() & F.col("margin_rate").isNotNull()
+
+    def money(c: Column, digits: int) -> Column:
+        return F.bround(c, digits).cast("double")
+
     return j.select(
         "sku",
         "start_week",
-        half_even(cost, 2).alias("unit_cost"),
-        half_even(F.col("avg_net_price") - cost, 2).alias("margin_per_unit"),
+        money(cost, 2).alias("unit_cost"),
+        money(per_unit, 2).alias("margin_per_unit"),
         F.col("net_uplift").alias("incremental_units"),
-        half_even(inc, 0).alias("incremental_margin"),
-        half_even(sub, 0).alias("subsidy"),
-        half_even(inc - sub, 0).alias("net_margin_effect"),
+        money(inc, 0).alias("incremental_margin"),
+        money(sub, 0).alias("subsidy"),
+        money(inc - sub, 0).alias("net_margin_effect"),
         F.when(
             defined, F.when(inc > sub, F.lit("repeat")).otherwise(F.lit("do not repeat"))
         ).alias("verdict"),

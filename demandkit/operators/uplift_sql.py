@@ -127,22 +127,30 @@ episode_uplift AS (
 
 EPISODE_UPLIFT_SQL = "WITH " + EPISODE_UPLIFT_CTE + "\nSELECT * FROM episode_uplift"
 
+# Money is computed in exact decimals from the rounded uplift figures, with the
+# unit cost taken at its shortest decimal form, so a quotient such as
+# 10.11 / 1.2 = 8.425 rounds half-even to 8.42 whatever its binary noise.
 PROMO_ECONOMICS_CTE = EPISODE_UPLIFT_CTE + ",\n" + MARGIN_RATES_CTE + r""",
 econ_base AS (
-  SELECT e.*, m.margin_rate, e.avg_list_price / (1 + m.margin_rate) AS cost
+  SELECT e.*, m.margin_rate,
+         (e.avg_list_price / (1 + m.margin_rate))::VARCHAR::DECIMAL(24, 12) AS cost,
+         e.avg_net_price::DECIMAL(18, 4) - (e.avg_list_price / (1 + m.margin_rate))::VARCHAR::DECIMAL(24, 12)
+           AS per_unit,
+         (e.avg_net_price::DECIMAL(18, 4) - (e.avg_list_price / (1 + m.margin_rate))::VARCHAR::DECIMAL(24, 12))
+           * e.net_uplift::DECIMAL(18, 4) AS inc,
+         (e.avg_list_price::DECIMAL(18, 4) - e.avg_net_price::DECIMAL(18, 4)) * e.expected_did::DECIMAL(18, 4)
+           AS sub
   FROM episode_uplift e LEFT JOIN margin_rates m ON m.sku = e.sku
 ),
 promo_economics AS (
-  SELECT sku, start_week, round_even(cost, 2) AS unit_cost,
-         round_even(avg_net_price - cost, 2) AS margin_per_unit,
+  SELECT sku, start_week, round_even(cost, 2)::DOUBLE AS unit_cost,
+         round_even(per_unit, 2)::DOUBLE AS margin_per_unit,
          net_uplift AS incremental_units,
-         round_even((avg_net_price - cost) * net_uplift, 0) AS incremental_margin,
-         round_even((avg_list_price - avg_net_price) * expected_did, 0) AS subsidy,
-         round_even((avg_net_price - cost) * net_uplift
-                    - (avg_list_price - avg_net_price) * expected_did, 0) AS net_margin_effect,
+         round_even(inc, 0)::DOUBLE AS incremental_margin,
+         round_even(sub, 0)::DOUBLE AS subsidy,
+         round_even(inc - sub, 0)::DOUBLE AS net_margin_effect,
          CASE WHEN baseline_units IS NOT NULL AND margin_rate IS NOT NULL THEN
-              CASE WHEN (avg_net_price - cost) * net_uplift > (avg_list_price - avg_net_price) * expected_did
-                   THEN 'repeat' ELSE 'do not repeat' END END AS verdict
+              CASE WHEN inc > sub THEN 'repeat' ELSE 'do not repeat' END END AS verdict
   FROM econ_base
 ),
 evidence_grade AS (

@@ -23,6 +23,7 @@ from demandkit.operators import (
     uplift,
 )
 from demandkit.sources import transactions as src
+from demandkit.plans.storage import cut_lineage
 from demandkit.plans.tables import SellInData
 
 # ---------------------------------------------------------------- reading and cleaning
@@ -486,10 +487,10 @@ class _Uplift:
 
     def __init__(self, data: SellInData):
         self.data = data
-        self.series = data.series_full
-        self.episodes = uplift.promo_episodes(self.series)
+        self.series = cut_lineage(data.series_full)
+        self.episodes = cut_lineage(uplift.promo_episodes(self.series))
         self.usable = uplift.usable_episodes(self.episodes)
-        self.factors = uplift.control_factor(self.usable, self.series)
+        self.factors = cut_lineage(uplift.control_factor(self.usable, self.series))
         self.uplift = uplift.episode_uplift(self.usable, self.series, self.factors)
         self.rates = economics.margin_rates(data.lines)
 

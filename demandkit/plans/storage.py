@@ -41,6 +41,22 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """Materialise a small derived table so later plans start from its rows.
+
+    Jobs that reuse a product-week table in many branches would otherwise
+    re-plan and re-run the whole fact roll-up in each branch.  The rows go to
+    reliable checkpoint files under the cluster's ``spark.checkpoint.dir``,
+    which outlive a lost executor.  When the session names no checkpoint
+    folder the frame is returned unchanged: same rows, longer plans.
+    """
+    try:
+        shared_root(df.sparkSession)
+    except MissingStorageError:
+        return df
+    return df.checkpoint(eager=True)
+
+
 def run_root(spark: SparkSession, job: str, source: str, root: str | None = None) -> str:
     """A stable folder for one job over one input location, so reruns find earlier output."""
     base = root.rstrip("/") if root else shared_root(spark) + "/demandkit"

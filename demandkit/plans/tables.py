@@ -2,8 +2,9 @@
 
 ``SellInData(spark, folder)`` knows where the extract, the demand plan and the
 price proposals live and builds each derived frame (parsed lines, flags,
-panels, series, rates) once per instance.  Frames are lazy Spark plans; nothing
-runs until a job asks for rows.
+panels, series, rates) once per instance.  Frames are lazy Spark plans, except
+the product-week panels, which are materialised once (see ``cut_lineage``)
+because most jobs use them in several branches.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from demandkit.operators import cleaning, panels
+from demandkit.plans.storage import cut_lineage
 from demandkit.sources import transactions as src
 
 SELL_IN = "sell_in_lines"
@@ -48,7 +50,7 @@ class SellInData:
 
     @cached_property
     def panel(self) -> DataFrame:
-        return panels.weekly_panel(self.flagged)
+        return cut_lineage(panels.weekly_panel(self.flagged))
 
     @cached_property
     def series_full(self) -> DataFrame:
@@ -60,7 +62,7 @@ class SellInData:
 
     @cached_property
     def price(self) -> DataFrame:
-        return panels.price_panel(self.flagged)
+        return cut_lineage(panels.price_panel(self.flagged))
 
     @cached_property
     def plan(self) -> DataFrame:

@@ -162,7 +162,8 @@ def ets_damped_forecast(y: np.ndarray, horizon: int, min_length: int = 6):
     ``b' = beta (l' - l) + (1-beta) phi b``; forecast ``l + b sum_{i<=h} phi^i``.
     The one-step errors are affine in the initial state (l0, b0), so for each
     point of a fixed (alpha, beta, phi) grid the initial state is solved by
-    least squares and the grid point with the smallest squared error wins.
+    least squares (all grid points at once) and the grid point with the
+    smallest squared error wins, the first one on ties.
     Returns (forecasts, used_fallback); a series that is too short or gives a
     non-finite fit falls back to the mean of the last four values.
     """
@@ -190,17 +191,28 @@ def ets_damped_forecast(y: np.ndarray, horizon: int, min_length: int = 6):
         bl = b * (nll - ll) + (1 - b) * p * bl
         bb = b * (nlb - lb) + (1 - b) * p * bb
         lc, ll, lb = nlc, nll, nlb
-    best_sse, best = np.inf, None
-    for j in range(g):
+    # Least squares for (l0, b0) at every grid point at once: errors are
+    # ec + el*l0 + eb*b0, so the normal equations are 2 x 2 per grid point.
+    sll, slb, sbb = (el * el).sum(0), (el * eb).sum(0), (eb * eb).sum(0)
+    slc, sbc = (el * ec).sum(0), (eb * ec).sum(0)
+    det = sll * sbb - slb * slb
+    scale = np.maximum(sll * sbb, 1e-300)
+    regular = np.isfinite(det) & (np.abs(det) > 1e-10 * scale)
+    safe = np.where(regular, det, 1.0)
+    l0s = np.where(regular, (-slc * sbb + sbc * slb) / safe, 0.0)
+    b0s = np.where(regular, (-sbc * sll + slc * slb) / safe, 0.0)
+    for j in np.flatnonzero(~regular):
+        # Singular systems take the minimum-norm solution.
         A = np.column_stack([el[:, j], eb[:, j]])
         theta, *_ = np.linalg.lstsq(A, -ec[:, j], rcond=None)
-        e = ec[:, j] + A @ theta
-        sse = float(e @ e)
-        if np.isfinite(sse) and sse < best_sse - 1e-12:
-            best_sse, best = sse, (j, theta)
-    if best is None:
+        l0s[j], b0s[j] = theta
+    resid = ec + el * l0s + eb * b0s
+    sse = (resid * resid).sum(0)
+    sse = np.where(np.isfinite(sse), sse, np.inf)
+    if not np.isfinite(sse).any():
         return fallback, True
-    j, (l0, b0) = best
+    j = int(np.argmin(sse))
+    l0, b0 = l0s[j], b0s[j]
     level = lc[j] + ll[j] * l0 + lb[j] * b0
     trend = bc[j] + bl[j] * l0 + bb[j] * b0
     steps = np.cumsum(p[j] ** np.arange(1, horizon + 1))

@@ -200,6 +200,27 @@ def ensemble_forecasts(forecasts: DataFrame, members: Sequence[str] = ENSEMBLE_M
     )
 
 
+def with_ensemble(forecasts: DataFrame, members: Sequence[str] = ENSEMBLE_MEMBERS) -> DataFrame:
+    """Every model's rows plus the ensemble, from one grouped pass.
+
+    Each (product, origin, step) group holds one row per model (at most
+    seven), so the map built per group is small.  Reading ``forecasts`` once
+    keeps the fitted models' Python work from running a second time.
+    """
+    by_step = forecasts.groupBy("sku", "train_length", "h").agg(
+        F.map_from_entries(F.collect_list(F.struct("model", "forecast"))).alias("_m")
+    )
+    present = F.filter(F.array(*[F.col("_m")[m] for m in members]), lambda x: x.isNotNull())
+    mean = F.aggregate(present, F.lit(0.0), lambda acc, x: acc + x) / F.size(present)
+    ensemble = F.when(F.size(present) > 0, mean)
+    return by_step.select(
+        "sku",
+        "train_length",
+        "h",
+        F.explode(F.map_concat("_m", F.create_map(F.lit("ensemble"), ensemble))).alias("model", "forecast"),
+    ).select("sku", "train_length", "model", "h", "forecast")
+
+
 def model_forecasts(train: DataFrame, models: Sequence[str] = ALL_MODELS,
                     horizon: int = HORIZON) -> DataFrame:
     """Long table (product, train_length, model, h, forecast) for the requested models."""
@@ -217,7 +238,7 @@ def model_forecasts(train: DataFrame, models: Sequence[str] = ALL_MODELS,
     for p in parts[1:]:
         out = out.unionByName(p)
     if "ensemble" in models:
-        out = out.unionByName(ensemble_forecasts(out))
+        out = with_ensemble(out)
     return out.filter(F.col("model").isin(list(models)))
 
 

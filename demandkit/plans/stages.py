@@ -28,8 +28,10 @@ from demandkit.sources import transactions as src
 
 
 def _stage(spark: SparkSession, data: SellInData, job: str, out: str | None) -> Stage:
-    fp = src.layout_fingerprint(spark, data.path("sell_in_lines")).first()["fingerprint"]
-    return Stage(spark, run_root(spark, job, data.path("sell_in_lines"), out), fp)
+    def fingerprint() -> str:
+        return src.layout_fingerprint(spark, data.path("sell_in_lines")).first()["fingerprint"]
+
+    return Stage(spark, run_root(spark, job, data.path("sell_in_lines"), out), fingerprint)
 
 
 # ---------------------------------------------------------------- audit
@@ -47,26 +49,24 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None,
     stage = _stage(spark, data, "data_quality_audit", out)
     lines = data.lines
     rates = economics.margin_rates(lines)
-    stage.publish("fingerprint", src.table_fingerprint(data.raw))
-    t = {
-        "schema_check": stage.publish("schema_check", audit.schema_check(lines)),
-        "null_profile": stage.publish("null_profile", audit.null_profile(lines)),
-        "cardinality": stage.publish("cardinality", audit.cardinality(data.raw)),
-        "grain_check": stage.publish("grain_check", audit.grain_check(lines)),
-        "validity_checks": stage.publish("validity_checks", audit.validity_checks(lines)),
-        "duplicate_rows": stage.publish("duplicate_rows", audit.duplicate_rows(data.raw)),
-        "date_evidence": stage.publish("date_evidence", audit.date_evidence(lines)),
-        "time_coverage": stage.publish("time_coverage", audit.time_coverage(lines)),
-        "amount_reconciliation": stage.publish("amount_reconciliation", audit.amount_reconciliation(lines)),
-        "discount_profile": stage.publish("discount_profile", audit.discount_profile(lines)),
-        "cost_structure": stage.publish("cost_structure", audit.cost_structure(lines)),
-        "price_variation": stage.publish("price_variation", audit.price_variation(lines)),
-        "incomplete_metadata": stage.publish("incomplete_metadata", audit.incomplete_metadata(lines)),
-        "margin_rates": stage.publish("margin_rates", rates),
-        "free_goods_check": stage.publish(
-            "free_goods_check", audit.free_goods_check(lines, rates, fail=stop_on_gate)
-        ),
-    }
+    t = stage.publish_all({
+        "fingerprint": src.table_fingerprint(data.raw),
+        "schema_check": audit.schema_check(lines),
+        "null_profile": audit.null_profile(lines),
+        "cardinality": audit.cardinality(data.raw),
+        "grain_check": audit.grain_check(lines),
+        "validity_checks": audit.validity_checks(lines),
+        "duplicate_rows": audit.duplicate_rows(data.raw),
+        "date_evidence": audit.date_evidence(lines),
+        "time_coverage": audit.time_coverage(lines),
+        "amount_reconciliation": audit.amount_reconciliation(lines),
+        "discount_profile": audit.discount_profile(lines),
+        "cost_structure": audit.cost_structure(lines),
+        "price_variation": audit.price_variation(lines),
+        "incomplete_metadata": audit.incomplete_metadata(lines),
+        "margin_rates": rates,
+        "free_goods_check": audit.free_goods_check(lines, rates, fail=stop_on_gate),
+    })
 
     def metric(name: str, df: DataFrame, value) -> DataFrame:
         return df.select(F.lit(name).alias("metric"), value.cast("double").alias("value"))
@@ -102,10 +102,12 @@ def flag_and_panel(spark: SparkSession, folder: str, out: str | None = None) ->
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "flag_and_panel", out)
     flagged = stage.publish("flagged", data.flagged, partition_by=["year", "month"])
-    stage.publish("cleaning_log", cleaning.cleaning_log(flagged))
-    panel = stage.publish("weekly_panel", panels.weekly_panel(flagged))
-    stage.publish("promo_calendar", panels.promo_calendar(flagged))
-    return panel
+    t = stage.publish_all({
+        "cleaning_log": cleaning.cleaning_log(flagged),
+        "weekly_panel": panels.weekly_panel(flagged),
+        "promo_calendar": panels.promo_calendar(flagged),
+    })
+    return t["weekly_panel"]
 
 
 # ---------------------------------------------------------------- exploration
@@ -116,18 +118,11 @@ def exploration_report(spark: SparkSession, folder: str, out: str | None = None)
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "exploration_report", out)
     flagged = stage.publish("flagged", data.flagged, partition_by=["year", "month"])
-    panel = stage.publish("weekly_panel", panels.weekly_panel(flagged))
-    calendar = stage.publish("promo_calendar", panels.promo_calendar(flagged))
-    summary = stage.publish("sku_summary", explore.sku_summary(panel))
-    network = stage.publish("warehouse_network", explore.warehouse_network(flagged))
-    weekly_price = stage.publish("warehouse_weekly_price", explore.warehouse_weekly_price(flagged))
-    tables = {
-        "panel_overview": explore.panel_overview(panel),
-        "promo_overview": explore.promo_overview(calendar),
-        "largest_material_pairs": explore.largest_material_pairs(calendar),
-        "monthly_seasonality": explore.monthly_seasonality(panel),
-        "price_volume_correlation": explore.price_volume_correlation(panel, summary),
-        "revenue_concentration": explore.revenue_concentration(network, flagged),
+    base = stage.publish_all({
+        "weekly_panel": panels.weekly_panel(flagged),
+        "promo_calendar": panels.promo_calendar(flagged),
+        "warehouse_network": explore.warehouse_network(flagged),
+        "warehouse_weekly_price": explore.warehouse_weekly_price(flagged),
         "warehouse_last_sale": explore.warehouse_last_sale(flagged),
         "warehouse_wind_down": explore.warehouse_wind_down(flagged),
         "customer_base": explore.customer_base(flagged),
@@ -136,11 +131,20 @@ def exploration_report(spark: SparkSession, folder: str, out: str | None = None)
         "discount_dispersion": explore.discount_dispersion(flagged),
         "variance_explained": explore.variance_explained(flagged),
         "variance_threshold_sweep": explore.variance_threshold_sweep(flagged),
-        "synchronised_price_drop": explore.synchronised_price_drop(weekly_price),
         "distribution_bins": explore.distribution_bins(flagged),
-    }
-    for name, df in tables.items():
-        stage.publish(name, df)
+    })
+    panel, calendar = base["weekly_panel"], base["promo_calendar"]
+    network, weekly_price = base["warehouse_network"], base["warehouse_weekly_price"]
+    summary = stage.publish("sku_summary", explore.sku_summary(panel))
+    stage.publish_all({
+        "panel_overview": explore.panel_overview(panel),
+        "promo_overview": explore.promo_overview(calendar),
+        "largest_material_pairs": explore.largest_material_pairs(calendar),
+        "monthly_seasonality": explore.monthly_seasonality(panel),
+        "price_volume_correlation": explore.price_volume_correlation(panel, summary),
+        "revenue_concentration": explore.revenue_concentration(network, flagged),
+        "synchronised_price_drop": explore.synchronised_price_drop(weekly_price),
+    })
     return summary
 
 
@@ -169,13 +173,16 @@ def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None
     arrays = forecast.series_arrays(series)
     origins = forecast.rolling_origins(arrays)
     back = forecast.training_sets(arrays, origins, include_full=False)
-    scores = stage.publish("backtest", forecast.backtest_metrics(
-        forecast.model_forecasts(back, forecast.ALL_MODELS), arrays))
-    board = stage.publish("model_leaderboard", forecast.model_leaderboard(scores))
-    selection = stage.publish("model_selection", forecast.model_selection(board))
     full = forecast.training_sets(arrays, None)
-    dated = forecast.dated(forecast.model_forecasts(full, forecast.ALL_MODELS), full)
-    forward = stage.publish("forward_forecast", forecast.forward_forecast(dated, selection))
+    first = stage.publish_all({
+        "backtest": forecast.backtest_metrics(forecast.model_forecasts(back, forecast.ALL_MODELS), arrays),
+        "full_history_forecasts": forecast.dated(forecast.model_forecasts(full, forecast.ALL_MODELS), full),
+    })
+    board = stage.publish("model_leaderboard", forecast.model_leaderboard(first["backtest"]))
+    selection = stage.publish("model_selection", forecast.model_selection(board))
+    forward = stage.publish(
+        "forward_forecast", forecast.forward_forecast(first["full_history_forecasts"], selection)
+    )
     stage.publish("forward_forecast_csv", forward, csv=True)
     return forward
 
@@ -187,20 +194,29 @@ def price_recommendation_run(spark: SparkSession, folder: str, out: str | None =
     """Fit elasticities, bound and score prices, recommend and find break-even prices."""
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "price_recommendation_run", out)
-    price = stage.publish("price_panel", data.price)
-    rates = stage.publish("margin_rates", economics.margin_rates(data.lines))
-    fits = stage.publish("price_elasticity", pricing.price_elasticity(price))
-    band = stage.publish("price_band", pricing.price_band(price))
+    inputs = stage.publish_all({
+        "price_panel": data.price,
+        "margin_rates": economics.margin_rates(data.lines),
+    })
+    price, rates = inputs["price_panel"], inputs["margin_rates"]
+    fitted = stage.publish_all({
+        "price_elasticity": pricing.price_elasticity(price),
+        "price_band": pricing.price_band(price),
+    })
+    fits, band = fitted["price_elasticity"], fitted["price_band"]
     basis = pricing.scoring_basis(fits, band, price, rates)
     grid = stage.publish("price_response", pricing.price_response(basis))
-    stage.publish("price_response_csv", grid, csv=True)
     rec = pricing.recommend_price(grid, fits)
     bep = pricing.break_even_price(grid, price)
     joined = rec.join(bep.select("sku", "break_even_price", "weeks_below", "share_below"), "sku", "left")
-    return stage.publish("recommendation", joined.select(
-        "sku", "elasticity", "rule", "recommended_price", "units", "revenue", "margin",
-        "has_profitable_price", "break_even_price", "weeks_below", "share_below",
-    ))
+    out = stage.publish_all({
+        "price_response_csv": (grid, {"csv": True}),
+        "recommendation": joined.select(
+            "sku", "elasticity", "rule", "recommended_price", "units", "revenue", "margin",
+            "has_profitable_price", "break_even_price", "weeks_below", "share_below",
+        ),
+    })
+    return out["recommendation"]
 
 
 # ---------------------------------------------------------------- promotion uplift
@@ -212,26 +228,35 @@ def promo_uplift_run(spark: SparkSession, folder: str, out: str | None = None) -
     stage = _stage(spark, data, "promo_uplift_run", out)
     flagged = stage.publish("flagged", data.flagged, partition_by=["year", "month"])
     panel = stage.publish("weekly_panel", panels.weekly_panel(flagged))
-    series = panels.series_with_prices(panel)
+    series = stage.publish("complete_series", panels.series_with_prices(panel))
     episodes = stage.publish("promo_episodes", uplift.promo_episodes(series))
-    stage.publish("episode_eligibility", uplift.episode_eligibility(episodes))
     usable = uplift.usable_episodes(episodes)
-    factors = stage.publish("control_factor", uplift.control_factor(usable, series))
+    first = stage.publish_all({
+        "episode_eligibility": uplift.episode_eligibility(episodes),
+        "control_factor": uplift.control_factor(usable, series),
+        "margin_rates": economics.margin_rates(flagged),
+        "promo_effect_fits": uplift.promo_effect_fits(panels.promo_week_shares(flagged), panel),
+    })
+    factors, rates, fits = first["control_factor"], first["margin_rates"], first["promo_effect_fits"]
     est = stage.publish("episode_uplift", uplift.episode_uplift(usable, series, factors))
-    stage.publish("episode_uplift_csv", est, csv=True)
-    rates = economics.margin_rates(flagged)
-    econ = stage.publish("promo_economics", uplift.promo_economics(est, rates))
-    grades = stage.publish("evidence_grade", uplift.evidence_grade(est, factors))
-    stage.publish("promo_verdicts", uplift.promo_verdicts(econ, grades))
-    fits = stage.publish("promo_effect_fits", uplift.promo_effect_fits(panels.promo_week_shares(flagged), panel))
-    stage.publish("promo_effects", uplift.promo_effects(fits))
-    stage.publish("promo_effect_sensitivity", uplift.promo_effect_sensitivity(fits))
+    second = stage.publish_all({
+        "episode_uplift_csv": (est, {"csv": True}),
+        "promo_economics": uplift.promo_economics(est, rates),
+        "evidence_grade": uplift.evidence_grade(est, factors),
+        "promo_effects": uplift.promo_effects(fits),
+        "promo_effect_sensitivity": uplift.promo_effect_sensitivity(fits),
+    })
+    econ, grades = second["promo_economics"], second["evidence_grade"]
     result = (
         est.select("sku", "start_week", "n_weeks", "control_factor", "net_uplift")
         .join(econ.select("sku", "start_week", "net_margin_effect", "verdict"), ["sku", "start_week"])
         .join(grades.select("sku", "start_week", "grade"), ["sku", "start_week"])
     )
-    return stage.publish("episode_summary", result)
+    last = stage.publish_all({
+        "promo_verdicts": uplift.promo_verdicts(econ, grades),
+        "episode_summary": result,
+    })
+    return last["episode_summary"]
 
 
 # ---------------------------------------------------------------- allocation
@@ -245,10 +270,12 @@ def warehouse_allocation_run(spark: SparkSession, folder: str, out: str | None =
     origin = plan.select(F.min("week_start")).scalar()
     shares = stage.publish("warehouse_shares", allocation.warehouse_shares(data.flagged, origin))
     alloc = stage.publish("allocation", allocation.allocate(plan, shares))
-    stage.publish("allocation_csv", alloc, csv=True)
-    stage.publish("allocation_basis", allocation.allocation_basis(shares, plan, alloc))
-    stage.publish("excluded_pairs", allocation.excluded_pairs(shares))
-    stage.publish("allocation_reconciliation", allocation.allocation_reconciliation(plan, alloc))
+    stage.publish_all({
+        "allocation_csv": (alloc, {"csv": True}),
+        "allocation_basis": allocation.allocation_basis(shares, plan, alloc),
+        "excluded_pairs": allocation.excluded_pairs(shares),
+        "allocation_reconciliation": allocation.allocation_reconciliation(plan, alloc),
+    })
     return alloc
 
 

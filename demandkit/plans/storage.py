@@ -14,6 +14,9 @@ input fingerprint is skipped.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor, wait
+from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,12 +68,27 @@ def run_root(spark: SparkSession, job: str, source: str, root: str | None = None
 
 
 class Stage:
-    """One resumable, overwrite-on-rerun unit of a stage run."""
+    """One stage run's output folder: publish tables, and resume completed ones.
+
+    ``fingerprint`` identifies the input (text, or a function computing it on
+    first use); it is recorded beside every table built through ``ensure`` so
+    that a rerun over the same input reuses the table.  ``publish`` always
+    overwrites.  ``publish_all`` writes independent tables concurrently: each
+    write is its own Spark job, submitted from its own thread, so small jobs
+    overlap instead of queueing behind each other.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, fingerprint: str):
+    def __init__(self, spark: SparkSession, root: str, fingerprint: str | Callable[[], str],
+                 workers: int = 6):
         self.spark = spark
         self.root = root
-        self.fingerprint = fingerprint
+        self._fingerprint = fingerprint
+        self.workers = workers
+
+    @cached_property
+    def fingerprint(self) -> str:
+        fp = self._fingerprint
+        return fp() if callable(fp) else fp
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
@@ -88,26 +106,42 @@ class Stage:
 
     def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
                 csv: bool = False) -> DataFrame:
-        """Write ``df`` (overwriting), record the input fingerprint, and read it back.
+        """Write ``df`` (overwriting) and read it back.
 
-        Reading the written table back cuts the lineage: later stages start
+        Reading the written table back cuts the lineage: later steps start
         from the files, not from a replay of the whole plan.
         """
         if csv:
             sinks.export_csv(df, self.path(name))
         else:
             sinks.write_table(df, self.path(name), partition_by)
-        marker = self.spark.range(1).select(F.lit(self.fingerprint).alias("fingerprint"))
-        sinks.write_table(marker, self._manifest(name))
         return self.read(name, csv=csv, schema=df.schema if csv else None)
 
+    def publish_all(self, tables: Mapping[str, DataFrame | tuple[DataFrame, dict]]) -> dict[str, DataFrame]:
+        """Publish independent tables concurrently; values are frames or (frame, publish options).
+
+        The first failure is raised after the other writes finish.
+        """
+        items = [(n, v if isinstance(v, tuple) else (v, {})) for n, v in tables.items()]
+        with ThreadPoolExecutor(max_workers=max(1, min(self.workers, len(items)))) as pool:
+            futures = {n: pool.submit(self.publish, n, df, **opts) for n, (df, opts) in items}
+            wait(list(futures.values()))
+        return {n: f.result() for n, f in futures.items()}
+
     def read(self, name: str, csv: bool = False, schema=None) -> DataFrame:
         if csv:
             return self.spark.read.schema(schema).option("header", True).csv(self.path(name))
         return self.spark.read.parquet(self.path(name))
 
     def ensure(self, name: str, build, partition_by: list[str] | None = None) -> DataFrame:
-        """Reuse a completed table for this input, or build and publish it."""
+        """Reuse a completed table for this input, or build, publish and mark it.
+
+        The marker is written after the table, so a stop in between leaves
+        the table unmarked and it is rebuilt on restart.
+        """
         if self.done(name):
             return self.read(name)
-        return self.publish(name, build(), partition_by)
+        out = self.publish(name, build(), partition_by)
+        marker = self.spark.range(1).select(F.lit(self.fingerprint).alias("fingerprint"))
+        sinks.write_table(marker, self._manifest(name))
+        return out

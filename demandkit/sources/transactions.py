@@ -130,20 +130,19 @@ def read_price_candidates(spark: SparkSession, path: str, fmt: str = "parquet",
 def _multiset_digest(texts: DataFrame, rows: F.Column) -> DataFrame:
     """One row: ``rows`` and a digest of the multiset of the ``text`` column.
 
-    Each text is hashed with SHA-256 and two 60-bit slices of the hash are
-    summed exactly as decimals.  A sum is a multiset digest: order and layout
-    do not matter, and adding, removing or changing any one element moves it.
-    The sums are partial aggregates, so the job is one scan and a tiny merge.
+    Each text gets two independent 64-bit xxHash values (the second hashes
+    the text with a marker appended); each lane is summed exactly as a
+    decimal.  A sum is a multiset digest: order and layout do not matter, and
+    adding, removing or changing any one element moves it except with
+    negligible probability.  The sums are partial aggregates, so the job is
+    one scan and a tiny merge.
     """
-    row_hash = F.sha2(F.col("text"), 256)
-
-    def lane(start: int) -> F.Column:
-        return F.conv(F.substring(row_hash, start, 15), 16, 10).cast(T.DecimalType(20, 0))
-
+    lane1 = F.xxhash64("text").cast(T.DecimalType(20, 0))
+    lane2 = F.xxhash64(F.concat(F.col("text"), F.lit("\u0002"))).cast(T.DecimalType(20, 0))
     total = texts.agg(
         rows.alias("rows"),
-        F.sum(lane(1)).cast(T.DecimalType(38, 0)).alias("s1"),
-        F.sum(lane(16)).cast(T.DecimalType(38, 0)).alias("s2"),
+        F.sum(lane1).cast(T.DecimalType(38, 0)).alias("s1"),
+        F.sum(lane2).cast(T.DecimalType(38, 0)).alias("s2"),
     )
     return total.select(
         F.col("rows").cast("long").alias("rows"),

@@ -88,3 +88,13 @@ def test_audit_stage_publishes_headline_metrics(spark, sf0001, scratch_dir):
     assert out["rows"] == spark.read.parquet(table_path(sf0001, "sell_in_lines")).count()
     assert out["columns_missing"] == 1.0
     assert out["free_goods_passed"] == 1.0
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_approx_cardinality_is_within_five_percent(spark, data_root, folder_name):
+    folder = f"{data_root}/{folder_name}"
+    exact = {r["column_name"]: r["distinct_values"] for r in jobs.cardinality(spark, folder).collect()}
+    approx = {r["column_name"]: r["distinct_values"] for r in jobs.approx_cardinality(spark, folder).collect()}
+    assert set(exact) == set(approx)
+    for name, n in exact.items():
+        assert abs(approx[name] - n) <= 0.05 * n, (name, approx[name], n)

@@ -5,14 +5,16 @@ reader and appends it to the flagged table through Spark's file sink, whose
 checkpoint and metadata log make the append exactly-once across restarts.
 
 ``start_weekly_panel`` keeps the weekly product panel current.  Each
-micro-batch (1) stores its demand-usable lines under their sale week and the
-batch id, overwriting that batch's own partitions so a replayed batch never
-double-counts, then (2) recomputes the panel rows of just the weeks the batch
-touched from all stored lines of those weeks and overwrites those week
-partitions of the panel table.  A line arriving weeks late therefore updates
-the week it belongs to, and nothing is dropped for lateness.  Exact distinct
-counts (tickets, clients, centres) stay exact because affected weeks are
-recomputed from their lines rather than merged from partial counts.
+micro-batch stores (1) its additive figures per product and sale week and
+(2) its distinct tickets, clients and centres per product and sale week, each
+under (week, batch id) partitions that the batch overwrites, so a replayed
+batch never double-counts.  It then recomputes the panel rows of just the
+weeks it touched from every batch's stored figures and keys for those weeks,
+and overwrites those week partitions of the panel table.  A line arriving
+weeks late therefore updates the week it belongs to, nothing is dropped for
+lateness, and the distinct counts stay exact because they are recounted from
+the union of the stored key sets, not merged from partial counts.  A refresh
+reads pre-aggregated sums and de-duplicated keys, never the stored lines.
 """
 
 from __future__ import annotations
@@ -33,6 +35,8 @@ INTAKE_COLUMNS = [
 ]
 
 PANEL_KEYS = ["sku", "week_start"]
+# Columns whose distinct values the panel counts, by the kind stored in the key table.
+DISTINCT_KEYS = {"ticket": "ticket_id", "client": "client_id", "warehouse": "warehouse"}
 
 
 def line_stream(spark: SparkSession, source: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -68,23 +72,54 @@ def read_intake(spark: SparkSession, table: str) -> DataFrame:
     return spark.read.parquet(table)
 
 
-def _panel_sums(lines: DataFrame) -> DataFrame:
-    return lines.groupBy(*PANEL_KEYS).agg(
+def _batch_sums(demand: DataFrame) -> DataFrame:
+    """Additive per-(product, week) figures of one micro-batch."""
+    return demand.groupBy(*PANEL_KEYS).agg(
         sum0("qty").alias("units"),
         sum0("net").alias("net_amount"),
         sum0("gross").alias("gross_amount"),
         sum0("reported_cost").alias("cost"),
         sum0(F.when(F.col("is_promo"), F.col("qty"))).alias("promo_units"),
-        F.count_distinct("ticket_id").alias("tickets"),
-        F.count_distinct("client_id").alias("clients"),
-        F.count_distinct("warehouse").alias("warehouses"),
         F.min("sale_date").alias("first_sale"),
         F.max("sale_date").alias("last_sale"),
     )
 
 
+def _batch_keys(demand: DataFrame) -> DataFrame:
+    """Distinct tickets, clients and centres per (product, week) seen in one micro-batch."""
+    keyed = F.array(*[
+        F.struct(F.lit(kind).alias("kind"), F.col(column).alias("key"))
+        for kind, column in DISTINCT_KEYS.items()
+    ])
+    return (
+        demand.select(*PANEL_KEYS, F.inline(keyed))
+        .filter(F.col("key").isNotNull())
+        .distinct()
+    )
+
+
+def _refresh(sums: DataFrame, keys: DataFrame) -> DataFrame:
+    """Panel rows of some weeks from every batch's sums and distinct keys of those weeks."""
+    totals = sums.groupBy(*PANEL_KEYS).agg(
+        *[F.sum(c).alias(c) for c in ("units", "net_amount", "gross_amount", "cost", "promo_units")],
+        F.min("first_sale").alias("first_sale"),
+        F.max("last_sale").alias("last_sale"),
+    )
+    per_kind = keys.groupBy(*PANEL_KEYS, "kind").agg(F.count_distinct("key").alias("n"))
+    counts = per_kind.groupBy(*PANEL_KEYS).agg(*[
+        F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).alias(name)
+        for kind, name in (("ticket", "tickets"), ("client", "clients"), ("warehouse", "warehouses"))
+    ])
+    return totals.join(counts, PANEL_KEYS, "left").select(
+        *PANEL_KEYS, "units", "net_amount", "gross_amount", "cost", "promo_units",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tickets", "clients", "warehouses")],
+        "first_sale", "last_sale",
+    )
+
+
 def _panel_batch(spark: SparkSession, state: str):
-    lines_path = f"{state}/lines"
+    sums_path = f"{state}/sums"
+    keys_path = f"{state}/keys"
     panel_path = f"{state}/panel"
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -94,25 +129,31 @@ def _panel_batch(spark: SparkSession, state: str):
         finally:
             batch.unpersist()
 
+    def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
+        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy(*partitions).parquet(path))
+
     def _store_and_refresh(batch: DataFrame, batch_id: int) -> None:
-        demand = (
-            batch.filter(F.col("usable_for_demand") & F.col("sale_date").isNotNull())
-            .select(
-                "sku", "warehouse", "client_id", "ticket_id", "sale_date", "qty", "net",
-                "gross", "reported_cost", "is_promo",
-                week_start("sale_date").alias("week_start"),
-                F.lit(int(batch_id)).alias("batch_id"),
-            )
-        )
-        (demand.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start", "batch_id").parquet(lines_path))
-        # The weeks this batch touched: at most the number of weeks of history.
-        weeks = [r["week_start"] for r in demand.select("week_start").distinct().collect()]
+        demand = batch.filter(
+            F.col("usable_for_demand") & F.col("sale_date").isNotNull()
+        ).withColumn("week_start", week_start("sale_date"))
+        tag = F.lit(int(batch_id)).alias("batch_id")
+        sums = _batch_sums(demand).select("*", tag).persist()
+        try:
+            # Each batch owns its (week, batch) partitions: a replayed batch
+            # rewrites them and never adds a second copy.
+            _write(sums, sums_path, ["week_start", "batch_id"])
+            _write(_batch_keys(demand).select("*", tag), keys_path, ["week_start", "batch_id"])
+            # The weeks this batch touched: at most the number of weeks of history.
+            weeks = [r["week_start"] for r in sums.select("week_start").distinct().collect()]
+        finally:
+            sums.unpersist()
         if not weeks:
             return
-        stored = spark.read.parquet(lines_path).filter(F.col("week_start").isin(weeks))
-        (_panel_sums(stored).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("week_start").parquet(panel_path))
+        touched = F.col("week_start").isin(weeks)
+        stored_sums = spark.read.parquet(sums_path).filter(touched)
+        stored_keys = spark.read.parquet(keys_path).filter(touched)
+        _write(_refresh(stored_sums, stored_keys), panel_path, ["week_start"])
 
     return apply
 

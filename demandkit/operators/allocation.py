@@ -73,18 +73,15 @@ def warehouse_shares(flagged: DataFrame, origin: Column | str,
 def check_live_coverage(plan: DataFrame, shares: DataFrame, max_names: int = 50) -> None:
     """Fail, naming the products, when a planned product has no live centre.
 
-    Runs one small distributed job: distinct planned products anti-joined with
-    live products; only the offending names (at most ``max_names``) and their
-    count reach the driver.
+    Distinct planned products are anti-joined with live products; only the
+    first ``max_names`` offending names (a distributed top-k) and, when there
+    are any, their count reach the driver.
     """
     live = shares.filter(F.col("is_live")).select("sku").distinct()
     orphans = plan.select("sku").distinct().join(live, "sku", "left_anti")
-    summary = orphans.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.slice(F.array_sort(F.collect_set("sku")), 1, max_names).alias("names"),
-    ).first()
-    if summary["n"]:
-        raise NoLiveWarehouseError(list(summary["names"]), int(summary["n"]))
+    names = [r["sku"] for r in orphans.orderBy("sku").limit(max_names).collect()]
+    if names:
+        raise NoLiveWarehouseError(names, orphans.count())
 
 
 def allocate(plan: DataFrame, shares: DataFrame, units_col: str = "units",

@@ -47,7 +47,7 @@ def _elasticity_fit(fourier_order: int, hac_lags: int):
             "ci_low": None, "ci_high": None, "r_squared": None, "mean_log_units": None,
             "mean_log_price": None, "status": "ok",
         }
-        if n <= X.shape[1]:
+        if n < X.shape[1]:
             out["status"] = "too_few_weeks"
         elif np.ptp(lp) == 0.0:
             out["status"] = "no_price_variation"

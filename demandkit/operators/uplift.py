@@ -496,7 +496,7 @@ def promo_effect_robustness(fits: DataFrame) -> DataFrame:
     controlled_p = half_even("p_value", 4)
     holds = flag(
         (controlled_p < 0.05)
-        & (F.col("single_coefficient") > 0)
+        & (single > 0)
         & (half_even("coefficient", 1) >= 0.5 * single)
     )
     return fits.select(

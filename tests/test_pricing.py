@@ -166,3 +166,11 @@ def test_scoring_matches_closed_form(spark):
     expect = math.exp(basis["mean_log_units"] + basis["elasticity"] * (math.log(50.0) - basis["mean_log_price"]))
     assert row["units"] == pytest.approx(expect)
     assert row["margin"] == pytest.approx((50.0 - basis["unit_cost"]) * expect)
+
+
+def test_seven_weeks_is_the_first_fitted_length(spark):
+    six = _price_weeks(spark, [10, 11, 12, 13, 14, 15], [9, 8, 7, 6, 5, 4], sku="SIX")
+    seven = _price_weeks(spark, [10, 11, 12, 13, 14, 15, 16], [9, 8, 7, 6, 5, 4, 3], sku="SEVEN")
+    fits = {r["sku"]: r for r in pricing.price_elasticity(six.unionByName(seven)).collect()}
+    assert fits["SIX"]["status"] == "too_few_weeks"
+    assert fits["SEVEN"]["status"] == "ok" and fits["SEVEN"]["elasticity"] is not None

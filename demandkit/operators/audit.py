@@ -2,13 +2,15 @@
 
 Each audit is one pass over the lines: conditional aggregates fused into a
 single ``agg`` and unpivoted with ``inline`` when the result is one row per
-check.  Group-by audits (grain, duplicates, per-product ratios) use partial
+check.  The six one-row audits can also share one aggregate
+(``one_pass_measures``), so a full audit scans the extract once for all of
+them.  Group-by audits (grain, duplicates, per-product ratios) use partial
 aggregation, so hot keys collapse map-side before the shuffle.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +35,15 @@ def _unpivot(one_row: DataFrame, entries: list[Column]) -> DataFrame:
     return one_row.select(F.inline(F.array(*entries)))
 
 
+# Turns the one-row frame of an audit's measures into the audit's table.
+Finish = Callable[[DataFrame], DataFrame]
+
+
+def _one_pass(lines: DataFrame, parts) -> DataFrame:
+    measures, finish = parts(lines, "")
+    return finish(lines.agg(*measures))
+
+
 def schema_check(lines: DataFrame, documented: Sequence[str] = DOCUMENTED_COLUMNS) -> DataFrame:
     """Delivered columns and types against the documented column contract.
 
@@ -55,22 +66,28 @@ def schema_check(lines: DataFrame, documented: Sequence[str] = DOCUMENTED_COLUMN
     return lines.sparkSession.createDataFrame(rows, schema)
 
 
+def _null_parts(lines: DataFrame, p: str) -> tuple[list[Column], Finish]:
+    cols = lines.columns
+    measures = [F.count(F.lit(1)).alias(f"{p}rows")]
+    measures += [F.count_if(F.col(c).isNull()).alias(f"{p}n{i}") for i, c in enumerate(cols)]
+
+    def finish(one: DataFrame) -> DataFrame:
+        entries = [
+            F.struct(
+                F.lit(c).alias("column_name"),
+                F.col(f"{p}n{i}").alias("nulls"),
+                _pct(F.col(f"{p}n{i}"), F.col(f"{p}rows"), 3).alias("null_pct"),
+            )
+            for i, c in enumerate(cols)
+        ]
+        return _unpivot(one, entries)
+
+    return measures, finish
+
+
 def null_profile(lines: DataFrame) -> DataFrame:
     """Null count and percent (half-even, 3 decimals) for every column."""
-    cols = lines.columns
-    one = lines.agg(
-        F.count(F.lit(1)).alias("__rows"),
-        *[F.count_if(F.col(c).isNull()).alias(f"n{i}") for i, c in enumerate(cols)],
-    )
-    entries = [
-        F.struct(
-            F.lit(c).alias("column_name"),
-            F.col(f"n{i}").alias("nulls"),
-            _pct(F.col(f"n{i}"), F.col("__rows"), 3).alias("null_pct"),
-        )
-        for i, c in enumerate(cols)
-    ]
-    return _unpivot(one, entries)
+    return _one_pass(lines, _null_parts)
 
 
 def cardinality(lines: DataFrame, columns: Sequence[str] = ENTITY_COLUMNS) -> DataFrame:
@@ -139,27 +156,34 @@ VALIDITY_CHECKS: tuple[tuple[str, callable], ...] = (
 )
 
 
-def validity_checks(lines: DataFrame) -> DataFrame:
-    """Ten plausibility checks with the rows, units and money each one carries."""
-    aggs = [F.count(F.lit(1)).alias("__rows")]
+def _validity_parts(lines: DataFrame, p: str) -> tuple[list[Column], Finish]:
+    measures = [F.count(F.lit(1)).alias(f"{p}rows")]
     for i, (_, pred) in enumerate(VALIDITY_CHECKS):
-        aggs += [
-            count_where(pred()).alias(f"r{i}"),
-            sum_where(pred(), "qty").alias(f"u{i}"),
-            sum_where(pred(), "net").alias(f"a{i}"),
+        measures += [
+            count_where(pred()).alias(f"{p}r{i}"),
+            sum_where(pred(), "qty").alias(f"{p}u{i}"),
+            sum_where(pred(), "net").alias(f"{p}a{i}"),
         ]
-    one = lines.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(name).alias("check_name"),
-            F.col(f"r{i}").alias("rows"),
-            _pct(F.col(f"r{i}"), F.col("__rows"), 3).alias("rows_pct"),
-            F.col(f"u{i}").alias("units"),
-            F.col(f"a{i}").alias("amount"),
-        )
-        for i, (name, _) in enumerate(VALIDITY_CHECKS)
-    ]
-    return _unpivot(one, entries)
+
+    def finish(one: DataFrame) -> DataFrame:
+        entries = [
+            F.struct(
+                F.lit(name).alias("check_name"),
+                F.col(f"{p}r{i}").alias("rows"),
+                _pct(F.col(f"{p}r{i}"), F.col(f"{p}rows"), 3).alias("rows_pct"),
+                F.col(f"{p}u{i}").alias("units"),
+                F.col(f"{p}a{i}").alias("amount"),
+            )
+            for i, (name, _) in enumerate(VALIDITY_CHECKS)
+        ]
+        return _unpivot(one, entries)
+
+    return measures, finish
+
+
+def validity_checks(lines: DataFrame) -> DataFrame:
+    """Ten plausibility checks with the rows, units and money each one carries."""
+    return _one_pass(lines, _validity_parts)
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
@@ -171,52 +195,65 @@ def duplicate_rows(raw: DataFrame) -> DataFrame:
     )
 
 
-def date_evidence(lines: DataFrame) -> DataFrame:
-    """Parsed and failed dates, agreement with year/month, and days above 12."""
+def _date_parts(lines: DataFrame, p: str) -> tuple[list[Column], Finish]:
     parsed = F.col("sale_date").isNotNull()
     agree = flag(
         (F.year("sale_date") == F.col("year")) & (F.month("sale_date") == F.col("month"))
     )
-    return lines.agg(
-        F.count_if(parsed).alias("rows_parsed"),
-        F.count_if(~parsed).alias("rows_failed"),
-        F.count_if(parsed & agree).alias("rows_agreeing"),
-        F.count_if(parsed & ~agree).alias("rows_disagreeing"),
+    names = ["rows_parsed", "rows_failed", "rows_agreeing", "rows_disagreeing", "days_above_12_present"]
+    measures = [
+        F.count_if(parsed).alias(f"{p}rows_parsed"),
+        F.count_if(~parsed).alias(f"{p}rows_failed"),
+        F.count_if(parsed & agree).alias(f"{p}rows_agreeing"),
+        F.count_if(parsed & ~agree).alias(f"{p}rows_disagreeing"),
         F.coalesce(F.bool_or(F.dayofmonth("sale_date") > 12), F.lit(False)).alias(
-            "days_above_12_present"
+            f"{p}days_above_12_present"
         ),
-    )
+    ]
+
+    def finish(one: DataFrame) -> DataFrame:
+        return one.select(*[F.col(f"{p}{n}").alias(n) for n in names])
+
+    return measures, finish
+
+
+def date_evidence(lines: DataFrame) -> DataFrame:
+    """Parsed and failed dates, agreement with year/month, and days above 12."""
+    return _one_pass(lines, _date_parts)
+
+
+def _coverage_parts(lines: DataFrame, p: str) -> tuple[list[Column], Finish]:
+    # Null dates drop out by themselves: min, max and distinct counts skip nulls.
+    measures = [
+        F.min("sale_date").alias(f"{p}first_date"),
+        F.max("sale_date").alias(f"{p}last_date"),
+        F.count_distinct("sale_date").alias(f"{p}distinct_days"),
+        F.count_distinct(week_start("sale_date")).alias(f"{p}weeks_observed"),
+    ]
+
+    def finish(one: DataFrame) -> DataFrame:
+        spanned = (
+            F.datediff(week_start(f"{p}last_date"), week_start(f"{p}first_date")) / 7 + 1
+        ).cast("long")
+        return one.select(
+            F.col(f"{p}first_date").alias("first_date"),
+            F.col(f"{p}last_date").alias("last_date"),
+            F.col(f"{p}distinct_days").alias("distinct_days"),
+            spanned.alias("weeks_spanned"),
+            F.col(f"{p}weeks_observed").alias("weeks_observed"),
+            (spanned - F.col(f"{p}weeks_observed")).alias("weeks_missing"),
+        )
+
+    return measures, finish
 
 
 def time_coverage(lines: DataFrame) -> DataFrame:
     """First and last date, distinct days, and weeks spanned, observed and missing."""
-    dated = lines.filter(F.col("sale_date").isNotNull())
-    one = dated.agg(
-        F.min("sale_date").alias("first_date"),
-        F.max("sale_date").alias("last_date"),
-        F.count_distinct("sale_date").alias("distinct_days"),
-        F.count_distinct(week_start("sale_date")).alias("weeks_observed"),
-    )
-    spanned = (
-        F.datediff(week_start("last_date"), week_start("first_date")) / 7 + 1
-    ).cast("long")
-    return one.select(
-        "first_date",
-        "last_date",
-        "distinct_days",
-        spanned.alias("weeks_spanned"),
-        "weeks_observed",
-        (spanned - F.col("weeks_observed")).alias("weeks_missing"),
-    )
+    return _one_pass(lines, _coverage_parts)
 
 
-def amount_reconciliation(lines: DataFrame, tolerance: float = 0.01,
-                          frac_tolerance: float = 0.001) -> DataFrame:
-    """Which reading of ``discount`` reconciles gross and net, per segment.
-
-    Readings: no gap, discount in currency, as a fraction of gross, as a
-    percent.  Segments: all, organic, promoted, promoted with a gap.
-    """
+def _reconciliation_parts(lines: DataFrame, p: str, tolerance: float = 0.01,
+                          frac_tolerance: float = 0.001) -> tuple[list[Column], Finish]:
     gap = F.col("gross") - F.col("net")
     frac = F.try_divide(gap, F.nullif(F.col("gross"), F.lit(0.0)))
     readings = {
@@ -232,40 +269,90 @@ def amount_reconciliation(lines: DataFrame, tolerance: float = 0.01,
         "promoted": promoted,
         "promoted_gap": promoted & (F.col("gross") != F.col("net")),
     }
-    aggs = []
+    measures = []
     for s, seg in segments.items():
-        aggs.append(count_where(seg).alias(f"{s}__rows"))
+        measures.append(count_where(seg).alias(f"{p}{s}__rows"))
         for r, ok in readings.items():
-            aggs.append(count_where(seg & ok).alias(f"{s}__{r}"))
-    one = lines.agg(*aggs)
-    entries = [
-        F.struct(
-            F.lit(r).alias("reading"),
-            F.lit(s).alias("segment"),
-            F.col(f"{s}__rows").alias("rows"),
-            _pct(F.col(f"{s}__{r}"), F.nullif(F.col(f"{s}__rows"), F.lit(0)), 2).alias("match_pct"),
-        )
-        for r in readings
-        for s in segments
+            measures.append(count_where(seg & ok).alias(f"{p}{s}__{r}"))
+
+    def finish(one: DataFrame) -> DataFrame:
+        entries = [
+            F.struct(
+                F.lit(r).alias("reading"),
+                F.lit(s).alias("segment"),
+                F.col(f"{p}{s}__rows").alias("rows"),
+                _pct(F.col(f"{p}{s}__{r}"), F.nullif(F.col(f"{p}{s}__rows"), F.lit(0)), 2).alias("match_pct"),
+            )
+            for r in readings
+            for s in segments
+        ]
+        return _unpivot(one, entries)
+
+    return measures, finish
+
+
+def amount_reconciliation(lines: DataFrame, tolerance: float = 0.01,
+                          frac_tolerance: float = 0.001) -> DataFrame:
+    """Which reading of ``discount`` reconciles gross and net, per segment.
+
+    Readings: no gap, discount in currency, as a fraction of gross, as a
+    percent.  Segments: all, organic, promoted, promoted with a gap.
+    """
+    return _one_pass(lines, lambda df, p: _reconciliation_parts(df, p, tolerance, frac_tolerance))
+
+
+def _discount_parts(lines: DataFrame, p: str) -> tuple[list[Column], Finish]:
+    d = F.col("discount")
+    nonzero = F.when(d != 0, d)
+    named = [
+        ("null_count", F.count_if(d.isNull())),
+        ("zero_count", F.count_if(d == 0)),
+        ("negative_count", F.count_if(d < 0)),
+        ("positive_count", F.count_if(d > 0)),
+        ("above_one_count", F.count_if(d > 1)),
+        ("min_value", F.min(d)),
+        ("max_value", F.max(d)),
+        ("median_nonzero", F.percentile(nonzero, 0.5)),
+        ("p95_nonzero", F.percentile(nonzero, 0.95)),
     ]
-    return _unpivot(one, entries)
+    measures = [c.alias(f"{p}{n}") for n, c in named]
+
+    def finish(one: DataFrame) -> DataFrame:
+        return one.select(*[F.col(f"{p}{n}").alias(n) for n, _ in named])
+
+    return measures, finish
 
 
 def discount_profile(lines: DataFrame) -> DataFrame:
     """Counts by sign, range, and exact median and p95 of the non-zero discounts."""
-    d = F.col("discount")
-    nonzero = F.when(d != 0, d)
-    return lines.agg(
-        F.count_if(d.isNull()).alias("null_count"),
-        F.count_if(d == 0).alias("zero_count"),
-        F.count_if(d < 0).alias("negative_count"),
-        F.count_if(d > 0).alias("positive_count"),
-        F.count_if(d > 1).alias("above_one_count"),
-        F.min(d).alias("min_value"),
-        F.max(d).alias("max_value"),
-        F.percentile(nonzero, 0.5).alias("median_nonzero"),
-        F.percentile(nonzero, 0.95).alias("p95_nonzero"),
-    )
+    return _one_pass(lines, _discount_parts)
+
+
+ONE_PASS_AUDITS: dict[str, Callable[[DataFrame, str], tuple[list[Column], Finish]]] = {
+    "null_profile": _null_parts,
+    "validity_checks": _validity_parts,
+    "date_evidence": _date_parts,
+    "time_coverage": _coverage_parts,
+    "amount_reconciliation": _reconciliation_parts,
+    "discount_profile": _discount_parts,
+}
+
+
+def one_pass_measures(lines: DataFrame) -> tuple[DataFrame, dict[str, Finish]]:
+    """Every one-row audit's measures in a single aggregate over the lines.
+
+    Returns the one-row measures frame and, per audit, the function turning
+    that row into the audit's table.  A stage run aggregates once, stores the
+    row, and derives all six tables from it, so the extract is scanned once
+    instead of once per audit.
+    """
+    measures: list[Column] = []
+    finishes: dict[str, Finish] = {}
+    for i, (name, parts) in enumerate(ONE_PASS_AUDITS.items()):
+        m, finish = parts(lines, f"m{i}_")
+        measures += m
+        finishes[name] = finish
+    return lines.agg(*measures), finishes
 
 
 def cost_structure(lines: DataFrame) -> DataFrame:

@@ -49,24 +49,24 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None,
     stage = _stage(spark, data, "data_quality_audit", out)
     lines = data.lines
     rates = economics.margin_rates(lines)
+    # The six one-row audits share one aggregate: one scan, one stored row.
+    measures, finishes = audit.one_pass_measures(lines)
     t = stage.publish_all({
+        "audit_measures": measures,
         "fingerprint": src.table_fingerprint(data.raw),
         "schema_check": audit.schema_check(lines),
-        "null_profile": audit.null_profile(lines),
         "cardinality": audit.cardinality(data.raw),
         "grain_check": audit.grain_check(lines),
-        "validity_checks": audit.validity_checks(lines),
         "duplicate_rows": audit.duplicate_rows(data.raw),
-        "date_evidence": audit.date_evidence(lines),
-        "time_coverage": audit.time_coverage(lines),
-        "amount_reconciliation": audit.amount_reconciliation(lines),
-        "discount_profile": audit.discount_profile(lines),
         "cost_structure": audit.cost_structure(lines),
         "price_variation": audit.price_variation(lines),
         "incomplete_metadata": audit.incomplete_metadata(lines),
         "margin_rates": rates,
         "free_goods_check": audit.free_goods_check(lines, rates, fail=stop_on_gate),
     })
+    t.update(stage.publish_all({
+        name: finish(t["audit_measures"]) for name, finish in finishes.items()
+    }))
 
     def metric(name: str, df: DataFrame, value) -> DataFrame:
         return df.select(F.lit(name).alias("metric"), value.cast("double").alias("value"))

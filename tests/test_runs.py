@@ -98,3 +98,15 @@ def test_approx_cardinality_is_within_five_percent(spark, data_root, folder_name
     assert set(exact) == set(approx)
     for name, n in exact.items():
         assert abs(approx[name] - n) <= 0.05 * n, (name, approx[name], n)
+
+
+def test_fused_audit_tables_equal_the_standalone_audits(spark, odd_dir):
+    from demandkit.operators import audit
+
+    lines = SellInData(spark, odd_dir).lines
+    measures, finishes = audit.one_pass_measures(lines)
+    one = measures.checkpoint()
+    for name, finish in finishes.items():
+        got = finish(one).toPandas()
+        want = getattr(audit, name)(lines).toPandas()
+        assert not oracle.compare(got, want), name

@@ -2,9 +2,9 @@
 
 Each audit is one pass over the lines: conditional aggregates fused into a
 single ``agg`` and unpivoted with ``inline`` when the result is one row per
-check.  The six one-row audits can also share one aggregate
-(``one_pass_measures``), so a full audit scans the extract once for all of
-them.  Group-by audits (grain, duplicates, per-product ratios) use partial
+check.  The one-row audits made of conditional counts and sums can also
+share one aggregate (``one_pass_measures``), so a full audit scans the
+extract once for all of them.  Group-by audits (grain, duplicates, per-product ratios) use partial
 aggregation, so hot keys collapse map-side before the shuffle.
 """
 
@@ -328,13 +328,15 @@ def discount_profile(lines: DataFrame) -> DataFrame:
     return _one_pass(lines, _discount_parts)
 
 
+# One-row audits made only of conditional counts and sums.  They share one
+# hash aggregate; distinct counts (time coverage) and exact percentiles
+# (discount profile) stay in their own passes, because either would move the
+# whole shared aggregate onto a slower plan (row expansion, sort-based merge).
 ONE_PASS_AUDITS: dict[str, Callable[[DataFrame, str], tuple[list[Column], Finish]]] = {
     "null_profile": _null_parts,
     "validity_checks": _validity_parts,
     "date_evidence": _date_parts,
-    "time_coverage": _coverage_parts,
     "amount_reconciliation": _reconciliation_parts,
-    "discount_profile": _discount_parts,
 }
 
 
@@ -343,8 +345,8 @@ def one_pass_measures(lines: DataFrame) -> tuple[DataFrame, dict[str, Finish]]:
 
     Returns the one-row measures frame and, per audit, the function turning
     that row into the audit's table.  A stage run aggregates once, stores the
-    row, and derives all six tables from it, so the extract is scanned once
-    instead of once per audit.
+    row, and derives the four tables from it, so the extract is scanned once
+    for all of them.
     """
     measures: list[Column] = []
     finishes: dict[str, Finish] = {}

@@ -49,10 +49,12 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None,
     stage = _stage(spark, data, "data_quality_audit", out)
     lines = data.lines
     rates = economics.margin_rates(lines)
-    # The six one-row audits share one aggregate: one scan, one stored row.
+    # Four one-row audits share one aggregate: one scan, one stored row.
     measures, finishes = audit.one_pass_measures(lines)
     t = stage.publish_all({
         "audit_measures": measures,
+        "time_coverage": audit.time_coverage(lines),
+        "discount_profile": audit.discount_profile(lines),
         "fingerprint": src.table_fingerprint(data.raw),
         "schema_check": audit.schema_check(lines),
         "cardinality": audit.cardinality(data.raw),

@@ -119,7 +119,9 @@ def exploration_report(spark: SparkSession, folder: str, out: str | None = None)
     """Publish every exploration profile; return the per-product summary."""
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "exploration_report", out)
-    flagged = stage.publish("flagged", data.flagged, partition_by=["year", "month"])
+    # Flags are a narrow projection of the extract: each profile reads only
+    # the columns it needs, so no copy of the lines is written.
+    flagged = data.flagged
     base = stage.publish_all({
         "weekly_panel": panels.weekly_panel(flagged),
         "promo_calendar": panels.promo_calendar(flagged),
@@ -228,7 +230,7 @@ def promo_uplift_run(spark: SparkSession, folder: str, out: str | None = None) -
     """Detect episodes, estimate and value uplift, grade evidence, fit promotion effects."""
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "promo_uplift_run", out)
-    flagged = stage.publish("flagged", data.flagged, partition_by=["year", "month"])
+    flagged = data.flagged
     panel = stage.publish("weekly_panel", panels.weekly_panel(flagged))
     series = stage.publish("complete_series", panels.series_with_prices(panel))
     episodes = stage.publish("promo_episodes", uplift.promo_episodes(series))

@@ -380,25 +380,43 @@ def cost_structure(lines: DataFrame) -> DataFrame:
 
 
 def price_variation(lines: DataFrame) -> DataFrame:
-    """Per product spread of realised unit prices, to find products whose price moved."""
+    """Per product spread of realised unit prices, to find products whose price moved.
+
+    Lines collapse first to counts per (product, net price, list price, week),
+    one partial aggregate; the distinct counts, extremes and the exact median
+    (weighted by those counts) come from that much smaller table, whose
+    shuffle the three branches share.
+    """
     rows = lines.filter((F.col("qty") > 0) & (F.col("gross") > 0)).select(
         "sku",
         (F.col("gross") / F.col("qty")).alias("unit_list"),
         (F.col("net") / F.col("qty")).alias("unit_net"),
         week_start("sale_date").alias("week"),
     )
-    agg = rows.groupBy("sku").agg(
-        F.count(F.lit(1)).alias("rows"),
-        F.count_distinct("unit_list").alias("distinct_list_prices"),
-        F.count_distinct("unit_net").alias("distinct_net_prices"),
+    combos = rows.groupBy("sku", "unit_net", "unit_list", "week").agg(F.count(F.lit(1)).alias("_n"))
+    by_net = combos.groupBy("sku", "unit_net").agg(F.sum("_n").alias("_n"))
+    net = by_net.groupBy("sku").agg(
+        F.sum("_n").alias("rows"),
+        F.count("unit_net").alias("distinct_net_prices"),
         half_even(F.min("unit_net"), 3).alias("net_min"),
-        half_even(F.percentile("unit_net", 0.5), 3).alias("net_median"),
+        half_even(F.percentile("unit_net", 0.5, F.col("_n")), 3).alias("net_median"),
         half_even(F.max("unit_net"), 3).alias("net_max"),
-        F.count_distinct("week").alias("weeks_observed"),
     )
-    return agg.withColumn(
-        "max_over_median",
-        half_even(F.try_divide(F.col("net_max"), F.nullif(F.col("net_median"), F.lit(0.0))), 2),
+    lists = combos.groupBy("sku").agg(F.count_distinct("unit_list").alias("distinct_list_prices"))
+    weeks = combos.groupBy("sku").agg(F.count_distinct("week").alias("weeks_observed"))
+    agg = net.join(lists, "sku").join(weeks, "sku")
+    return agg.select(
+        "sku",
+        "rows",
+        "distinct_list_prices",
+        "distinct_net_prices",
+        "net_min",
+        "net_median",
+        "net_max",
+        "weeks_observed",
+        half_even(F.try_divide(F.col("net_max"), F.nullif(F.col("net_median"), F.lit(0.0))), 2).alias(
+            "max_over_median"
+        ),
     )
 
 

@@ -45,7 +45,7 @@ def _one_pass(lines: DataFrame, parts) -> DataFrame:
 
 
 def schema_check(lines: DataFrame, documented: Sequence[str] = DOCUMENTED_COLUMNS) -> DataFrame:
-    """Delivered columns and types against the documented column contract.
+    """Delivered columns and types against the documented schema of the extract.
 
     Works on the schema only (metadata on the driver), never on rows.
     """

@@ -53,7 +53,7 @@ def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:
-    """Delivered columns and types against the documented contract."""
+    """Delivered columns and types against the documented schema."""
     return audit.schema_check(SellInData(spark, folder).lines)
 
 

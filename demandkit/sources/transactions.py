@@ -43,7 +43,7 @@ RAW_FIELDS: list[tuple[str, T.DataType]] = [
 RAW_SCHEMA = T.StructType([T.StructField(n, t, True) for n, t in RAW_FIELDS])
 COLUMN_NAMES = [n for n, _ in RAW_FIELDS]
 
-# Documented contract of the extract: the 21 delivered business columns and
+# Documented schema of the extract: the 21 delivered business columns and
 # the margin column that the documentation lists but the extract never carries.
 DOCUMENTED_COLUMNS = [
     "year", "month", "warehouse", "route", "client_id", "client_name", "sku",

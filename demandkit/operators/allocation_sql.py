@@ -40,6 +40,9 @@ SELECT (SELECT count(*) FILTER (WHERE is_live) FROM warehouse_shares) AS live_pa
        (SELECT count(DISTINCT sku) FROM demand_plan) AS planned_skus,
        (SELECT count(DISTINCT warehouse) FROM allocated) AS warehouses_receiving"""
 
+EXCLUDED_PAIRS_SQL = "WITH " + WAREHOUSE_SHARES_CTE + r"""
+SELECT sku, warehouse, units, last_sale, reason FROM warehouse_shares WHERE NOT is_live"""
+
 ALLOCATION_RECONCILIATION_SQL = "WITH " + WAREHOUSE_SHARES_CTE + r""",
 planned AS (SELECT sku, sum(units) AS forecast_total FROM demand_plan GROUP BY sku),
 alloc AS (SELECT sku, sum(allocated_units) AS allocated_total FROM allocated GROUP BY sku)

@@ -312,6 +312,11 @@ def allocate_forecast(spark: SparkSession, folder: str) -> DataFrame:
     return allocation.allocate(data.plan, _shares(data))
 
 
+def excluded_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """Product-centre pairs left out of the allocation because they went silent, with the reason."""
+    return allocation.excluded_pairs(_shares(SellInData(spark, folder)))
+
+
 def allocation_basis(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of live and excluded pairs, planned products and receiving centres."""
     data = SellInData(spark, folder)

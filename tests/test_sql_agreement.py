@@ -74,6 +74,7 @@ CASES = {
     "allocate_forecast": (jobs.allocate_forecast, allocation_sql.ALLOCATE_FORECAST_SQL),
     "allocation_basis": (jobs.allocation_basis, allocation_sql.ALLOCATION_BASIS_SQL),
     "allocation_reconciliation": (jobs.allocation_reconciliation, allocation_sql.ALLOCATION_RECONCILIATION_SQL),
+    "excluded_pairs": (jobs.excluded_pairs, allocation_sql.EXCLUDED_PAIRS_SQL),
     "rolling_origins": (jobs.rolling_origins, forecast_sql.ROLLING_ORIGINS_SQL),
     "baseline_forecasts": (jobs.baseline_forecasts, forecast_sql.BASELINE_FORECASTS_SQL),
     "series_profile": (jobs.series_profile, forecast_sql.SERIES_PROFILE_SQL),

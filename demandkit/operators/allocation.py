@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import half_even, sum0
+from demandkit.functions.columns import half_even, sum0, week_start
 
 SILENT_REASON = "no demand-usable sale in the {weeks} weeks before the origin"
 
@@ -35,6 +35,31 @@ def default_origin(panel: DataFrame) -> Column:
     )
 
 
+def origin_after_history(flagged: DataFrame) -> Column:
+    """The same Monday as ``default_origin`` of the flagged lines' panel, without the panel.
+
+    A week is complete when it starts on or after the first demand-usable
+    sale date and ends on or before the last one, so only the weeks with sales
+    and those two dates matter.  One small job aggregates the sale dates per
+    week (at most one row per week of history) and returns the single date,
+    which later plans use as a literal instead of re-deriving it per use.
+    """
+    rows = flagged.filter(F.col("usable_for_demand") & F.col("sale_date").isNotNull())
+    weeks = rows.groupBy(week_start("sale_date").alias("week_start")).agg(
+        F.min("sale_date").alias("_first"), F.max("sale_date").alias("_last")
+    )
+    summary = weeks.agg(
+        F.min("_first").alias("first"),
+        F.max("_last").alias("last"),
+        F.collect_list("week_start").alias("weeks"),
+    )
+    complete = F.filter(
+        "weeks", lambda w: (w >= F.col("first")) & (F.date_add(w, 7) <= F.col("last"))
+    )
+    origin = summary.select(F.date_add(F.array_max(complete), 7).alias("origin")).first()["origin"]
+    return F.lit(origin).cast("date")
+
+
 def warehouse_shares(flagged: DataFrame, origin: Column | str,
                      lookback_weeks: int = 52, silence_weeks: int = 8) -> DataFrame:
     """Each centre's share of a product's recent demand, excluding silent pairs.

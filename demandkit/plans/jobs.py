@@ -297,7 +297,7 @@ def promo_week_shares(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _shares(data: SellInData, origin=None) -> DataFrame:
-    origin = allocation.default_origin(data.panel) if origin is None else origin
+    origin = allocation.origin_after_history(data.flagged) if origin is None else origin
     return allocation.warehouse_shares(data.flagged, origin)
 
 

@@ -90,3 +90,14 @@ def test_basis_counts_pairs(spark):
     basis = allocation.allocation_basis(shares, plan, allocation.allocate(plan, shares)).first()
     assert basis["live_pairs"] == 2 and basis["excluded_pairs"] == 1
     assert basis["planned_skus"] == 1 and basis["warehouses_receiving"] == 2
+
+
+def test_origin_from_lines_equals_origin_from_panel(spark, odd_dir, sf001):
+    from demandkit.operators import panels
+    from demandkit.plans.tables import SellInData
+
+    for folder in (odd_dir, sf001):
+        flagged_lines = SellInData(spark, folder).flagged
+        a = spark.range(1).select(allocation.default_origin(panels.weekly_panel(flagged_lines)).alias("d")).first()
+        b = spark.range(1).select(allocation.origin_after_history(flagged_lines).alias("d")).first()
+        assert a["d"] == b["d"] and a["d"] is not None

@@ -19,13 +19,13 @@ from demandkit.llm.columns import bind, word_array
 
 WINDOW = 8
 MEASURES = {
-    "word_length": "word_chars / n_words",
-    "symbols_per_word": "n_symbols / n_words",
-    "marks_per_word": "n_marks / n_words",
-    "capital_share": "n_capitals / word_chars",
-    "distinct_share": "n_distinct_words / n_words",
-    "repeat_share": "n_repeat_words / n_words",
-    "dup_line_share": "n_dup_lines / n_lines",
+    "word_length": "try_divide(word_chars, n_words)",
+    "symbols_per_word": "try_divide(n_symbols, n_words)",
+    "marks_per_word": "try_divide(n_marks, n_words)",
+    "capital_share": "try_divide(n_capitals, word_chars)",
+    "distinct_share": "try_divide(n_distinct_words, n_words)",
+    "repeat_share": "try_divide(n_repeat_words, n_words)",
+    "dup_line_share": "try_divide(n_dup_lines, n_lines)",
     "n_words": "n_words",
 }
 

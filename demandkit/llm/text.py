@@ -44,6 +44,10 @@ def blocks(column: pa.Array | pa.ChunkedArray, most_bytes: int = BLOCK_BYTES) ->
         row = end
 
 
+SPACE = np.zeros(256, bool)
+SPACE[[0x20, *range(0x09, 0x0E)]] = True
+
+
 class Words(NamedTuple):
     """Byte spans of a block's words; row r has the words from ``rows[r]`` to ``rows[r + 1]``."""
 
@@ -52,12 +56,9 @@ class Words(NamedTuple):
     rows: np.ndarray
 
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, *range(0x09, 0x0E)]] = True
-
-
-def words(block: Block) -> Words:
-    inside = ~_SPACE[block.data]
+def words(block: Block, between: np.ndarray = SPACE) -> Words:
+    """The words of a block; ``between`` tells of each byte whether it separates words."""
+    inside = ~between[block.data]
     begins = inside.copy()
     begins[1:] &= ~inside[:-1]
     ends = inside.copy()

@@ -20,12 +20,9 @@ SILENT_REASON = "no demand-usable sale in the {weeks} weeks before the origin"
 class NoLiveWarehouseError(ValueError):
     """Raised when a planned product has no live distribution centre."""
 
-    def __init__(self, skus: list[str], total: int):
+    def __init__(self, skus: list[str]):
         self.skus = skus
-        self.total = total
-        shown = ", ".join(skus)
-        more = f" (and {total - len(skus)} more)" if total > len(skus) else ""
-        super().__init__(f"no live warehouse for planned sku(s): {shown}{more}")
+        super().__init__(f"no live warehouse for planned sku(s): {', '.join(skus)}")
 
 
 def default_origin(panel: DataFrame) -> Column:
@@ -95,18 +92,18 @@ def warehouse_shares(flagged: DataFrame, origin: Column | str,
     )
 
 
-def check_live_coverage(plan: DataFrame, shares: DataFrame, max_names: int = 50) -> None:
+def check_live_coverage(plan: DataFrame, shares: DataFrame) -> None:
     """Fail, naming the products, when a planned product has no live centre.
 
-    Distinct planned products are anti-joined with live products; only the
-    first ``max_names`` offending names (a distributed top-k) and, when there
-    are any, their count reach the driver.
+    Distinct planned products are anti-joined with live products.  Every
+    offending name is part of the message; there are at most as many as
+    planned products.
     """
     live = shares.filter(F.col("is_live")).select("sku").distinct()
     orphans = plan.select("sku").distinct().join(live, "sku", "left_anti")
-    names = [r["sku"] for r in orphans.orderBy("sku").limit(max_names).collect()]
+    names = [r["sku"] for r in orphans.orderBy("sku").collect()]
     if names:
-        raise NoLiveWarehouseError(names, orphans.count())
+        raise NoLiveWarehouseError(names)
 
 
 def allocate(plan: DataFrame, shares: DataFrame, units_col: str = "units",

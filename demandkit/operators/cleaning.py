@@ -1,89 +1,65 @@
 """Named cleaning rules that flag rows and never delete them.
 
-A rule is a name, a human-readable text, a rationale and a predicate.  Flags
-are plain boolean columns that are never null: a predicate on a null value is
-false.  Two selectors derive from the flags: ``usable_for_demand`` and
-``usable_for_price``.  Callers may pass extra rules; they become extra flags.
+A rule is a SQL condition and the reason for it, under the name of the flag
+column it fills.  The condition is also what the cleaning log shows, so the
+log can't disagree with the flags.  A condition on a null value is false.
+Two selectors, ``usable_for_demand`` and ``usable_for_price``, are conditions
+on the flags.  Callers may pass extra rules; they become extra flags.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
-from functools import reduce
-from dataclasses import dataclass
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.columns import flag, half_even, sum0
 
-
-@dataclass(frozen=True)
-class Rule:
-    name: str
-    text: str
-    rationale: str
-    predicate: Callable[[], Column]
-
-
-DEFAULT_RULES: tuple[Rule, ...] = (
-    Rule("is_zero_quantity", "qty <= 0",
-         "Lines without positive units (empty lines and returns) carry no demand.",
-         lambda: F.col("qty") <= 0),
-    Rule("is_zero_amount", "net <= 0 and qty > 0",
-         "Units shipped for no money are free goods; they distort realised prices.",
-         lambda: (F.col("net") <= 0) & (F.col("qty") > 0)),
-    Rule("is_missing_money", "gross is null or reported_cost is null",
-         "Without list amount or cost the line cannot enter price or margin work.",
-         lambda: F.col("gross").isNull() | F.col("reported_cost").isNull()),
-    Rule("is_incomplete_metadata", "category, brand or basket is null",
-         "Lines without descriptors cannot be grouped by product hierarchy.",
-         lambda: F.col("category").isNull() | F.col("brand").isNull() | F.col("basket").isNull()),
-    Rule("is_negative_discount", "discount < 0",
-         "A negative discount is a recording error in the bundle discount.",
-         lambda: F.col("discount") < 0),
-    Rule("is_promo", "promo_id is not null",
-         "Marks lines sold inside a promotion bundle; informative, not a defect.",
-         lambda: F.col("promo_id").isNotNull()),
-)
-
-DEMAND_EXCLUSIONS = ("is_zero_quantity",)
-PRICE_EXCLUSIONS = ("is_zero_quantity", "is_zero_amount", "is_missing_money", "is_negative_discount")
-
-SELECTORS: tuple[tuple[str, str, str, tuple[str, ...]], ...] = (
-    ("usable_for_demand", "not is_zero_quantity",
-     "Demand counts every line that shipped units, promoted or not.", DEMAND_EXCLUSIONS),
-    ("usable_for_price",
-     "not (is_zero_quantity or is_zero_amount or is_missing_money or is_negative_discount)",
-     "Price work needs positive units, positive money, list and cost, and a sane discount.",
-     PRICE_EXCLUSIONS),
-)
-
-FLAG_COLUMNS = [r.name for r in DEFAULT_RULES] + [s[0] for s in SELECTORS]
-
-
-def flag_records(df: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+RULES = {
+    "is_zero_quantity": (
+        "qty <= 0", "Lines without positive units (empty lines and returns) carry no demand."),
+    "is_zero_amount": (
+        "net <= 0 and qty > 0", "Units shipped for no money are free goods; they distort realised prices."),
+    "is_missing_money": (
+        "gross is null or reported_cost is null",
+        "Without list amount or cost the line cannot enter price or margin work."),
+    "is_incomplete_metadata": (
+        "category is null or brand is null or basket is null",
+        "Lines without descriptors cannot be grouped by product hierarchy."),
+    "is_negative_discount": (
+        "discount < 0", "A negative discount is a recording error in the bundle discount."),
+    "is_promo": (
+        "promo_id is not null", "Marks lines sold inside a promotion bundle; informative, not a defect."),
+}
+
+SELECTORS = {
+    "usable_for_demand": (
+        "not is_zero_quantity", "Demand counts every line that shipped units, promoted or not."),
+    "usable_for_price": (
+        "not (is_zero_quantity or is_zero_amount or is_missing_money or is_negative_discount)",
+        "Price work needs positive units, positive money, list and cost, and a sane discount."),
+}
+
+FLAG_COLUMNS = [*RULES, *SELECTORS]
+
+
+def flag_records(df: DataFrame, extra_rules: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """Add one never-null boolean column per rule plus the two usability selectors.
 
     Narrow: one projection over the input, no shuffle, row count unchanged.
     """
-    rules = list(DEFAULT_RULES) + list(extra_rules)
-    cols = {r.name: flag(r.predicate()) for r in rules}
-    out = df.withColumns(cols)
-    sel = {
-        name: ~reduce(lambda a, b: a | b, [F.col(c) for c in excl])
-        for name, _, _, excl in SELECTORS
-    }
-    return out.withColumns(sel)
+    for step in (RULES | dict(extra_rules or {}), SELECTORS):
+        df = df.withColumns({name: flag(F.expr(condition)) for name, (condition, _) in step.items()})
+    return df
 
 
-def cleaning_log(flagged: DataFrame, extra_rules: Sequence[Rule] = ()) -> DataFrame:
+def cleaning_log(flagged: DataFrame, extra_rules: Mapping[str, tuple[str, str]] | None = None) -> DataFrame:
     """One row per rule and selector: rows and units it touches, text and rationale.
 
     A single pass of conditional aggregates over the flagged table.
     """
-    entries = [(r.name, r.text, r.rationale) for r in list(DEFAULT_RULES) + list(extra_rules)]
-    entries += [(name, text, why) for name, text, why, _ in SELECTORS]
+    entries = [(name, *rule) for name, rule in (RULES | dict(extra_rules or {}) | SELECTORS).items()]
     aggs = [F.count(F.lit(1)).alias("__all")]
     for name, _, _ in entries:
         aggs.append(F.count_if(F.col(name)).alias(f"{name}__rows"))

@@ -5,7 +5,7 @@ Each constant is one self-contained query over the views ``sell_in_lines``,
 with the Spark operator.  The ``*_CTE`` fragments are shared building blocks.
 """
 
-from demandkit.operators.cleaning import DEFAULT_RULES, SELECTORS
+from demandkit.operators.cleaning import RULES, SELECTORS
 
 # Lines with the day-first sale date parsed; other layouts give null.
 PARSED_LINES_CTE = r"""
@@ -71,6 +71,5 @@ SELECT n.rule_name, n.rule_text, coalesce(c.rows, 0) AS rows,
 FROM names n LEFT JOIN counts c ON c.rule_name = n.rule_name CROSS JOIN total t
 """.replace("{rule_rows}", ", ".join(
     "(" + ", ".join("'" + v.replace("'", "''") + "'" for v in entry) + ")"
-    for entry in [(r.name, r.text, r.rationale) for r in DEFAULT_RULES]
-    + [(name, text, why) for name, text, why, _ in SELECTORS]
+    for entry in [(name, *rule) for name, rule in (RULES | SELECTORS).items()]
 ))

@@ -288,7 +288,8 @@ def variance_explained(flagged: DataFrame, min_lines: int = 10) -> DataFrame:
         g = lines.groupBy(key).agg(
             F.count(F.lit(1)).alias("n"), F.avg("discount").alias("mean"), F.var_pop("discount").alias("var")
         )
-        parts.append(_eta_from_moments(g).select(F.lit(name).alias("grouping"), "lines", "groups", "eta_squared"))
+        parts.append(_eta_from_moments(g).select(
+            F.lit(name).alias("grouping"), F.coalesce("lines", F.lit(0)).alias("lines"), "groups", "eta_squared"))
     return parts[0].unionByName(parts[1])
 
 

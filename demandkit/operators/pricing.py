@@ -31,6 +31,10 @@ ELASTICITY_SCHEMA = (
 )
 
 
+# Weekly prices are quotients of sums; logs this close differ by rounding alone.
+SAME_PRICE = 1e-9
+
+
 def _elasticity_fit(fourier_order: int, hac_lags: int):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("t")
@@ -49,7 +53,7 @@ def _elasticity_fit(fourier_order: int, hac_lags: int):
         }
         if n < X.shape[1]:
             out["status"] = "too_few_weeks"
-        elif np.ptp(lp) == 0.0:
+        elif np.ptp(lp) <= SAME_PRICE:
             out["status"] = "no_price_variation"
         else:
             beta, resid, xtx_pinv, _ = ols(X, y)
@@ -181,32 +185,27 @@ def recommend_price(grid: DataFrame, fits: DataFrame) -> DataFrame:
             + F.try_divide(F.col("margin"), F.max("margin").over(w))
         ) / 2,
     )
+    # Whole grid rows: several points may share a rounded price.
+    point = F.struct("price", "units", "revenue", "margin")
+    first = lambda score: F.min_by(point, F.struct(score, F.col("price"), F.col("point")))
     picks = scored.groupBy("sku").agg(
-        F.min_by("price", F.struct(-F.col("revenue"), F.col("price"))).alias("revenue_best_price"),
-        F.min_by("price", F.struct(-F.col("margin"), F.col("price"))).alias("margin_best_price"),
-        F.min_by("price", F.struct(F.coalesce(-F.col("_balance"), F.lit(float("inf"))), F.col("price"))).alias(
-            "balanced_price"
-        ),
+        first(-F.col("revenue")).alias("by_revenue"),
+        first(-F.col("margin")).alias("by_margin"),
+        first(F.coalesce(-F.col("_balance"), F.lit(float("inf")))).alias("by_balance"),
         F.max(F.col("margin") > 0).alias("has_profitable_price"),
     )
     rule = F.when(F.col("elasticity") < -1, F.lit("margin_only")).otherwise(F.lit("revenue_margin_balance"))
     chosen = picks.join(fits.select("sku", "elasticity"), "sku").withColumn("rule", rule).withColumn(
-        "recommended_price",
-        F.when(F.col("rule") == "margin_only", F.col("margin_best_price")).otherwise(F.col("balanced_price")),
-    )
-    at = grid.groupBy("sku", "price").agg(
-        F.min_by(F.struct("units", "revenue", "margin"), F.col("point")).alias("_at")
+        "_at", F.when(F.col("rule") == "margin_only", F.col("by_margin")).otherwise(F.col("by_balance"))
     )
-    return chosen.join(
-        at.withColumnRenamed("price", "recommended_price"), ["sku", "recommended_price"], "left"
-    ).select(
+    return chosen.select(
         "sku",
         "elasticity",
         "rule",
-        "revenue_best_price",
-        "margin_best_price",
-        "balanced_price",
-        "recommended_price",
+        F.col("by_revenue.price").alias("revenue_best_price"),
+        F.col("by_margin.price").alias("margin_best_price"),
+        F.col("by_balance.price").alias("balanced_price"),
+        F.col("_at.price").alias("recommended_price"),
         F.col("_at.units").alias("units"),
         F.col("_at.revenue").alias("revenue"),
         F.col("_at.margin").alias("margin"),

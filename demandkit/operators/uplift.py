@@ -383,59 +383,53 @@ EFFECTS_SCHEMA = (
 )
 
 
-def _effects_fit(min_weeks: int, hac_lags: int):
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        sku = pdf["sku"].iloc[0]
-        weeks = (
-            pdf[["week_start", "week_index", "units"]]
-            .drop_duplicates("week_start")
-            .sort_values("week_start")
-            .reset_index(drop=True)
-        )
-        wide = pdf.pivot_table(index="week_start", columns="promo_id", values="share", aggfunc="sum")
-        wide = wide.reindex(weeks["week_start"]).fillna(0.0)
-        active = (wide > 0).sum(axis=0)
-        eligible = sorted(p for p in wide.columns if active[p] >= min_weeks)
-        if not eligible:
-            return pd.DataFrame(columns=[c.split()[0] for c in EFFECTS_SCHEMA.split(", ")])
-        n = len(weeks)
-        y = weeks["units"].to_numpy(dtype=float)
-        trend = weeks["week_index"].to_numpy(dtype=float) / 52.0
-        shares = wide[eligible].to_numpy(dtype=float)
-        X = np.column_stack([np.ones(n), trend, shares])
-        beta, resid, xtx_pinv, rank = ols(X, y)
-        hac = {lag: newey_west_cov(X, resid, xtx_pinv, lag) for lag in set(HAC_LAGS_SENSITIVITY) | {hac_lags}}
-        classical, dof = classical_cov(resid, xtx_pinv, rank)
-        on = shares > 0
-        out = []
-        for j, promo in enumerate(eligible):
-            k = j + 2
-            coef = float(beta[k])
-
-            def p_normal(cov):
-                se = math.sqrt(max(cov[k, k], 0.0))
-                return normal_two_sided_p(coef / se) if se > 0 else float("nan")
-
-            se_main = math.sqrt(max(hac[hac_lags][k, k], 0.0))
-            se_cl = math.sqrt(max(classical[k, k], 0.0)) if np.isfinite(classical[k, k]) else float("nan")
-            p_cl = student_t_two_sided_p(coef / se_cl, dof) if se_cl > 0 else float("nan")
-            others = np.delete(on, j, axis=1)
-            concurrent = int((on[:, j] & others.any(axis=1)).sum()) if others.size else 0
-            Xs = np.column_stack([np.ones(n), trend, shares[:, j]])
-            bs, rs, ps, _ = ols(Xs, y)
-            cs = newey_west_cov(Xs, rs, ps, hac_lags)
-            se_s = math.sqrt(max(cs[2, 2], 0.0))
-            row = {
-                "sku": sku, "promo_id": promo, "coefficient": coef, "std_error": se_main,
-                "p_value": normal_two_sided_p(coef / se_main) if se_main > 0 else float("nan"),
-                "weeks_active": int(on[:, j].sum()), "weeks_concurrent": concurrent,
-                "intercept": float(beta[0]), "n_weeks": n, "p_classical": p_cl,
-                "single_coefficient": float(bs[2]),
-                "single_p_value": normal_two_sided_p(float(bs[2]) / se_s) if se_s > 0 else float("nan"),
-            }
-            for lag in HAC_LAGS_SENSITIVITY:
-                row[f"p_hac_{lag}"] = p_normal(hac[lag])
-            out.append(row)
+def effect_design(shares: DataFrame, panel: DataFrame, min_weeks: int) -> DataFrame:
+    """One row per eligible promotion: its weekly shares, and the weeks it ran alone or beside others.
+
+    Also carries the product's weekly units and week numbers, in the same order.
+    """
+    rows = shares.join(panel.select("sku", "week_start", "units", "week_index"), ["sku", "week_start"])
+    runs = F.col("share") > 0
+    rows = rows.withColumn("weeks_active", F.count_if(runs).over(Window.partitionBy("sku", "promo_id")))
+    rows = rows.filter(F.col("weeks_active") >= min_weeks)
+    rows = rows.withColumn("running", F.count_if(runs).over(Window.partitionBy("sku", "week_start")))
+    week = F.struct("week_start", "units", "week_index", "share")
+    return rows.groupBy("sku", "promo_id").agg(
+        F.first("weeks_active").alias("weeks_active"),
+        F.count_if(runs & (F.col("running") > 1)).alias("weeks_concurrent"),
+        F.array_sort(F.collect_list(week)).alias("weeks"),
+    ).select("sku", "promo_id", "weeks_active", "weeks_concurrent", "weeks.units", "weeks.week_index", "weeks.share")
+
+
+def _coefficient_tests(design: np.ndarray, y: np.ndarray, at: int, lags: list[int]) -> tuple[float, dict, float]:
+    """A coefficient, its robust standard error per lag count, and its classical p-value."""
+    beta, resid, pinv, rank = ols(design, y)
+    errors = {lag: math.sqrt(max(newey_west_cov(design, resid, pinv, lag)[at, at], 0.0)) for lag in lags}
+    classical, dof = classical_cov(resid, pinv, rank)
+    spread = math.sqrt(max(classical[at, at], 0.0)) if np.isfinite(classical[at, at]) else 0.0
+    coefficient = float(beta[at])
+    return coefficient, errors, student_t_two_sided_p(coefficient / spread, dof) if spread > 0 else float("nan")
+
+
+def _effects_fit(hac_lags: int):
+    lags = sorted({*HAC_LAGS_SENSITIVITY, hac_lags})
+    p_value = lambda value, error: normal_two_sided_p(value / error) if error > 0 else float("nan")
+
+    def fit(promos: pd.DataFrame) -> pd.DataFrame:
+        promos = promos.sort_values("promo_id", ignore_index=True)
+        y = np.array(promos["units"][0], float)
+        base = np.column_stack([np.ones(len(y)), np.array(promos["week_index"][0], float) / 52.0])
+        shares = np.stack(promos["share"]).astype(float).T
+        together = np.hstack([base, shares])
+        out = promos[["sku", "promo_id", "weeks_active", "weeks_concurrent"]].to_dict("records")
+        for j, row in enumerate(out):
+            value, errors, classical = _coefficient_tests(together, y, 2 + j, lags)
+            alone, alone_errors, _ = _coefficient_tests(np.column_stack([base, shares[:, j]]), y, 2, [hac_lags])
+            row |= {f"p_hac_{lag}": p_value(value, errors[lag]) for lag in HAC_LAGS_SENSITIVITY}
+            row |= {"coefficient": value, "std_error": errors[hac_lags], "p_value": p_value(value, errors[hac_lags]),
+                    "p_classical": classical, "single_coefficient": alone,
+                    "single_p_value": p_value(alone, alone_errors[hac_lags]),
+                    "intercept": float(ols(together, y)[0][0]), "n_weeks": len(y)}
         return pd.DataFrame(out)
 
     return fit
@@ -445,18 +439,16 @@ def promo_effect_fits(shares: DataFrame, panel: DataFrame, min_weeks: int = 3,
                       hac_lags: int = 4) -> DataFrame:
     """One grouped fit per product: every statistic the effect reports need.
 
-    The design is each product's weekly units (all weeks with demand, partial
+    Regresses each product's weekly units (all weeks with demand, partial
     included) on an intercept, week_index/52 and every eligible promotion's
     share.  One fit serves the main estimate, the eight covariance estimators
-    and the one-promotion robustness refits.  Numbers are unrounded; NaN marks
+    and the one-promotion robustness refits.  Numbers are unrounded; null marks
     an undefined statistic.
     """
     ship_with_tasks()
-    design = shares.join(panel.select("sku", "week_start", "units", "week_index"), ["sku", "week_start"])
-    return design.groupBy("sku").applyInPandas(_effects_fit(min_weeks, hac_lags), EFFECTS_SCHEMA).select(
-        *[F.nanvl(F.col(c), F.lit(None).cast("double")).alias(c) if c.startswith("p_") or c in ("std_error", "single_p_value")
-          else F.col(c) for c in [c.split()[0] for c in EFFECTS_SCHEMA.split(", ")]]
-    )
+    fits = effect_design(shares, panel, min_weeks).groupBy("sku").applyInPandas(_effects_fit(hac_lags), EFFECTS_SCHEMA)
+    undefined = [c for c in fits.columns if c.startswith("p_") or c in ("std_error", "single_p_value")]
+    return fits.withColumns({c: F.nanvl(F.col(c), F.lit(None).cast("double")) for c in undefined})
 
 
 def promo_effects(fits: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ it needs and returns a lazy result.  The functions are thin: the work lives in
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,7 @@ def table_fingerprint(spark: SparkSession, folder: str) -> DataFrame:
 
 def schema_check(spark: SparkSession, folder: str) -> DataFrame:
     """Delivered columns and types against the documented schema."""
-    return audit.schema_check(SellInData(spark, folder).lines)
+    return audit.schema_check(SellInData(spark, folder).delivered)
 
 
 def null_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -285,7 +287,7 @@ def complete_series(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly realised price per product from price-usable lines."""
-    return SellInData(spark, folder).price
+    return SellInData(spark, folder).price_panel
 
 
 def promo_week_shares(spark: SparkSession, folder: str) -> DataFrame:
@@ -492,22 +494,41 @@ class _Uplift:
 
     def __init__(self, data: SellInData):
         self.data = data
-        self.series = cut_lineage(data.series_full)
-        self.episodes = cut_lineage(uplift.promo_episodes(self.series))
-        self.usable = uplift.usable_episodes(self.episodes)
-        self.factors = cut_lineage(uplift.control_factor(self.usable, self.series))
-        self.uplift = uplift.episode_uplift(self.usable, self.series, self.factors)
-        self.rates = economics.margin_rates(data.lines)
+
+    @cached_property
+    def series(self) -> DataFrame:
+        return cut_lineage(self.data.series_full)
+
+    @cached_property
+    def episodes(self) -> DataFrame:
+        return cut_lineage(uplift.promo_episodes(self.series))
+
+    @cached_property
+    def usable(self) -> DataFrame:
+        return uplift.usable_episodes(self.episodes)
+
+    @cached_property
+    def controls(self) -> DataFrame:
+        """Factors with the list of products behind each."""
+        return uplift.control_factor(self.usable, self.series)
+
+    @cached_property
+    def factors(self) -> DataFrame:
+        return cut_lineage(self.controls.drop("control_skus"))
+
+    @cached_property
+    def uplift(self) -> DataFrame:
+        return uplift.episode_uplift(self.usable, self.series, self.factors)
 
     def economics(self) -> DataFrame:
-        return uplift.promo_economics(self.uplift, self.rates)
+        return uplift.promo_economics(self.uplift, economics.margin_rates(self.data.lines))
 
     def grades(self) -> DataFrame:
         return uplift.evidence_grade(self.uplift, self.factors)
 
     def effect_fits(self) -> DataFrame:
         shares = panels.promo_week_shares(self.data.flagged)
-        return uplift.promo_effect_fits(shares, self.data.panel)
+        return uplift.promo_effect_fits(shares, self.data.demand)
 
 
 def promo_episodes(spark: SparkSession, folder: str) -> DataFrame:
@@ -522,7 +543,7 @@ def episode_eligibility(spark: SparkSession, folder: str) -> DataFrame:
 
 def control_factor(spark: SparkSession, folder: str) -> DataFrame:
     """Market-movement factor of each usable episode from quiet controls."""
-    f = _Uplift(SellInData(spark, folder)).factors
+    f = _Uplift(SellInData(spark, folder)).controls
     return f.select("sku", "start_week", "controls", "control_skus",
                     F.bround("factor_raw", 3).alias("factor"))
 

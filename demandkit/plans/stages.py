@@ -56,7 +56,7 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None,
         "time_coverage": audit.time_coverage(lines),
         "discount_profile": audit.discount_profile(lines),
         "fingerprint": src.table_fingerprint(data.raw),
-        "schema_check": audit.schema_check(lines),
+        "schema_check": audit.schema_check(data.delivered),
         "cardinality": audit.cardinality(data.raw),
         "grain_check": audit.grain_check(lines),
         "duplicate_rows": audit.duplicate_rows(data.raw),
@@ -199,7 +199,7 @@ def price_recommendation_run(spark: SparkSession, folder: str, out: str | None =
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "price_recommendation_run", out)
     inputs = stage.publish_all({
-        "price_panel": data.price,
+        "price_panel": data.price_panel,
         "margin_rates": economics.margin_rates(data.lines),
     })
     price, rates = inputs["price_panel"], inputs["margin_rates"]

@@ -44,6 +44,11 @@ class SellInData:
     def lines(self) -> DataFrame:
         return src.parse_lines(self.raw)
 
+    @cached_property
+    def delivered(self) -> DataFrame:
+        """The extract with the columns and types its files have; only the sale date is parsed."""
+        return src.delivered_lines(self.spark, self.path(SELL_IN))
+
     @cached_property
     def flagged(self) -> DataFrame:
         return cleaning.flag_records(self.lines)
@@ -52,17 +57,27 @@ class SellInData:
     def panel(self) -> DataFrame:
         return cut_lineage(panels.weekly_panel(self.flagged))
 
+    @cached_property
+    def demand(self) -> DataFrame:
+        """The panel without its counts of tickets, clients and centres, which are dear and which models don't use."""
+        return cut_lineage(panels.weekly_panel(self.flagged).drop("tickets", "clients", "warehouses"))
+
     @cached_property
     def series_full(self) -> DataFrame:
-        return panels.series_with_prices(self.panel)
+        return panels.series_with_prices(self.demand)
 
     @cached_property
     def series(self) -> DataFrame:
-        return panels.complete_series(self.panel)
+        return panels.complete_series(self.demand)
+
+    @cached_property
+    def price_panel(self) -> DataFrame:
+        return panels.price_panel(self.flagged)
 
     @cached_property
     def price(self) -> DataFrame:
-        return cut_lineage(panels.price_panel(self.flagged))
+        """The price panel without its count of clients, which models don't use."""
+        return cut_lineage(self.price_panel.drop("clients"))
 
     @cached_property
     def plan(self) -> DataFrame:

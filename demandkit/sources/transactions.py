@@ -102,6 +102,12 @@ def parse_lines(raw: DataFrame) -> DataFrame:
     return raw.withColumn("sale_date", parse_day_first("sale_date"))
 
 
+def delivered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Parquet lines with their files' own columns and types, whatever the documentation says."""
+    own = spark.read.parquet(path)
+    return parse_lines(own) if dict(own.dtypes).get("sale_date") == "string" else own
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet",
                       rename: Mapping[str, str] | None = None,
                       row_cap: int | None = None) -> DataFrame:

@@ -96,7 +96,7 @@ def train(column: pa.Array, toxic: np.ndarray, least_documents: int = 3, least_e
         borders.append(part.rows[1:] + n_sentences)
         n_sentences += len(part.begin)
     if not n_sentences or toxic.all() or not toxic.any():
-        return Model(np.empty(0, np.uint64), np.empty(0), -4.0 if not toxic.any() else 4.0)
+        return Model(np.empty(0, np.uint64), np.empty(0), 20.0 if len(toxic) and toxic.all() else -20.0)
     rows, sentence = np.concatenate(borders), np.concatenate(sentence)
     known, word = np.unique(np.concatenate(hashes), return_inverse=True)
     del hashes
@@ -152,6 +152,8 @@ def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 16_000) -> Mode
     )
     sample = docs.join(chosen, "doc_id").select(F.coalesce("text", F.lit("")).cast("string").alias("text"), "toxic")
     found = sample.coalesce(1).mapInArrow(_trainer, "known binary, weights binary, base binary").first()
+    if found is None:  # no labelled document
+        return train(pa.array([], pa.string()), np.empty(0, bool))
     return Model(np.frombuffer(found["known"], np.uint64), np.frombuffer(found["weights"]),
                  float(np.frombuffer(found["base"])[0]))
 

@@ -77,12 +77,10 @@ def promo_overview(calendar: DataFrame) -> DataFrame:
 
 
 def largest_material_pairs(calendar: DataFrame, k: int = 12) -> DataFrame:
-    """The k material promotion-product pairs with most units (ties by promotion, product)."""
-    return (
-        calendar.filter(F.col("is_material"))
-        .orderBy(F.col("units").desc(), "promo_id", "sku")
-        .limit(k)
-    )
+    """The k material promotion-product pairs with most units (ties by promotion, product), numbered in that order."""
+    order = [F.col("units").desc(), F.col("promo_id"), F.col("sku")]
+    top = calendar.filter(F.col("is_material")).orderBy(*order).limit(k)
+    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *calendar.columns)
 
 
 def monthly_seasonality(panel: DataFrame) -> DataFrame:

@@ -188,6 +188,11 @@ def promo_overview(spark: SparkSession, folder: str) -> DataFrame:
     return explore.promo_overview(panels.promo_calendar(SellInData(spark, folder).flagged))
 
 
+def largest_material_pairs(spark: SparkSession, folder: str) -> DataFrame:
+    """The twelve largest promotions by volume, the candidates for uplift analysis."""
+    return explore.largest_material_pairs(panels.promo_calendar(SellInData(spark, folder).flagged))
+
+
 def monthly_seasonality(spark: SparkSession, folder: str) -> DataFrame:
     """Median weekly units per product and month."""
     return explore.monthly_seasonality(SellInData(spark, folder).panel)

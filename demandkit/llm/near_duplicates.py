@@ -10,9 +10,10 @@ similarity 0.85 meets in none of them with a chance of 0.00007.
 Every link is confirmed on the full sets.  Equal sets are one class and are
 never paired.  Classes that meet in a large bucket aren't paired all with
 all either: each is compared with the bucket's most central one, which near
-copies of one text almost always resemble.  The few that don't match it are
-compared with the others, as far as their known distances to it leave a
-match possible.  So groups come out as if all pairs had been compared.
+copies of one text almost always resemble.  Those that don't match it are
+compared with the others as far as a match is possible: a set that differs
+much from the central one is only like those that differ from it in the same
+shingles.  So groups come out as if all pairs had been compared.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from demandkit.functions.shipping import ship_with_tasks
@@ -105,16 +106,73 @@ def _comparer(size: int):
     return compare
 
 
-def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
-    """For distinct pairs a, b of ids: how many shingles both have, and how many either has."""
-    pairs = materialise(pairs.distinct())
+def _differences(size: int):
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [np.setxor1d(left, right, assume_unique=True).view(np.int64) for left, right in
+                     zip(shingle_sets(batch.column(2), size), shingle_sets(batch.column(3), size))]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), batch.column(1), pa.array(found, pa.list_(pa.int64()))], ["a", "b", "apart"])
+
+    return differ
+
+
+def _with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """Materialised, distinct pairs a, b of ids with text_a and text_b."""
     wanted = hinted(materialise(pairs.select("a").union(pairs.select("b")).distinct()), 500_000)
     texts = texts.join(wanted, F.col("doc_id") == F.col("a"), "left_semi")
     left = texts.select(F.col("doc_id").alias("a"), F.col("text").alias("text_a"))
     right = texts.select(F.col("doc_id").alias("b"), F.col("text").alias("text_b"))
-    return materialise(
-        pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
-        .mapInArrow(_comparer(size), "a long, b long, shared long, either long"))
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
+
+
+def _compared(pairs: DataFrame, texts: DataFrame, size: int) -> DataFrame:
+    """For distinct pairs a, b of ids: how many shingles both have, and how many either has."""
+    return materialise(_with_texts(materialise(pairs.distinct()), texts).mapInArrow(
+        _comparer(size), "a long, b long, shared long, either long"))
+
+
+def _alike_despite_pivot(placed: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
+    """Pairs own, class_id of a class that doesn't match its pivot and one that may match it.
+
+    Let X and Y match, d(X) be the number of shingles in which X differs from
+    the pivot P, and c = (100 - percent) / (100 + percent).  X and Y differ in
+    at most c (|X| + |Y|) shingles, so at least (d(X) + d(Y) - c (|X| + |Y|)) / 2
+    of those in which they differ from P are the same ones.  With all shingles
+    in one order, the first that both have must have that many left behind it.
+    With the rarest first, hardly any sets meet that don't match.
+    """
+    missed = placed.groupBy("pivot").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("outside"))
+    placed = materialise(placed.join(missed.filter("n > 1 and outside > 0"), "pivot", "left_semi"))
+    pairs = placed.select(F.col("class_id").alias("a"), F.col("pivot").alias("b"))
+    apart = _with_texts(pairs, texts).mapInArrow(_differences(size), "a long, b long, apart array<long>")
+    apart = apart.select(F.col("b").alias("pivot"), F.col("a").alias("class_id"), F.explode("apart").alias("shingle"))
+    apart = materialise(apart.join(placed, ["pivot", "class_id"]).select(
+        "pivot", "shingle", "class_id", "n_shingles", "shared", "either", "linked"))
+    common = (
+        apart.groupBy("pivot", "shingle").agg(F.count("*").alias("n"), F.count_if(~F.col("linked")).alias("outside"))
+        .filter("n > 1 and outside > 0").drop("outside")
+    )
+    both, spare = 100 + percent, 100 - percent
+    own = Window.partitionBy("pivot", "class_id")
+    # Shingles that bring nobody together come first in the order. What is left is counted from its end.
+    behind = F.count("*").over(own) - F.row_number().over(own.orderBy("n", "shingle"))
+    # The fewest shingles that a match must share, whatever it is.
+    least = F.expr(f"""if(linked, ({both} * differ + {spare} * (shared + either - 2 * n_shingles)) / {2 * both},
+                       differ - {spare} * n_shingles / {percent})""")
+    ahead = materialise(
+        apart.join(common, ["pivot", "shingle"]).withColumn("differ", F.col("either") - F.col("shared"))
+        .withColumn("behind", behind).filter(F.col("behind") + 1 >= least - 1e-6)
+        .select("pivot", "shingle", "class_id", "n_shingles", "differ", "behind", "linked"))
+    outside = ahead.filter("not linked").select(
+        "pivot", "shingle", F.col("class_id").alias("own"), F.col("n_shingles").alias("own_size"),
+        F.col("differ").alias("own_differ"), F.col("behind").alias("own_behind"))
+    possible = F.expr(f"""
+        own != class_id and (linked or own < class_id)
+        and 100 * least(n_shingles, own_size) >= {percent} * greatest(n_shingles, own_size)
+        and {2 * both} * (1 + least(behind, own_behind))
+            >= {both} * (differ + own_differ) - {spare} * (n_shingles + own_size)""")
+    return outside.join(ahead, ["pivot", "shingle"]).filter(possible).select("own", "class_id")
 
 
 def _candidate_links(classes: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
@@ -136,25 +194,16 @@ def _candidate_links(classes: DataFrame, texts: DataFrame, size: int, percent: i
         members.join(central, "class_id").groupBy("key")
         .agg(F.max(F.struct("weight", -F.col("class_id"))).alias("top"))
         .select("key", (-F.col("top")["col2"]).alias("pivot")))
-    seen = members.join(pivots, "key").filter("class_id != pivot")
+    seen = materialise(
+        members.join(pivots, "key").filter("class_id != pivot").select("pivot", "class_id", "n_shingles").distinct())
     ordered = lambda a, b: [F.least(a, b).alias("a"), F.greatest(a, b).alias("b")]
     matches = F.expr(f"100 * shared >= {percent} * either")
     first = _compared(seen.select(*ordered("class_id", "pivot")).union(buckets.filter("n = 2").select("a", "b")),
                       texts, size)
-    # Jaccard distance is a metric: two sets can only match if their distances to the pivot are close.
-    distance = first.select("a", "b", (1 - F.col("shared") / F.col("either")).alias("far"), matches.alias("linked"))
-    placed = (
-        seen.select("*", *ordered("class_id", "pivot")).join(distance, ["a", "b"])
-        .select("key", "class_id", "n_shingles", "far", "linked")
-    )
-    loose = placed.filter("not linked").select(
-        "key", F.col("class_id").alias("own"), F.col("n_shingles").alias("own_size"), F.col("far").alias("own_far"))
-    possible = (
-        (F.col("own") != F.col("class_id")) & (F.col("linked") | (F.col("own") < F.col("class_id")))
-        & (F.abs(F.col("far") - F.col("own_far")) <= 1 - percent / 100 + 1e-9)
-        & (100 * F.least("n_shingles", "own_size") >= percent * F.greatest("n_shingles", "own_size"))
-    )
-    rest = loose.join(placed, "key").filter(possible).select(*ordered("own", "class_id"))
+    placed = materialise(
+        seen.select("*", *ordered("class_id", "pivot")).join(first, ["a", "b"])
+        .select("pivot", "class_id", "n_shingles", "shared", "either", matches.alias("linked")))
+    rest = _alike_despite_pivot(placed, texts, size, percent).select(*ordered("own", "class_id"))
     second = _compared(rest.join(first, ["a", "b"], "left_anti"), texts, size)
     return first.union(second).filter(matches).select("a", "b")
 

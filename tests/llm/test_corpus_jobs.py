@@ -50,8 +50,21 @@ def made_up_texts(seed=3, n=60):
     return [*texts, None, "", " \t\n", "one", "One", "two words", "ab" * 400, "x " * 3000 + texts[1]]
 
 
-def test_near_duplicates_equal_all_pairs(spark):
-    texts = made_up_texts()
+def made_up_variants(seed=5, n=90):
+    """Invented rewordings of one text, and of each other: many are near only some of the rest."""
+    draw = random.Random(seed)
+    variants = [[f"w{i}" for i in range(150)]]
+    for i in range(n):
+        words = list(variants[0] if i % 3 else draw.choice(variants))
+        for place in draw.sample(range(len(words)), draw.randint(1, 12)):
+            words[place] = draw.choice(["same", f"own{i}"])
+        variants.append(words)
+    return [" ".join(words) for words in variants]
+
+
+@pytest.mark.parametrize("made_up", [made_up_texts, made_up_variants])
+def test_near_duplicates_equal_all_pairs(spark, made_up):
+    texts = made_up()
     sets = []
     for text in texts:
         words = WORD.findall(re.sub("[A-Z]", lambda m: m[0].lower(), text or ""))

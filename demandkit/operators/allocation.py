@@ -64,7 +64,8 @@ def warehouse_shares(flagged: DataFrame, origin: Column | str,
     Only rows with ``origin - 7*lookback_weeks <= sale_date < origin`` matter,
     so later data never changes a share.  A pair is live when its last sale is
     on or after ``origin - 7*silence_weeks``; live shares are normalised per
-    product and rounded half-even to 6 decimals.
+    product and rounded half-even to 6 decimals.  ``origin`` may be a column of
+    ``flagged`` that is the same on all rows of a product.
     """
     origin_col = F.to_date(F.lit(origin)) if isinstance(origin, str) else origin
     rows = flagged.filter(
@@ -73,10 +74,9 @@ def warehouse_shares(flagged: DataFrame, origin: Column | str,
         & (F.col("sale_date") < origin_col)
     )
     pairs = rows.groupBy("sku", "warehouse").agg(
-        sum0("qty").alias("units"), F.max("sale_date").alias("last_sale")
-    )
-    pairs = pairs.withColumn(
-        "is_live", F.col("last_sale") >= F.date_sub(origin_col, 7 * silence_weeks)
+        sum0("qty").alias("units"),
+        F.max("sale_date").alias("last_sale"),
+        F.bool_or(F.col("sale_date") >= F.date_sub(origin_col, 7 * silence_weeks)).alias("is_live"),
     )
     live_total = F.sum(F.when(F.col("is_live"), F.col("units"))).over(Window.partitionBy("sku"))
     return pairs.select(

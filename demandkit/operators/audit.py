@@ -460,3 +460,49 @@ def incomplete_metadata(lines: DataFrame) -> DataFrame:
     """Lines with a null category, subcategory, brand, basket or product name."""
     cols = ("category", "subcategory", "brand", "basket", "sku_name")
     return lines.filter(reduce(lambda a, b: a | b, [F.col(c).isNull() for c in cols]))
+
+
+def bundle_discount_reconciliation(lines: DataFrame, tolerance: float = 0.001) -> DataFrame:
+    """How often the recorded discount agrees with the money, per line and per promotion bundle.
+
+    A bundle is all lines of one promotion on one ticket.  Only lines and
+    bundles whose list and net amounts differ by half a cent or more count; one
+    with an unrecorded discount, or without a list amount, does not match.
+    """
+
+    def judged(gross: Column, net: Column, weighted: Column, unrecorded: Column) -> tuple[Column, Column]:
+        differs = F.abs(gross - net) >= 0.005
+        gap = F.abs(F.try_divide(weighted - (gross - net), F.nullif(gross, F.lit(0.0))))
+        return differs, flag(differs & ~unrecorded & (gap <= tolerance))
+
+    discount = F.col("discount")
+    rows = lines.filter("promo_id IS NOT NULL AND gross IS NOT NULL")
+    line, line_ok = judged(F.col("gross"), F.col("net"), discount * F.col("gross"), discount.isNull())
+    bundles = rows.groupBy("ticket_id", "promo_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        F.sum("gross").alias("gross"),
+        F.sum("net").alias("net"),
+        F.sum(discount * F.col("gross")).alias("weighted"),
+        F.bool_or(discount.isNull()).alias("unrecorded"),
+        F.count_if(line).alias("lines"),
+        F.count_if(line_ok).alias("lines_ok"),
+    )
+    bundle, bundle_ok = judged(F.col("gross"), F.col("net"), F.col("weighted"), F.col("unrecorded"))
+    several = F.col("n") > 1
+    counts = {
+        "line": (F.coalesce(F.sum("lines"), F.lit(0)), F.sum("lines_ok")),
+        "bundle": (F.count_if(bundle), F.count_if(bundle_ok)),
+        "multi_line_bundle": (F.count_if(bundle & several), F.count_if(bundle_ok & several)),
+    }
+    one = bundles.agg(*[
+        F.struct(units.alias("units"), matching.alias("matching")).alias(level)
+        for level, (units, matching) in counts.items()
+    ])
+    return _unpivot(one, [
+        F.struct(
+            F.lit(level).alias("level"),
+            F.col(f"{level}.units").alias("units"),
+            F.try_divide(F.col(f"{level}.matching") * 100.0, F.col(f"{level}.units")).alias("match_pct"),
+        )
+        for level in counts
+    ])

@@ -398,3 +398,77 @@ def forecast_totals(forward: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("weeks"),
         F.sum("units").alias("horizon_units"),
     )
+
+
+# ---------------------------------------------------------------- what past errors say
+
+
+def chosen_misses(forecasts: DataFrame, selection: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Actual minus forecast of each product's chosen model, per training length and week ahead."""
+    actual = F.element_at("y", F.col("train_length") + F.col("h"))
+    return (
+        forecasts.join(selection.select("sku", "model"), ["sku", "model"])
+        .join(arrays.select("sku", "y"), "sku")
+        .select("sku", "train_length", "h", (actual - F.col("forecast")).alias("miss"))
+    )
+
+
+def forecast_intervals(forward: DataFrame, misses: DataFrame, low: float = 0.1, high: float = 0.9) -> DataFrame:
+    """A range around every forecast week from the chosen model's own past misses.
+
+    The misses of a product (at most origins x horizon values) are pooled, so
+    the range keeps the same distance from the forecast at every week, cut at 0.
+    A model that always forecast too little has its whole range above the forecast.
+    """
+    spread = misses.groupBy("sku").agg(
+        F.percentile("miss", [low, high]).alias("miss"), F.count("miss").alias("misses")
+    )
+    bound = lambda i: F.greatest(F.lit(0.0), F.col("units") + F.col("miss")[i])
+    return forward.join(spread, "sku").select(
+        "sku", "week_start", "units", bound(0).alias("lower"), bound(1).alias("upper"), "misses"
+    )
+
+
+def seasonality_check(series: DataFrame, board: DataFrame, misses: DataFrame, arrays: DataFrame,
+                      season: int = 52) -> DataFrame:
+    """Whether a product's yearly pattern is strong enough to forecast with.
+
+    Correlation of the series with itself a year earlier, last year's week
+    against a plain recent average in the backtest, and the chosen model's
+    error relative to repeating last year (mean over origins with over a year
+    of training).  Positions count rows, so a calendar gap shifts the lag.
+    """
+    by_sku = Window.partitionBy("sku")
+    centred = series.select(
+        "sku", "units",
+        (F.col("units") - F.avg("units").over(by_sku)).alias("now"),
+        F.lag("units", season).over(by_sku.orderBy("position")).alias("year_ago"),
+        F.avg("units").over(by_sku).alias("mean"),
+    )
+    varies = F.min("units") < F.max("units")
+    pattern = centred.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("n_weeks"),
+        F.when(varies, F.sum(F.col("now") * (F.col("year_ago") - F.col("mean"))) / F.sum(F.col("now") * F.col("now")))
+        .alias(f"autocorrelation_{season}"),
+    )
+    wape = lambda model: F.max(F.when(F.col("model") == model, F.col("wape")))
+    scores = board.groupBy("sku").agg(
+        wape("seasonal_naive").alias("seasonal_wape"), wape("moving_average").alias("moving_average_wape")
+    )
+    # Mean change from the same week a year earlier within the training values.
+    changes = F.transform(
+        F.sequence(F.lit(season + 1), F.col("train_length")),
+        lambda t: F.abs(F.element_at("y", t) - F.element_at("y", t - season)),
+    )
+    scale = F.aggregate(changes, F.lit(0.0), lambda total, change: total + change) / F.size(changes)
+    errors = misses.filter(F.col("train_length") > season).groupBy("sku", "train_length").agg(
+        F.avg(F.abs("miss")).alias("mae")
+    )
+    relative = errors.join(arrays.select("sku", "y"), "sku").withColumn("scale", scale).groupBy("sku").agg(
+        half_even(F.avg(F.try_divide("mae", F.nullif("scale", F.lit(0.0)))), 3).alias("seasonal_mase")
+    )
+    return pattern.join(scores, "sku", "left").join(relative, "sku", "left").select(
+        "sku", "n_weeks", f"autocorrelation_{season}", "seasonal_wape", "moving_average_wape",
+        (F.col("seasonal_wape") < F.col("moving_average_wape")).alias("is_exploitable"),
+        "seasonal_mase",
+    )

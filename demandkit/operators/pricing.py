@@ -230,3 +230,59 @@ def break_even_price(grid: DataFrame, price_panel: DataFrame) -> DataFrame:
         "weeks_below",
         F.try_divide(F.col("weeks_below"), F.col("weeks")).alias("share_below"),
     )
+
+
+class RefusedPriceError(ValueError):
+    """Raised in strict mode when proposed prices can't be accepted."""
+
+    def __init__(self, candidate_ids: list[int]):
+        self.candidate_ids = candidate_ids
+        super().__init__(f"refused price proposal(s): {', '.join(map(str, candidate_ids))}")
+
+
+def judge_proposals(candidates: DataFrame, basis: DataFrame) -> DataFrame:
+    """Scored proposals with the elasticity and the first reason to refuse each, null if accepted."""
+    why = basis.select("sku", "elasticity", "band_low", "band_high", "margin_rate")
+    reason = (
+        F.when(F.col("price").isNull(), "no_price")
+        .when(F.col("elasticity").isNull(), "no_fit")
+        .when(F.col("price") < F.col("band_low"), "below_band")
+        .when(F.col("price") > F.col("band_high"), "above_band")
+        .when(F.col("margin_rate").isNull(), "no_rate")
+    )
+    return score_candidates(candidates, basis).join(why, "sku", "left").select(
+        "candidate_id", "sku", "price", "units", "revenue", "margin", "elasticity", reason.alias("reason")
+    )
+
+
+def refused_proposals(judged: DataFrame) -> DataFrame:
+    return judged.filter("reason IS NOT NULL").select("candidate_id", "sku", "price", "reason")
+
+
+def check_proposals(refused: DataFrame) -> None:
+    """Fail, naming every refused proposal, when there is any."""
+    ids = [r["candidate_id"] for r in refused.select("candidate_id").orderBy("candidate_id").collect()]
+    if ids:
+        raise RefusedPriceError(ids)
+
+
+def best_proposals(judged: DataFrame) -> DataFrame:
+    """Per product: proposals, refusals, and the best accepted one by the recommendation rule.
+
+    Highest margin when demand is elastic, else the best balance of revenue and
+    margin; ties go to the lowest price, then to the lowest id.
+    """
+    accepted = F.col("reason").isNull()
+    tops = judged.groupBy("sku").agg(
+        F.count(F.lit(1)).alias("proposals"),
+        F.count_if(~accepted).alias("refused"),
+        F.max("revenue").alias("top_revenue"),
+        F.max("margin").alias("top_margin"),
+    )
+    balance = (F.try_divide("revenue", "top_revenue") + F.try_divide("margin", "top_margin")) / 2
+    score = F.when(F.col("elasticity") < -1, F.col("margin")).otherwise(balance)
+    order = F.struct(F.coalesce(-score, F.lit(float("inf"))), F.col("price"), F.col("candidate_id"))
+    best = judged.filter(accepted).join(tops, "sku").groupBy("sku").agg(
+        F.min_by(F.struct("candidate_id", "price", "units", "revenue", "margin"), order).alias("best")
+    )
+    return tops.join(best, "sku", "left").select("sku", "proposals", "refused", "best.*")

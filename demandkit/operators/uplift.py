@@ -134,6 +134,24 @@ def _episode_rows(episodes: DataFrame, series: DataFrame, pre_weeks: int, post_w
 # ---------------------------------------------------------------- controls
 
 
+def _episode_windows(episodes: DataFrame, series: DataFrame, pre_weeks: int) -> DataFrame:
+    """The weeks before and during each episode; episodes over the same weeks share a ``window_id``."""
+    rows = _episode_rows(episodes, series, pre_weeks, 0)
+    weeks = lambda phase: F.array_sort(F.collect_list(F.when(F.col("phase") == phase, F.col("week_start"))))
+    windows = rows.groupBy("sku", "start_week").agg(weeks("pre").alias("pre"), weeks("episode").alias("ep"))
+    return windows.withColumn("window_id", F.to_json(F.struct("pre", "ep")))
+
+
+def _window_weeks(windows: DataFrame) -> DataFrame:
+    """One row per distinct window and week, with its phase and the window's size."""
+    tagged = lambda weeks, phase: F.transform(weeks, lambda d: F.struct(d.alias("week_start"), F.lit(phase).alias("phase")))
+    return windows.dropDuplicates(["window_id"]).select(
+        "window_id",
+        (F.size("pre") + F.size("ep")).alias("_size"),
+        F.inline(F.concat(tagged("pre", "pre"), tagged("ep", "episode"))),
+    )
+
+
 def control_factor(episodes: DataFrame, series: DataFrame, pre_weeks: int = 6,
                    quiet: float = QUIET) -> DataFrame:
     """Market movement during each usable episode, from products quiet throughout.
@@ -143,24 +161,8 @@ def control_factor(episodes: DataFrame, series: DataFrame, pre_weeks: int = 6,
     control units during / before, 1.0 without controls or a zero pre rate.
     Identical windows are computed once.
     """
-    rows = _episode_rows(episodes, series, pre_weeks, 0).filter(F.col("phase") != "post")
-    windows = rows.groupBy("sku", "start_week").agg(
-        F.array_sort(F.collect_list(F.when(F.col("phase") == "pre", F.col("week_start")))).alias("pre"),
-        F.array_sort(F.collect_list(F.when(F.col("phase") == "episode", F.col("week_start")))).alias("ep"),
-    ).withColumn(
-        "window_id",
-        F.concat_ws("|", F.array_join(F.col("pre").cast("array<string>"), ","),
-                    F.array_join(F.col("ep").cast("array<string>"), ",")),
-    )
-    distinct_windows = windows.select("window_id", "pre", "ep").dropDuplicates(["window_id"])
-    window_weeks = distinct_windows.select(
-        "window_id",
-        (F.size("pre") + F.size("ep")).alias("_size"),
-        F.inline(F.array_union(
-            F.transform("pre", lambda d: F.struct(d.alias("week_start"), F.lit("pre").alias("phase"))),
-            F.transform("ep", lambda d: F.struct(d.alias("week_start"), F.lit("episode").alias("phase"))),
-        )),
-    )
+    windows = _episode_windows(episodes, series, pre_weeks)
+    window_weeks = _window_weeks(windows)
     quiet_rows = series.filter(_is_quiet(quiet)).select(
         F.col("sku").alias("control_sku"), "week_start", "units"
     )
@@ -500,3 +502,93 @@ def promo_effect_robustness(fits: DataFrame) -> DataFrame:
         half_even("single_p_value", 4).alias("single_p_value"),
         holds.alias("holds"),
     )
+
+
+def promo_effect_fit_status(shares: DataFrame, panel: DataFrame, min_weeks: int = 3) -> DataFrame:
+    """Per product, whether its promotion effects could be estimated and, if not, why.
+
+    The design has a constant, a trend and one share per eligible promotion.
+    It must have fewer columns than weeks, and none may be a linear combination
+    of the others.
+    """
+    ship_with_tasks()
+    design = effect_design(shares, panel, min_weeks).groupBy("sku").applyInPandas(
+        _design_rank, "sku string, eligible long, rank long")
+    promotions = shares.groupBy("sku").agg(F.count_distinct("promo_id").alias("promotions"))
+    parameters = F.col("eligible") + 2
+    counts = (
+        panel.groupBy("sku").agg(F.count(F.lit(1)).alias("weeks"))
+        .join(promotions, "sku", "left").join(design, "sku", "left")
+        .fillna(0, ["promotions", "eligible"])
+    )
+    return counts.select(
+        "sku", "weeks", "promotions", "eligible", parameters.alias("parameters"),
+        F.when(F.col("eligible") == 0, "no_eligible_promotion")
+        .when(F.col("weeks") <= parameters, "too_few_weeks")
+        .when(F.col("rank") < parameters, "rank_deficient")
+        .otherwise("ok").alias("status"),
+    )
+
+
+def _design_rank(promos: pd.DataFrame) -> pd.DataFrame:
+    trend = np.array(promos["week_index"].iloc[0], float)
+    columns = np.column_stack([np.ones(len(trend)), trend, *promos["share"]])
+    # Columns of equal length, so that small shares count as much as the trend.
+    lengths = np.linalg.norm(columns, axis=0)
+    rank = np.linalg.matrix_rank(columns / np.where(lengths > 0, lengths, 1.0))
+    return pd.DataFrame({"sku": promos["sku"].iloc[:1], "eligible": len(promos), "rank": int(rank)})
+
+
+# ---------------------------------------------------------------- cannibalisation
+
+
+def product_categories(lines: DataFrame) -> DataFrame:
+    """The category on most of a product's lines (ties: first in code-point order)."""
+    counts = lines.filter("category IS NOT NULL").groupBy("sku", "category").agg(F.count(F.lit(1)).alias("n"))
+    return counts.groupBy("sku").agg(F.min_by("category", F.struct(-F.col("n"), F.col("category"))).alias("category"))
+
+
+def promo_cannibalisation(uplift: DataFrame, episodes: DataFrame, series: DataFrame, categories: DataFrame,
+                          pre_weeks: int = 6, quiet: float = QUIET) -> DataFrame:
+    """Whether an episode took its extra volume from other products of its category.
+
+    Products with quiet weeks both before and during the episode are compared:
+    those of the same category with what the others' movement lets expect.
+    Their mean weekly units are summed per window and category first, so an
+    episode meets categories, not products.  Its own product has no quiet week
+    while it is promoted and so never counts.
+    """
+    windows = _episode_windows(episodes, series, pre_weeks)
+    weeks = _window_weeks(windows).join(
+        series.filter(_is_quiet(quiet)).select(F.col("sku").alias("other"), "week_start", "units"), "week_start")
+    mean = lambda phase: F.avg(F.when(F.col("phase") == phase, F.col("units")))
+    others = weeks.groupBy("window_id", "other").agg(mean("pre").alias("before"), mean("episode").alias("during"))
+    groups = (
+        others.dropna(subset=["before", "during"])
+        .join(categories.select(F.col("sku").alias("other"), F.col("category").alias("other_category")), "other", "left")
+        .groupBy("window_id", "other_category")
+        .agg(F.count(F.lit(1)).alias("products"), F.sum("before").alias("before"), F.sum("during").alias("during"))
+    )
+    same = flag(F.col("category") == F.col("other_category"))
+    total = lambda which, c: F.sum(F.when(which, F.col(c)))
+    sums = (
+        windows.select("sku", "start_week", "window_id")
+        .join(categories, "sku", "left").join(groups, "window_id", "left")
+        .groupBy("sku", "start_week")
+        .agg(
+            F.coalesce(total(same, "products"), F.lit(0)).alias("siblings"),
+            F.coalesce(total(~same, "products"), F.lit(0)).alias("outsiders"),
+            F.coalesce(F.try_divide(total(~same, "during"), F.nullif(total(~same, "before"), F.lit(0.0))), F.lit(1.0))
+            .alias("market"),
+            total(same, "before").alias("before"),
+            total(same, "during").alias("during"),
+        )
+    )
+    expected = F.col("n_weeks") * F.col("market") * F.col("before")
+    observed = F.col("n_weeks") * F.col("during")
+    return uplift.select("sku", "start_week", "n_weeks", "net_uplift").join(sums, ["sku", "start_week"], "left").select(
+        "sku", "start_week", "siblings", "outsiders", "market",
+        expected.alias("sibling_expected"), observed.alias("sibling_observed"),
+        (observed - expected).alias("displaced_units"),
+        (F.col("net_uplift") + observed - expected).alias("uplift_after_displacement"),
+    )

@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 
 from demandkit.operators import (
     allocation,
+    allocation_check,
     audit,
     cleaning,
     economics,
     explore,
     forecast,
+    naming,
     panels,
     pricing,
     uplift,
@@ -130,6 +132,16 @@ def incomplete_metadata(spark: SparkSession, folder: str) -> DataFrame:
     return audit.incomplete_metadata(SellInData(spark, folder).lines)
 
 
+def entity_name_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Centres, shops, products and promotions spelt in more than one way."""
+    return naming.entity_name_variants(SellInData(spark, folder).raw)
+
+
+def bundle_discount_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """How often recorded discounts agree with the money, per line and per promotion bundle."""
+    return audit.bundle_discount_reconciliation(SellInData(spark, folder).raw)
+
+
 # ---------------------------------------------------------------- unit economics
 
 
@@ -365,6 +377,18 @@ class _Forecasting:
         return forecast.forward_forecast(self.full(models), self.selection(models))
 
 
+class _PastForecasts(_Forecasting):
+    """The backtest's forecasts, made once for jobs that need them besides their scores."""
+
+    def __init__(self, data: SellInData, models=forecast.DETERMINISTIC_MODELS):
+        super().__init__(data)
+        train = forecast.training_sets(self.arrays, self.origins, include_full=False)
+        self.forecasts = cut_lineage(forecast.model_forecasts(train, models))
+        self.board = forecast.model_leaderboard(forecast.backtest_metrics(self.forecasts, self.arrays))
+        self.chosen = forecast.model_selection(self.board)
+        self.misses = forecast.chosen_misses(self.forecasts, self.chosen, self.arrays)
+
+
 def rolling_origins(spark: SparkSession, folder: str) -> DataFrame:
     """Backtest training lengths per product."""
     return _Forecasting(SellInData(spark, folder)).origins
@@ -432,6 +456,26 @@ def forecast_totals(spark: SparkSession, folder: str) -> DataFrame:
     return forecast.forecast_totals(_Forecasting(SellInData(spark, folder)).forward())
 
 
+def forecast_intervals(spark: SparkSession, folder: str) -> DataFrame:
+    """A range around every forecast week from the chosen model's past errors."""
+    past = _PastForecasts(SellInData(spark, folder))
+    forward = forecast.forward_forecast(past.full(forecast.DETERMINISTIC_MODELS), past.chosen)
+    return forecast.forecast_intervals(forward, past.misses)
+
+
+def seasonality_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each product's yearly pattern is strong enough to forecast with."""
+    past = _PastForecasts(SellInData(spark, folder))
+    return forecast.seasonality_check(past.data.series, past.board, past.misses, past.arrays)
+
+
+def allocation_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """Splitting product forecasts by centre share against forecasting every centre."""
+    past = _PastForecasts(SellInData(spark, folder))
+    daily = cut_lineage(allocation_check.daily_demand(past.data.flagged))
+    return allocation_check.allocation_backtest(daily, past.data.series, past.arrays, past.origins, past.chosen)
+
+
 def forecast_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-week forecast per product from its selected model, split across live centres.
 
@@ -599,3 +643,15 @@ def promo_effect_sensitivity(spark: SparkSession, folder: str) -> DataFrame:
 def promo_effect_robustness(spark: SparkSession, folder: str) -> DataFrame:
     """Controlled effect against a single-promotion fit."""
     return uplift.promo_effect_robustness(_Uplift(SellInData(spark, folder)).effect_fits())
+
+
+def promo_effect_fit_status(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each product's promotion effects could be estimated and, if not, why."""
+    data = SellInData(spark, folder)
+    return uplift.promo_effect_fit_status(panels.promo_week_shares(data.flagged), data.demand)
+
+
+def promo_cannibalisation(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether episodes took their extra volume from other products of the category."""
+    u = _Uplift(SellInData(spark, folder))
+    return uplift.promo_cannibalisation(u.uplift, u.usable, u.series, uplift.product_categories(u.data.lines))

@@ -223,6 +223,25 @@ def price_recommendation_run(spark: SparkSession, folder: str, out: str | None =
     return out["recommendation"]
 
 
+def price_proposal_run(spark: SparkSession, folder: str, out: str | None = None,
+                       strict: bool = False) -> DataFrame:
+    """Refuse proposed prices that can't be judged, saying why, and name each product's best one.
+
+    With ``strict`` the run fails instead, naming every refused proposal.
+    """
+    data = SellInData(spark, folder)
+    stage = _stage(spark, data, "price_proposal_run", out)
+    price, rates = data.price, economics.margin_rates(data.lines)
+    basis = stage.publish("scoring_basis", pricing.scoring_basis(
+        pricing.price_elasticity(price), pricing.price_band(price), price, rates))
+    judged = stage.publish("judged_proposals", pricing.judge_proposals(data.candidates, basis))
+    refused = pricing.refused_proposals(judged)
+    if strict:
+        pricing.check_proposals(refused)
+    t = stage.publish_all({"refused_proposals": refused, "best_proposals": pricing.best_proposals(judged)})
+    return t["best_proposals"]
+
+
 # ---------------------------------------------------------------- promotion uplift
 
 
@@ -304,3 +323,74 @@ def forecast_then_allocate(spark: SparkSession, folder: str, out: str | None = N
         "allocation",
         lambda: allocation.allocate(forward, shares, carry=("model", "units")),
     )
+
+
+# ---------------------------------------------------------------- decisions
+
+
+def commercial_decision_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """One decision sheet per product, straight from the raw extract.
+
+    Planned volume, recommended and lowest price, room for discounts, live
+    centres, and promotions to repeat or drop.  A product that lacks one of
+    these keeps its row.  The run stops before it publishes money figures when
+    the margin-convention gate applies and does not pass.
+    """
+    data = SellInData(spark, folder)
+    stage = _stage(spark, data, "commercial_decision_run", out)
+    flagged = stage.publish("flagged", data.flagged, partition_by=["year", "month"])
+    panel = stage.publish("weekly_panel", panels.weekly_panel(flagged))
+    rates = economics.margin_rates(flagged)
+    stage.publish("free_goods_check", audit.free_goods_check(flagged, rates, fail=True))
+
+    series = panels.series_with_prices(panel)
+    arrays = forecast.series_arrays(series)
+    models = forecast.DETERMINISTIC_MODELS
+    back = forecast.training_sets(arrays, forecast.rolling_origins(arrays), include_full=False)
+    full = forecast.training_sets(arrays, None)
+    t = stage.publish_all({
+        "margin_rates": rates,
+        "price_panel": panels.price_panel(flagged),
+        "backtest": forecast.backtest_metrics(forecast.model_forecasts(back, models), arrays),
+        "full_history_forecasts": forecast.dated(forecast.model_forecasts(full, models), full),
+        "promo_episodes": uplift.promo_episodes(series),
+        "warehouse_shares": allocation.warehouse_shares(flagged, allocation.origin_after_history(flagged)),
+    })
+    rates, price, usable = t["margin_rates"], t["price_panel"], uplift.usable_episodes(t["promo_episodes"])
+    t |= stage.publish_all({
+        "model_selection": forecast.model_selection(forecast.model_leaderboard(t["backtest"])),
+        "price_elasticity": pricing.price_elasticity(price),
+        "control_factor": uplift.control_factor(usable, series).drop("control_skus"),
+        "discount_cushion": economics.discount_cushion(
+            rates, economics.mean_promo_discount(flagged), economics.null_discount_share(flagged), panel),
+    })
+    fits, selection = t["price_elasticity"], t["model_selection"]
+    t |= stage.publish_all({
+        "forward_forecast": forecast.forward_forecast(t["full_history_forecasts"], selection),
+        "price_response": pricing.price_response(
+            pricing.scoring_basis(fits, pricing.price_band(price), price, rates)),
+        "promo_economics": uplift.promo_economics(
+            uplift.episode_uplift(usable, series, t["control_factor"]), rates),
+    })
+
+    judged = t["promo_economics"].filter("verdict IS NOT NULL").groupBy("sku").agg(
+        F.count_if(F.col("verdict") == "repeat").alias("episodes_to_repeat"),
+        F.count_if(F.col("verdict") == "do not repeat").alias("episodes_to_drop"),
+        F.sum("net_margin_effect").alias("net_margin_effect"),
+    )
+    findings = [
+        forecast.forecast_totals(t["forward_forecast"]).select("sku", F.col("horizon_units").alias("forecast_units")),
+        selection.select("sku", F.col("wape").alias("forecast_wape")),
+        t["warehouse_shares"].filter("is_live").groupBy("sku").agg(F.count(F.lit(1)).alias("live_warehouses")),
+        t["discount_cushion"].select("sku", "cushion", "below_cost"),
+        pricing.recommend_price(t["price_response"], fits).select("sku", "recommended_price"),
+        pricing.break_even_price(t["price_response"], price).select("sku", "break_even_price"),
+        judged,
+    ]
+    sheet = panel.select("sku").distinct()
+    for finding in findings:
+        sheet = sheet.join(finding, "sku", "left")
+    sheet = stage.publish("decision_sheet", sheet.fillna(
+        0, ["live_warehouses", "episodes_to_repeat", "episodes_to_drop"]))
+    stage.publish("decision_sheet_csv", sheet, csv=True)
+    return sheet

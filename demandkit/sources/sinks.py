@@ -9,9 +9,18 @@ is whole; a stage that died halfway has no marker and is simply run again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Write ``df``, replacing the table.
+
+    Rows of a partition are brought together first, and large partitions split
+    again by size, so that the number of files follows the data and not
+    tasks x partitions.
+    """
+    if partition_by:
+        df = df.hint("rebalance", *[F.col(c) for c in partition_by])
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from demandkit.functions.columns import count_where, flag, half_even, sum_where, week_start
+from demandkit.operators.quantiles import exact_quantiles, value_counts
+from demandkit.plans.storage import cut_lineage
 from demandkit.sources.transactions import DOCUMENTED_COLUMNS
 
 ENTITY_COLUMNS = (
@@ -187,8 +189,15 @@ def validity_checks(lines: DataFrame) -> DataFrame:
 
 
 def duplicate_rows(raw: DataFrame) -> DataFrame:
-    """Rows in groups of fully identical rows (all columns, nulls equal), and groups."""
-    groups = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n")).filter(F.col("n") > 1)
+    """Rows in groups of fully identical rows (all columns, nulls equal), and groups.
+
+    Rows meet by a 128-bit hash of all their values and of which are null, so
+    16 bytes a row are shuffled instead of whole rows.
+    """
+    nulls = F.concat(*[F.col(c).isNull().cast("int").cast("string") for c in raw.columns])
+    lane = lambda seed: F.xxhash64(F.lit(seed), nulls, *raw.columns)
+    hashes = raw.select(lane(1).alias("first"), lane(2).alias("second"))
+    groups = hashes.groupBy("first", "second").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
     return groups.agg(
         F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("rows_in_exact_duplicate_groups"),
         F.count(F.lit(1)).alias("groups"),
@@ -301,31 +310,20 @@ def amount_reconciliation(lines: DataFrame, tolerance: float = 0.01,
     return _one_pass(lines, lambda df, p: _reconciliation_parts(df, p, tolerance, frac_tolerance))
 
 
-def _discount_parts(lines: DataFrame, p: str) -> tuple[list[Column], Finish]:
-    d = F.col("discount")
-    nonzero = F.when(d != 0, d)
-    named = [
-        ("null_count", F.count_if(d.isNull())),
-        ("zero_count", F.count_if(d == 0)),
-        ("negative_count", F.count_if(d < 0)),
-        ("positive_count", F.count_if(d > 0)),
-        ("above_one_count", F.count_if(d > 1)),
-        ("min_value", F.min(d)),
-        ("max_value", F.max(d)),
-        ("median_nonzero", F.percentile(nonzero, 0.5)),
-        ("p95_nonzero", F.percentile(nonzero, 0.95)),
-    ]
-    measures = [c.alias(f"{p}{n}") for n, c in named]
-
-    def finish(one: DataFrame) -> DataFrame:
-        return one.select(*[F.col(f"{p}{n}").alias(n) for n, _ in named])
-
-    return measures, finish
-
-
 def discount_profile(lines: DataFrame) -> DataFrame:
     """Counts by sign, range, and exact median and p95 of the non-zero discounts."""
-    return _one_pass(lines, _discount_parts)
+    d = F.col("discount")
+    nonzero = exact_quantiles(value_counts(lines.filter(d != 0), "discount"), "discount", [0.5, 0.95])
+    typical = nonzero.select("quantiles").scalar()
+    return lines.agg(
+        F.count_if(d.isNull()).alias("null_count"),
+        F.count_if(d == 0).alias("zero_count"),
+        F.count_if(d < 0).alias("negative_count"),
+        F.count_if(d > 0).alias("positive_count"),
+        F.count_if(d > 1).alias("above_one_count"),
+        F.min(d).alias("min_value"),
+        F.max(d).alias("max_value"),
+    ).select("*", typical[0].alias("median_nonzero"), typical[1].alias("p95_nonzero"))
 
 
 # One-row audits made only of conditional counts and sums.  They share one
@@ -383,9 +381,8 @@ def price_variation(lines: DataFrame) -> DataFrame:
     """Per product spread of realised unit prices, to find products whose price moved.
 
     Lines collapse first to counts per (product, net price, list price, week),
-    one partial aggregate; the distinct counts, extremes and the exact median
-    (weighted by those counts) come from that much smaller table, whose
-    shuffle the three branches share.
+    which are kept once; the distinct counts, extremes and the exact median
+    (weighted by those counts) come from that much smaller table.
     """
     rows = lines.filter((F.col("qty") > 0) & (F.col("gross") > 0)).select(
         "sku",
@@ -393,18 +390,19 @@ def price_variation(lines: DataFrame) -> DataFrame:
         (F.col("net") / F.col("qty")).alias("unit_net"),
         week_start("sale_date").alias("week"),
     )
-    combos = rows.groupBy("sku", "unit_net", "unit_list", "week").agg(F.count(F.lit(1)).alias("_n"))
-    by_net = combos.groupBy("sku", "unit_net").agg(F.sum("_n").alias("_n"))
+    combos = cut_lineage(rows.groupBy("sku", "unit_net", "unit_list", "week").agg(F.count(F.lit(1)).alias("n")))
+    by_net = combos.groupBy("sku", "unit_net").agg(F.sum("n").alias("n"))
+    medians = exact_quantiles(by_net, "unit_net", [0.5], ["sku"]).select(
+        "sku", half_even(F.col("quantiles")[0], 3).alias("net_median"))
     net = by_net.groupBy("sku").agg(
-        F.sum("_n").alias("rows"),
+        F.sum("n").alias("rows"),
         F.count("unit_net").alias("distinct_net_prices"),
         half_even(F.min("unit_net"), 3).alias("net_min"),
-        half_even(F.percentile("unit_net", 0.5, F.col("_n")), 3).alias("net_median"),
         half_even(F.max("unit_net"), 3).alias("net_max"),
     )
     lists = combos.groupBy("sku").agg(F.count_distinct("unit_list").alias("distinct_list_prices"))
     weeks = combos.groupBy("sku").agg(F.count_distinct("week").alias("weeks_observed"))
-    agg = net.join(lists, "sku").join(weeks, "sku")
+    agg = net.join(medians, "sku").join(lists, "sku").join(weeks, "sku")
     return agg.select(
         "sku",
         "rows",

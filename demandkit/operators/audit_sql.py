@@ -210,3 +210,28 @@ FROM a"""
 INCOMPLETE_METADATA_SQL = "WITH " + PARSED_LINES_CTE + r"""
 SELECT * FROM parsed
 WHERE category IS NULL OR subcategory IS NULL OR brand IS NULL OR basket IS NULL OR sku_name IS NULL"""
+
+BUNDLE_DISCOUNT_RECONCILIATION_SQL = r"""
+WITH line AS (
+  SELECT ticket_id, promo_id, gross, net, discount * gross AS weighted, discount IS NULL AS unrecorded
+  FROM sell_in_lines WHERE promo_id IS NOT NULL AND gross IS NOT NULL
+),
+bundle AS (
+  SELECT count(*) AS n, sum(gross) AS gross, sum(net) AS net, sum(weighted) AS weighted,
+         bool_or(unrecorded) AS unrecorded
+  FROM line GROUP BY ticket_id, promo_id
+),
+unit AS (
+  SELECT 'line' AS level, gross, net, weighted, unrecorded FROM line
+  UNION ALL SELECT 'bundle', gross, net, weighted, unrecorded FROM bundle
+  UNION ALL SELECT 'multi_line_bundle', gross, net, weighted, unrecorded FROM bundle WHERE n > 1
+),
+judged AS (
+  SELECT level, coalesce(NOT unrecorded AND gross <> 0
+                         AND abs(weighted / gross - (gross - net) / gross) <= 0.001, false) AS ok
+  FROM unit WHERE abs(gross - net) >= 0.005
+)
+SELECT l.level, count(ok) AS units, 100.0 * count(*) FILTER (WHERE ok) / nullif(count(ok), 0) AS match_pct
+FROM (VALUES ('line'), ('bundle'), ('multi_line_bundle')) l(level) LEFT JOIN judged USING (level)
+GROUP BY l.level
+"""

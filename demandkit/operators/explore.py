@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.columns import flag, half_even, month_start, ratio, sum0, week_start
 from demandkit.operators.economics import promo_discount_rows
+from demandkit.operators.quantiles import exact_quantiles, value_counts
+from demandkit.plans.storage import cut_lineage
 
 
 def _complete(panel: DataFrame) -> DataFrame:
@@ -263,13 +265,12 @@ def client_discount_moments(flagged: DataFrame) -> DataFrame:
 
 def discount_dispersion(flagged: DataFrame, min_lines: int = 10) -> DataFrame:
     """Within-shop against between-shop spread of discounts."""
-    eligible = client_discount_moments(flagged).filter(F.col("n") >= min_lines)
+    eligible = cut_lineage(client_discount_moments(flagged).filter(F.col("n") >= min_lines))
     pooled = discount_population(flagged).select(F.stddev_samp("discount")).scalar()
+    median = exact_quantiles(value_counts(eligible, "std"), "std", [0.5]).select("quantiles").scalar()[0]
     return eligible.agg(
-        F.count(F.lit(1)).alias("eligible_clients"),
-        F.percentile("std", 0.5).alias("median_within_std"),
-        F.stddev_samp("mean").alias("between_std"),
-    ).withColumn("pooled_std", pooled)
+        F.count(F.lit(1)).alias("eligible_clients"), F.stddev_samp("mean").alias("between_std")
+    ).select("eligible_clients", median.alias("median_within_std"), "between_std", pooled.alias("pooled_std"))
 
 
 def variance_explained(flagged: DataFrame, min_lines: int = 10) -> DataFrame:

@@ -40,6 +40,12 @@ SELECT count(DISTINCT promo_id) AS promotions, count(*) AS pairs,
        quantile_cont(duration_days::DOUBLE, 0.5) AS median_duration_days
 FROM promo_calendar"""
 
+LARGEST_MATERIAL_PAIRS_SQL = "WITH " + PROMO_CALENDAR_CTE + r"""
+SELECT row_number() OVER (ORDER BY units DESC, promo_id, sku)::INTEGER AS position, *
+FROM promo_calendar WHERE is_material
+ORDER BY position LIMIT 12
+"""
+
 MONTHLY_SEASONALITY_SQL = "WITH " + WEEKLY_PANEL_CTE + r"""
 SELECT sku, month, median(units) AS median_units, count(*) AS weeks
 FROM weekly_panel WHERE is_complete_week GROUP BY sku, month"""

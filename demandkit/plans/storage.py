@@ -21,6 +21,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from demandkit import __version__
 from demandkit.sources import sinks
 
 
@@ -87,8 +88,9 @@ class Stage:
 
     @cached_property
     def fingerprint(self) -> str:
+        """The input's fingerprint with the library's version, whose tables may differ for the same input."""
         fp = self._fingerprint
-        return fp() if callable(fp) else fp
+        return f"{__version__} {fp() if callable(fp) else fp}"
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

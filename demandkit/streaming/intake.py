@@ -4,17 +4,18 @@
 reader and appends it to the flagged table through Spark's file sink, whose
 checkpoint and metadata log make the append exactly-once across restarts.
 
-``start_weekly_panel`` keeps the weekly product panel current.  Each
-micro-batch stores (1) its additive figures per product and sale week and
-(2) its distinct tickets, clients and centres per product and sale week, each
-under (week, batch id) partitions that the batch overwrites, so a replayed
-batch never double-counts.  It then recomputes the panel rows of just the
-weeks it touched from every batch's stored figures and keys for those weeks,
-and overwrites those week partitions of the panel table.  A line arriving
-weeks late therefore updates the week it belongs to, nothing is dropped for
-lateness, and the distinct counts stay exact because they are recounted from
-the union of the stored key sets, not merged from partial counts.  A refresh
-reads pre-aggregated sums and de-duplicated keys, never the stored lines.
+``start_weekly_panel`` keeps the weekly product panel current.  Its state holds
+(1) additive figures and (2) distinct tickets, clients and centres, both per
+product and sale week.  Each micro-batch merges its own figures and keys into
+the state of just the weeks it touched and rewrites those weeks of the panel
+table.  A line arriving weeks late therefore updates the week it belongs to,
+nothing is dropped for lateness, and the distinct counts stay exact because
+key sets are merged, not partial counts.
+
+A week's state lies in two slots, and each batch writes the slot that does not
+hold the state it started from.  A replayed batch thus starts from the same
+state again and never double-counts, and a week never has more than two copies,
+however many batches arrive.
 """
 
 from __future__ import annotations
@@ -25,6 +26,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from demandkit.functions.columns import ratio, sum0, week_start
 from demandkit.operators.cleaning import flag_records
+from demandkit.sources.sinks import path_exists
 from demandkit.sources.transactions import RAW_SCHEMA, parse_lines
 
 INTAKE_COLUMNS = [
@@ -98,19 +100,22 @@ def _batch_keys(demand: DataFrame) -> DataFrame:
     )
 
 
-def _refresh(sums: DataFrame, keys: DataFrame) -> DataFrame:
-    """Panel rows of some weeks from every batch's sums and distinct keys of those weeks."""
-    totals = sums.groupBy(*PANEL_KEYS).agg(
+def _merged_sums(parts: DataFrame) -> DataFrame:
+    return parts.groupBy(*PANEL_KEYS).agg(
         *[F.sum(c).alias(c) for c in ("units", "net_amount", "gross_amount", "cost", "promo_units")],
         F.min("first_sale").alias("first_sale"),
         F.max("last_sale").alias("last_sale"),
     )
-    per_kind = keys.groupBy(*PANEL_KEYS, "kind").agg(F.count_distinct("key").alias("n"))
+
+
+def _refresh(sums: DataFrame, keys: DataFrame) -> DataFrame:
+    """Panel rows of some weeks from their figures and distinct keys."""
+    per_kind = keys.groupBy(*PANEL_KEYS, "kind").agg(F.count("key").alias("n"))
     counts = per_kind.groupBy(*PANEL_KEYS).agg(*[
         F.coalesce(F.max(F.when(F.col("kind") == kind, F.col("n"))), F.lit(0)).alias(name)
         for kind, name in (("ticket", "tickets"), ("client", "clients"), ("warehouse", "warehouses"))
     ])
-    return totals.join(counts, PANEL_KEYS, "left").select(
+    return sums.join(counts, PANEL_KEYS, "left").select(
         *PANEL_KEYS, "units", "net_amount", "gross_amount", "cost", "promo_units",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("tickets", "clients", "warehouses")],
         "first_sale", "last_sale",
@@ -130,30 +135,37 @@ def _panel_batch(spark: SparkSession, state: str):
             batch.unpersist()
 
     def _write(df: DataFrame, path: str, partitions: list[str]) -> None:
-        (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+        # Weeks come together first, so a batch writes few files.
+        (df.hint("rebalance", F.col("week_start")).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*partitions).parquet(path))
 
+    def _merge(path: str, new: DataFrame, batch_id: int, weeks: list, merged) -> DataFrame:
+        """Merge a batch's rows into the state of the given weeks and return those weeks."""
+        touched = F.col("week_start").isin(weeks)
+        in_first = []
+        if path_exists(spark, path):
+            before = spark.read.parquet(path).filter(touched & (F.col("batch_id") < batch_id))
+            # One small row per touched week: the newest state from before this batch.
+            newest = before.groupBy("week_start").agg(F.max(F.struct("batch_id", "slot")).alias("at")).collect()
+            in_first = [r["week_start"] for r in newest if r["at"]["slot"] == 0]
+            held = F.when(F.col("week_start").isin(in_first), 0).otherwise(1)
+            new = new.unionByName(before.filter(F.col("slot") == held).select(*new.columns))
+        free = F.when(F.col("week_start").isin(in_first), 1).otherwise(0)
+        _write(merged(new).select("*", F.lit(batch_id).alias("batch_id"), free.alias("slot")),
+               path, ["week_start", "slot"])
+        return spark.read.parquet(path).filter(touched & (F.col("batch_id") == batch_id))
+
     def _store_and_refresh(batch: DataFrame, batch_id: int) -> None:
         demand = batch.filter(
             F.col("usable_for_demand") & F.col("sale_date").isNotNull()
         ).withColumn("week_start", week_start("sale_date"))
-        tag = F.lit(int(batch_id)).alias("batch_id")
-        sums = _batch_sums(demand).select("*", tag).persist()
-        try:
-            # Each batch owns its (week, batch) partitions: a replayed batch
-            # rewrites them and never adds a second copy.
-            _write(sums, sums_path, ["week_start", "batch_id"])
-            _write(_batch_keys(demand).select("*", tag), keys_path, ["week_start", "batch_id"])
-            # The weeks this batch touched: at most the number of weeks of history.
-            weeks = [r["week_start"] for r in sums.select("week_start").distinct().collect()]
-        finally:
-            sums.unpersist()
+        # At most the number of weeks of history.
+        weeks = [r["week_start"] for r in demand.select("week_start").distinct().collect()]
         if not weeks:
             return
-        touched = F.col("week_start").isin(weeks)
-        stored_sums = spark.read.parquet(sums_path).filter(touched)
-        stored_keys = spark.read.parquet(keys_path).filter(touched)
-        _write(_refresh(stored_sums, stored_keys), panel_path, ["week_start"])
+        sums = _merge(sums_path, _batch_sums(demand), batch_id, weeks, _merged_sums)
+        keys = _merge(keys_path, _batch_keys(demand), batch_id, weeks, DataFrame.distinct)
+        _write(_refresh(sums, keys), panel_path, ["week_start"])
 
     return apply
 

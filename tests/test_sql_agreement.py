@@ -16,6 +16,7 @@ from demandkit.operators import (
     economics_sql,
     explore_sql,
     forecast_sql,
+    naming_sql,
     panels_sql,
     pricing_sql,
     uplift_sql,
@@ -41,6 +42,10 @@ CASES = {
     "price_variation": (jobs.price_variation, audit_sql.PRICE_VARIATION_SQL),
     "free_goods_check": (jobs.free_goods_check, audit_sql.FREE_GOODS_CHECK_SQL),
     "incomplete_metadata": (jobs.incomplete_metadata, audit_sql.INCOMPLETE_METADATA_SQL),
+    "bundle_discount_reconciliation": (
+        jobs.bundle_discount_reconciliation, audit_sql.BUNDLE_DISCOUNT_RECONCILIATION_SQL),
+    "entity_name_variants": (jobs.entity_name_variants, naming_sql.ENTITY_NAME_VARIANTS_SQL),
+    "largest_material_pairs": (jobs.largest_material_pairs, explore_sql.LARGEST_MATERIAL_PAIRS_SQL),
     "margin_rates": (jobs.margin_rates, economics_sql.MARGIN_RATES_SQL),
     "break_even_discount": (jobs.break_even_discount, economics_sql.BREAK_EVEN_DISCOUNT_SQL),
     "mean_promo_discount": (jobs.mean_promo_discount, economics_sql.MEAN_PROMO_DISCOUNT_SQL),

@@ -80,9 +80,13 @@ def promo_overview(calendar: DataFrame) -> DataFrame:
 
 def largest_material_pairs(calendar: DataFrame, k: int = 12) -> DataFrame:
     """The k material promotion-product pairs with most units (ties by promotion, product), numbered in that order."""
-    order = [F.col("units").desc(), F.col("promo_id"), F.col("sku")]
-    top = calendar.filter(F.col("is_material")).orderBy(*order).limit(k)
-    return top.select(F.row_number().over(Window.orderBy(*order)).alias("position"), *calendar.columns)
+    top = calendar.filter(F.col("is_material")).orderBy(F.col("units").desc(), "promo_id", "sku").limit(k)
+    pair = F.struct((-F.col("units")).alias("order"), "promo_id", "sku", F.struct(*calendar.columns).alias("row"))
+    return (
+        top.agg(F.array_sort(F.collect_list(pair)).alias("pairs"))
+        .select(F.posexplode("pairs").alias("place", "pair"))
+        .select((F.col("place") + 1).alias("position"), "pair.row.*")
+    )
 
 
 def monthly_seasonality(panel: DataFrame) -> DataFrame:

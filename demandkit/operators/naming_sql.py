@@ -9,10 +9,12 @@ WITH named AS (
   UNION ALL SELECT 'product', sku, sku_name FROM sell_in_lines
   UNION ALL SELECT 'promotion', promo_id, promo_name FROM sell_in_lines
 ),
+counts AS (
+  SELECT entity_type, entity_id, name, count(*) AS n
+  FROM named WHERE entity_id IS NOT NULL AND name IS NOT NULL GROUP BY entity_type, entity_id, name
+),
 names AS (
-  SELECT entity_type, entity_id, name, count(*) AS n,
-         row_number() OVER (PARTITION BY entity_type, entity_id ORDER BY count(*) DESC, name) AS place
-  FROM named WHERE entity_id IS NOT NULL AND name IS NOT NULL GROUP BY ALL
+  SELECT *, row_number() OVER (PARTITION BY entity_type, entity_id ORDER BY n DESC, name) AS place FROM counts
 )
 SELECT entity_type, entity_id, count(*) AS spellings, sum(n)::BIGINT AS rows,
        max(name) FILTER (WHERE place = 1) AS canonical_name,

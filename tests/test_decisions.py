@@ -138,3 +138,39 @@ def test_bundle_agrees_where_its_lines_do_not(spark):
         dict(row, ticket_id="2", gross=-40.0, net=-30.0), dict(row, ticket_id="3", gross=10.0, net=5.0, discount=None)])
     got = {r["level"]: (r["units"], r["match_pct"]) for r in audit.bundle_discount_reconciliation(data).collect()}
     assert got == {"line": (3, pytest.approx(100 / 3)), "bundle": (3, pytest.approx(200 / 3)), "multi_line_bundle": (1, 100.0)}
+
+
+def test_leaderboard_ranks_by_mean_error_and_scores_against_the_best_baseline(spark):
+    scores = spark.createDataFrame(
+        [("P", "naive", 24, 0.4), ("P", "naive", 27, 0.2), ("P", "damped_drift", 24, 0.1), ("P", "damped_drift", 27, 0.2)],
+        "sku string, model string, train_length int, wape double")
+    scores = scores.selectExpr("*", "1.0D AS mae", "1.0D AS rmse", "0.0D AS bias", "1.0D AS mase")
+    got = {r["model"]: (r["origins"], r["wape"], r["skill"], r["rank"]) for r in forecast.model_leaderboard(scores).collect()}
+    assert got == {"damped_drift": (2, 0.15, 0.5, 1), "naive": (2, 0.3, 1.0, 2)}
+
+
+def test_holdout_shows_the_chosen_model_beside_actuals(spark):
+    series = _series(spark, {"P": range(36)})
+    arrays = forecast.series_arrays(series)
+    origins = forecast.rolling_origins(arrays)
+    made = forecast.model_forecasts(forecast.training_sets(arrays, origins, include_full=False), forecast.CLOSED_FORM_MODELS)
+    chosen = spark.createDataFrame([("P", "naive")], "sku string, model string")
+    got = collect_dicts(forecast.holdout_forecast(made, arrays, series, origins, chosen), ["h"])
+    # 24 training weeks end at 23 units; the last four average 21.5.
+    assert [r["actual"] for r in got] == [float(u) for u in range(24, 36)]
+    assert {(r["chosen"], r["moving_average"]) for r in got} == {(23.0, 21.5)}
+
+
+def test_forecast_totals_span_the_horizon(spark):
+    forward = spark.createDataFrame([("P", monday(i), 10.0 * i) for i in range(3)], "sku string, week_start date, units double")
+    got, = collect_dicts(forecast.forecast_totals(forward))
+    assert got == {"sku": "P", "first_week": monday(0), "last_week": monday(2), "weeks": 3, "horizon_units": 30.0}
+
+
+def test_an_effect_holds_when_it_keeps_half_of_its_uncontrolled_size(spark):
+    fits = spark.createDataFrame(
+        [("HOLDS", 60.0, 0.01, 100.0), ("SHRINKS", 40.0, 0.01, 100.0), ("WEAK", 90.0, 0.2, 100.0)],
+        "promo_id string, coefficient double, p_value double, single_coefficient double",
+    ).selectExpr("'P' AS sku", "*", "0.01D AS single_p_value")
+    assert {r["promo_id"]: r["holds"] for r in uplift.promo_effect_robustness(fits).collect()} == {
+        "HOLDS": True, "SHRINKS": False, "WEAK": False}

@@ -24,8 +24,7 @@ NO_SQL_JOBS = [
 @pytest.mark.parametrize("name", NO_SQL_JOBS)
 def test_job_runs_on_odd_rows(spark, odd_dir, name):
     df = getattr(jobs, name)(spark, odd_dir)
-    rows = df.collect()
-    assert len(rows) >= 0
+    assert df.count() > 0
     assert df.schema == getattr(jobs, name)(spark, odd_dir).schema
 
 
@@ -110,3 +109,22 @@ def test_fused_audit_tables_equal_the_standalone_audits(spark, odd_dir):
         got = finish(one).toPandas()
         want = getattr(audit, name)(lines).toPandas()
         assert not oracle.compare(got, want), name
+
+
+def test_pricing_stage_recommends_what_the_single_jobs_do(spark, sf0001, scratch_dir):
+    got = stages.price_recommendation_run(spark, sf0001, out=scratch_dir).select("sku", "recommended_price", "units", "margin")
+    want = jobs.recommend_price(spark, sf0001).select(*got.columns)
+    assert got.count() > 0 and not oracle.compare(got.toPandas(), want.toPandas())
+
+
+def test_decision_sheet_repeats_the_single_jobs_and_is_overwritten(spark, sf0001, scratch_dir):
+    stages.commercial_decision_run(spark, sf0001, out=scratch_dir)
+    got = stages.commercial_decision_run(spark, sf0001, out=scratch_dir)
+    assert got.count() == jobs.weekly_panel(spark, sf0001).select("sku").distinct().count()
+    for job, theirs, ours in [
+        (jobs.forecast_totals, "horizon_units", "forecast_units"),
+        (jobs.discount_cushion, "cushion", "cushion"),
+        (jobs.recommend_price, "recommended_price", "recommended_price"),
+    ]:
+        want = job(spark, sf0001).select("sku", F.col(theirs).alias(ours))
+        assert not oracle.compare(got.select("sku", ours).dropna().toPandas(), want.dropna().toPandas()), ours

@@ -54,7 +54,7 @@ def sentences(column: pa.Array, hasher: SpanHasher) -> Iterator[Sentences]:
         hashes = [hasher(block.data, begin, end, fold_case=True)]
         hashes += [hasher(block.data, begin, np.minimum(begin + n, end), fold_case=True) + np.uint64(n) for n in STEMS]
         yield Sentences(np.concatenate(hashes), np.tile(np.cumsum(new) - 1, len(hashes)),
-                        np.searchsorted(first, rows), begin[first], end[np.append(first[1:], len(begin)) - 1],
+                        np.searchsorted(first, rows), begin[first], end[np.append(first, len(begin))[1:] - 1],
                         block.first_row, block.data)
 
 

@@ -79,7 +79,8 @@ def training_examples(conversations: DataFrame, trained_role: str = "assistant")
 
     Reads conv_id, turn, role and text.  Turns stand in order of ``turn``;
     null roles and texts count as empty, null turns come first, and rows that
-    share a turn are ordered by role and text.  Repeated rows are turns of
+    share a turn are ordered by role and text.  Rows without conv_id are one
+    conversation.  Repeated rows are turns of
     their own.  A conversation's examples come together and in order.
     Memory holds one example, not a conversation's examples.
     """
@@ -99,6 +100,9 @@ def read_turns(formatted: str) -> list[tuple[str, str]]:
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     current, last, total, loss_chars, loss = None, "", 0, 0, hashlib.sha256()
+    number, text = pa.int64(), pa.string()
+    schema = pa.schema({"conv_id": number, "n_turns": number, "turns_sha256": text, "loss_chars": number,
+                        "loss_sha256": text, "formatted_chars": number})
 
     def summary() -> dict:
         turns = read_turns(last)
@@ -116,13 +120,13 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             current, last = conv, formatted
             total += len(formatted)
             if begin is not None:
-                text = unescape(formatted[begin:end])
-                loss_chars += len(text)
-                loss.update(text.encode())
+                reply = unescape(formatted[begin:end])
+                loss_chars += len(reply)
+                loss.update(reply.encode())
         if done:
-            yield pa.RecordBatch.from_pylist(done)
+            yield pa.RecordBatch.from_pylist(done, schema)
     if last:
-        yield pa.RecordBatch.from_pylist([summary()])
+        yield pa.RecordBatch.from_pylist([summary()], schema)
 
 
 def summarise_examples(examples: DataFrame) -> DataFrame:

@@ -37,10 +37,10 @@ INDEX = "page_id long, archive string, frame int, place long"
 RECORD = "page_id long, record_type string, refers_to long, payload_digest string, payload binary"
 
 
-def record(page: int, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
+def record(page: int | None, url: str | None, payload: bytes, digest: str, refers_to: int | None, date: str) -> bytes:
     """One WARC record, a response or a revisit."""
     head = ["WARC/1.1", f"WARC-Type: {'response' if refers_to is None else 'revisit'}",
-            f"WARC-Record-ID: <urn:page:{page}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
+            f"WARC-Record-ID: <urn:page:{'' if page is None else page}>", f"WARC-Date: {date}", f"WARC-Payload-Digest: sha256:{digest}",
             "Content-Type: application/http; msgtype=response"]
     if url:
         head.append("WARC-Target-URI: " + re.sub(r"[\x00-\x20\x7f]", lambda m: f"%{ord(m[0]):02X}", url))
@@ -110,9 +110,10 @@ def _writer(folder: str, date: str):
 def write_archives(pages: DataFrame, folder: str, least_shared: int = 100) -> DataFrame:
     """Write every page to archives under ``folder`` and return their index.
 
-    Reads page_id (unique), url and html; null html is an empty payload.  Of
-    pages with equal payloads of at least ``least_shared`` bytes, the one with
-    the smallest id is stored and the others refer to it.  ``folder`` is an
+    Reads page_id, url and html; null html is an empty payload.  Of pages with
+    equal payloads of at least ``least_shared`` bytes, the one with the
+    smallest id is stored and the others refer to it.  Repeated rows get a
+    record each, and pages without an id are always stored.  ``folder`` is an
     address on storage that all executors reach.  The index is computed once;
     it names only complete archives, and files that a lost task left behind
     are in none of its rows.
@@ -124,10 +125,11 @@ def write_archives(pages: DataFrame, folder: str, least_shared: int = 100) -> Da
     digests = materialise(rows.filter(F.octet_length("html") >= least_shared).select("page_id", "digest"))
     first = digests.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n")).filter("n > 1")
     revisits = hinted(materialise(
-        digests.join(first, "digest").filter("page_id > refers_to").select("page_id", "refers_to")), 500_000)
+        digests.join(first, "digest").filter("page_id > refers_to").select("page_id", "digest", "refers_to").distinct()),
+        500_000)
     date = datetime.now(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     return materialise(
-        rows.join(revisits, "page_id", "left").select("page_id", "url", "html", "digest", "refers_to")
+        rows.join(revisits, ["page_id", "digest"], "left").select("page_id", "url", "html", "digest", "refers_to")
         .mapInArrow(_writer(folder, date), INDEX))
 
 
@@ -149,7 +151,8 @@ def parse_record(frame: bytes, place: int) -> dict:
     head_end = frame.index(b"\r\n\r\n", place)
     head = dict(line.split(": ", 1) for line in frame[place:head_end].decode().split("\r\n")[1:])
     block = frame[head_end + 4:head_end + 4 + int(head["Content-Length"])]
-    number = lambda name: int(head[name][len("<urn:page:"):-1]) if name in head else None
+    page = lambda name: head.get(name, "")[len("<urn:page:"):-1]
+    number = lambda name: int(page(name)) if page(name) else None
     return {"page_id": number("WARC-Record-ID"), "record_type": head["WARC-Type"],
             "refers_to": number("WARC-Refers-To"), "payload_digest": head["WARC-Payload-Digest"].split(":")[1],
             "payload": block[len(HTTP):] if head["WARC-Type"] == "response" else None}
@@ -180,9 +183,12 @@ def read_archives(index: DataFrame) -> DataFrame:
 def archived_payloads(index: DataFrame) -> DataFrame:
     """Size and digest of every archived page's whole payload, for revisits from the record they refer to."""
     records = materialise(read_archives(index).select(
-        "page_id", "record_type", "refers_to", F.octet_length("payload").cast("long").alias("size"),
-        F.sha2("payload", 256).alias("digest")))
+        "page_id", "record_type", "refers_to", F.col("payload_digest").alias("named"),
+        F.octet_length("payload").cast("long").alias("size"), F.sha2("payload", 256).alias("digest")))
     stored = records.filter("record_type = 'response'").select(
-        F.col("page_id").alias("stored_id"), F.col("size").alias("payload_bytes"), F.col("digest").alias("payload_digest"))
-    return records.join(stored, F.coalesce("refers_to", "page_id") == F.col("stored_id")).select(
-        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+        F.col("page_id").alias("stored_id"), F.col("digest").alias("stored_digest"), F.col("size").alias("stored_size"),
+    ).distinct()
+    source = (F.coalesce("refers_to", "page_id") == F.col("stored_id")) & (F.col("named") == F.col("stored_digest"))
+    return records.join(stored, source, "left").select(
+        "page_id", F.coalesce("size", "stored_size").alias("payload_bytes"),
+        F.coalesce("digest", "stored_digest").alias("payload_digest"), "record_type", "refers_to")

@@ -112,13 +112,13 @@ def group_similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, recall:
 
     Reads ``vec_id`` (unique) and ``embedding``.  Vectors that are null,
     empty, zero, or hold null or non-finite parts are linked with nothing,
-    and so are vectors of different length.  An empty table gives an empty
+    and so are vectors of different length and those without an id.  An empty table gives an empty
     result.  Returns vec_id, n_links, component_id (the smallest vec_id that
     links can reach) and kept, which is true for that vector only.
     """
     ship_with_tasks()
-    rows = materialise(vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast("array<double>"))
-                       .mapInArrow(_usable, CLASS))
+    named = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>"))
+    rows = materialise(vectors.select(F.col("vec_id").cast("long"), named.alias("embedding")).mapInArrow(_usable, CLASS))
     classes = materialise(rows.filter("vector is not null").groupBy("vector")
                           .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     bits = max(4, round(math.log2(max(classes.count(), 1) / BUCKET)))

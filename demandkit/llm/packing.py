@@ -21,7 +21,6 @@ from array import array
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -215,11 +214,12 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacity: int = 2048, b
     pieces = materialise(tokenized_pieces(docs, tokenizer_path, capacity, by_word))
     groups = -(-pieces.count() // pieces_per_group)
 
-    def place(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values(["doc_id", "piece"], ignore_index=True)
+    def place(group: pa.Table) -> pa.Table:
+        group = group.sort_by([("doc_id", "ascending"), ("piece", "ascending")])
         sequence, offset = place_pieces(group["length"].to_numpy(), capacity)
-        sequence += int(group["packing_group"].iloc[0]) << 32
-        return group.drop(columns="packing_group").assign(sequence_id=sequence, offset=offset)
+        sequence += group["packing_group"][0].as_py() << 32
+        group = group.drop_columns("packing_group")
+        return group.append_column("sequence_id", pa.array(sequence)).append_column("offset", pa.array(offset))
 
     group = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(max(groups, 1)))
-    return pieces.withColumn("packing_group", group).groupBy("packing_group").applyInPandas(place, PACKED)
+    return pieces.withColumn("packing_group", group).groupBy("packing_group").applyInArrow(place, PACKED)

@@ -4,7 +4,8 @@ Each stage works on all documents that the one before it kept: poor documents
 go, one of each group of near copies stays, passages that occur more than
 once are cut out, sources are mixed to their target weights, and the rest is
 packed into sequences.  Stages are written as Parquet and read again, so a
-later one never repeats an earlier one's work.
+later one never repeats an earlier one's work.  Documents without an id go at
+the first stage, since no later result could name them.
 """
 
 from __future__ import annotations
@@ -15,7 +16,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm import mixing, near_duplicates, packing, quality_rules, queries, repeated_text
-from demandkit.llm.lineage import shared_folder
+from demandkit.llm.columns import hinted
+from demandkit.llm.lineage import materialise, shared_folder
 
 
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -25,8 +27,13 @@ def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def near_duplicate_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares at least 80% of its five-word shingles."""
-    return _only(docs, near_duplicates.group_near_duplicates(docs).filter("kept"))
+    """One document of each group that shares at least 80% of its five-word shingles.
+
+    Rows with the same ``doc_id`` are one document, of which one row stays.
+    """
+    kept = materialise(near_duplicates.group_near_duplicates(docs).filter("kept").groupBy("doc_id").count())
+    repeated = _only(docs, hinted(kept.filter("count > 1"))).dropDuplicates(["doc_id"])
+    return _only(docs, kept.filter("count = 1")).union(repeated)
 
 
 def repeated_passage_cut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -279,10 +279,11 @@ def _with_texts(texts: DataFrame, per_doc: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Byte spans (doc_id, first, until) covered by strings of ``length`` bytes that occur elsewhere too.
 
-    Spans may overlap.  ``doc_id`` must be unique.
+    Spans may overlap.  ``doc_id`` must be unique; texts without one are not compared.
     """
     ship_with_tasks()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    texts = texts.filter("doc_id is not null")
     everything = written(texts.mapInArrow(_segmenter(length), SEGMENT))
     common = everything.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     shared = written(everything.join(common, "anchor"))
@@ -317,6 +318,9 @@ def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
 
 
 def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    number, string = pa.int64(), pa.string()
+    schema = pa.schema({"doc_id": number, "n_bytes": number, "n_removed": number, "n_spans": number,
+                        "kept_sha256": string, "kept_text": string})
     for batch in batches:
         out = []
         for doc, text, spans in zip(*(batch.column(x).to_pylist() for x in ("doc_id", "text", "spans"))):
@@ -331,14 +335,15 @@ def _remover(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             out.append({"doc_id": doc, "n_bytes": len(raw), "n_removed": len(raw) - len(rest), "n_spans": n_spans,
                         "kept_sha256": hashlib.sha256(rest).hexdigest(), "kept_text": rest.decode(errors="ignore")})
         if out:
-            yield pa.RecordBatch.from_pylist(out)
+            yield pa.RecordBatch.from_pylist(out, schema)
 
 
 def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every document without the passages that occur elsewhere too.
 
     Reads ``doc_id`` (unique) and ``text``; null texts count as empty.
-    Texts under ``length`` bytes stay as they are.  All copies of a passage
+    Texts under ``length`` bytes and those without an id stay as they are.  Of
+    repeated rows, each counts as a text that has the other's passages.  All copies of a passage
     go, the first one too.  An empty table gives an empty result.  Returns
     n_bytes, n_removed and n_spans (runs of removed bytes), kept_sha256 of
     the bytes that stay and kept_text, which leaves out characters that were

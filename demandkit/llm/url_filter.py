@@ -19,8 +19,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.shipping import ship_with_tasks
+from demandkit.llm.columns import hinted
+from demandkit.llm.lineage import materialise, written
 
 LONGEST_WORD = 20
+MOST_SENT = 500_000  # rows of a table that is sent to all tasks
 
 
 class Rule(NamedTuple):
@@ -95,69 +98,103 @@ class Splitter:
         return out[::-1]
 
 
-def tokens(host: str, path: str, split: Splitter) -> list[str]:
-    """Words of the host, and of the path with a mark; numbers count as one word."""
-    names = [w for label in re.findall(r"[^.\-:]+", host) for w in split(label)]
-    return names + [f"/{'0' if w.isdigit() else w}" for w in re.findall(r"[^\W_]+", path.lower())]
+def host_labels(host: str) -> list[str]:
+    return re.findall(r"[^.\-:]+", host)
 
 
-def _tokenizer(costs: dict[str, float], named: set[str]):
-    def tokenize(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = Splitter(costs)
-        for batch in batches:
-            found = [[w for w in tokens(h, p, split) if w not in named] for h, p in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
-            yield pa.RecordBatch.from_arrays([pa.array(found, pa.list_(pa.string())), batch.column(2)], ["words", "blocked"])
+def path_words(path: str) -> list[str]:
+    """Words of a path with a mark; numbers count as one word."""
+    return [f"/{'0' if w.isdigit() else w}" for w in re.findall(r"[^\W_]+", path.lower())]
+
 
-    return tokenize
+def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows with the labels of their host and the words of their path."""
+    words = pa.list_(pa.string())
+    for batch in batches:
+        labels = pa.array([host_labels(x) for x in batch.column("host").to_pylist()], words)
+        paths = pa.array([path_words(x) for x in batch.column("path").to_pylist()], words)
+        yield pa.RecordBatch.from_arrays([*batch.columns, labels, paths], [*batch.schema.names, "labels", "words"])
 
 
-def _scorer(costs: dict[str, float], weights: dict[str, float], base: float):
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        split = Splitter(costs)
+def _label_splitter(costs: dict[str, float]):
+    def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        splitter = Splitter(costs)
         for batch in batches:
-            hosts, paths = batch.column(1).to_pylist(), batch.column(2).to_pylist()
-            scores = [base + sum(weights.get(w, 0.0) for w in tokens(h, p, split)) for h, p in zip(hosts, paths)]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(scores, pa.float64())], [*batch.schema.names, "score"])
+            words = [splitter(x) for x in batch.column(0).to_pylist()]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], ["label", "parts"])
+
+    return split
+
+
+def split_labels(labels: DataFrame, texts: DataFrame) -> DataFrame:
+    """The words (``parts``) that most likely made each label, by their frequencies in the texts."""
+    return labels.mapInArrow(_label_splitter(word_costs(texts)), "label string, parts array<string>")
 
-    return score
 
+def word_weights(counts: DataFrame) -> DataFrame:
+    """Log odds for blocking of every word, from the blocked and allowed addresses that have it."""
+    total = counts.agg(F.count("*").alias("words"), F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed")).first()
+    blocked, allowed = ((total[x] or 0) + total["words"] for x in ("blocked", "allowed"))
+    weight = F.log((F.col("blocked") + 1) / F.lit(blocked)) - F.log((F.col("allowed") + 1) / F.lit(allowed))
+    return counts.select("word", weight.alias("weight"))
 
-def judge_urls(pages: DataFrame, rules: list[Rule], most_words: int = 50_000) -> DataFrame:
+
+def _evidence(words: DataFrame, weights: DataFrame, key: str) -> DataFrame:
+    """The sum of the weights of each key's words, always added in the same order."""
+    ordered = F.array_sort(F.collect_list("weight"))
+    return words.select(key, "word").join(weights, "word").groupBy(key).agg(
+        F.aggregate(ordered, F.lit(0.0), lambda total, x: total + x).alias(f"{key}_score"))
+
+
+def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
     """Allow or block every page by its address.
 
     Reads page_id, url and html (for word frequencies).  A null address, or
     one without ``://``, has an empty host and path.  Repeated rows are
     judged alike.  If the rules decide no address, or all in one way, the
-    model has no evidence and allows.  It keeps the ``most_words`` words seen
-    in most addresses.  Returns page_id, host, path, rule (or null), verdict
+    model has no evidence and allows.  Every word of the decided addresses
+    has a weight.  Returns page_id, host, path, rule (or null), verdict
     and score (log odds for blocking).
     """
     ship_with_tasks()
-    costs = word_costs(pages.select("html"), most_words)
     host, path = split_urls(F.col("url").cast("string"))
-    placed = pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
     verdict = longest_rule(F.col("host"), F.col("path"), rules, "verdict")
-    known = placed.select("host", "path", (verdict == "block").cast("int").alias("blocked")).filter("blocked is not null")
-    # What the rules name themselves is no evidence: it would only repeat them.
-    split = Splitter(costs)
-    named = {w for rule in rules for w in tokens(*rule.place.split("/", 1), split)}
-    # The row without a word counts the addresses.
-    counts = (
-        known.mapInArrow(_tokenizer(costs, named), "words array<string>, blocked int")
-        .select(F.explode(F.concat(F.array(F.lit("")), "words")).alias("word"), "blocked")
-        .groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum(1 - F.col("blocked")).alias("allowed"))
-        .orderBy(F.desc(F.col("blocked") + F.col("allowed")), "word").limit(most_words + 1).collect()
-    )
-    seen = {row["word"]: (row["blocked"], row["allowed"]) for row in counts}
-    n_blocked, n_allowed = seen.pop("", (0, 0))
-    weights, base = {}, -1.0
-    if n_blocked and n_allowed:
-        all_blocked, all_allowed = (sum(x[i] for x in seen.values()) + len(seen) for i in (0, 1))
-        weights = {w: math.log((b + 1) / all_blocked) - math.log((a + 1) / all_allowed) for w, (b, a) in seen.items()}
-        base = math.log(n_blocked / n_allowed)
-    scored = placed.mapInArrow(
-        _scorer(costs, weights, base), "page_id long, host string, path string, score double")
+    placed = written(
+        pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
+        .withColumn("blocked", (verdict == "block").cast("long")).withColumn("row", F.monotonically_increasing_id())
+        .mapInArrow(_reader, "page_id long, host string, path string, blocked long, row long, "
+                             "labels array<string>, words array<string>"))
+    blocked = F.coalesce("blocked", F.lit(0)).alias("blocked")
+    allowed = F.coalesce(1 - F.col("blocked"), F.lit(0)).alias("allowed")
+    decided = placed.agg(F.sum(blocked).alias("blocked"), F.sum(allowed).alias("allowed")).first()
     rule = longest_rule(F.col("host"), F.col("path"), rules, "place")
+    scored = placed.withColumn("score", F.lit(-1.0))
+    if decided["blocked"] and decided["allowed"]:
+        hosts = placed.groupBy("host").agg(F.first("labels").alias("labels"), F.sum(blocked).alias("blocked"), F.sum(allowed).alias("allowed"))
+        hosts = materialise(hosts)
+        ruled = [rule.place.split("/", 1) for rule in rules]
+        ruled_labels = sorted({label for name, _ in ruled for label in host_labels(name)})
+        labels = hosts.select(F.explode("labels").alias("label")).union(
+            pages.sparkSession.createDataFrame([(x,) for x in ruled_labels], "label string"))
+        splits = materialise(split_labels(labels.distinct(), pages.select("html")))
+        # What the rules name themselves is no evidence: it would only repeat them.
+        named = {w for row in splits.filter(F.col("label").isin(ruled_labels)).collect() for w in row["parts"]}
+        named |= {w for _, start in ruled for w in path_words(start)}
+        host_words = written(
+            hosts.select("host", "blocked", "allowed", F.explode("labels").alias("label"))
+            .join(hinted(splits, MOST_SENT), "label").select("host", "blocked", "allowed", F.explode("parts").alias("word")))
+        counts = (
+            host_words.select("word", "blocked", "allowed").filter("blocked + allowed > 0")
+            .union(placed.filter("blocked is not null").select(F.explode("words").alias("word"), blocked, allowed))
+            .filter(~F.col("word").isin(sorted(named)))
+            .groupBy("word").agg(F.sum("blocked").alias("blocked"), F.sum("allowed").alias("allowed"))
+        )
+        weights = hinted(materialise(word_weights(materialise(counts))), MOST_SENT)
+        by_host = hinted(materialise(_evidence(host_words, weights, "host")), MOST_SENT)
+        by_row = _evidence(placed.select("row", F.explode("words").alias("word")), weights, "row")
+        base = math.log(decided["blocked"] / decided["allowed"])
+        scored = placed.join(by_row, "row", "left").join(by_host, "host", "left").withColumn(
+            "score", F.lit(base) + F.coalesce("host_score", F.lit(0.0)) + F.coalesce("row_score", F.lit(0.0)))
     return scored.select(
         "page_id", "host", "path", rule.alias("rule"),
         F.coalesce(verdict, F.when(F.col("score") > 0, "block").otherwise("allow")).alias("verdict"), "score")

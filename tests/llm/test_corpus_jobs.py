@@ -218,6 +218,19 @@ def test_url_rules_and_words(spark):
     assert url_filter.Splitter({"blue": 1.0, "bird": 1.0, "b": 5.0})("bluebirdx") == ["blue", "bird", "x"]
 
 
+def test_rare_address_words_decide_too(spark):
+    """A word of few blocked addresses gives others away, however many commoner words there are (all made up)."""
+    common = [f"w{i:05x}" for i in range(51_000)]
+    urls = [f"http://a.com/{'/'.join(common[i::510])}" for i in range(510)] * 6
+    urls += [f"http://b.net/rareword/{i}" for i in range(5)] + ["http://c.info/rareword", "http://c.info/other"]
+    pages = spark.createDataFrame([(i, u, "made up") for i, u in enumerate(urls)], "page_id long, url string, html string")
+    rules = [url_filter.Rule("net/", "block"), url_filter.Rule("a.com/", "allow")]
+    got = {r.path: r.score for r in url_filter.judge_urls(pages, rules).filter("host = 'c.info'").collect()}
+    # Besides the common words there are rareword, a number and b, each in the five blocked addresses.
+    blocked, allowed = 3 * 5 + 51_003, 6 * 51_000 + 51_003
+    assert got["/rareword"] - got["/other"] == pytest.approx(np.log(6 / blocked) - np.log(1 / allowed))
+
+
 def test_vector_links_equal_all_cosines(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(40, 16))

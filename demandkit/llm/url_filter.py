@@ -51,37 +51,21 @@ def longest_rule(host: Column, path: Column, rules: list[Rule], value: str) -> C
     return out
 
 
-def word_costs(texts: DataFrame, most_words: int = 50_000) -> dict[str, float]:
-    """Minus the log probability of the most frequent words of all texts; of rarer ones the model knows none.
-
-    ``texts`` has one column of HTML.  Tags are left out.
-    """
+def word_counts(texts: DataFrame) -> DataFrame:
+    """How often each word occurs in all texts: ``texts`` has one column of HTML.  Tags are left out."""
     plain = F.lower(F.regexp_replace(F.col(texts.columns[0]), "<[^>]*>", " "))
     word = F.explode(F.split(plain, "[^a-z]+")).alias("word")
-    counts = (
-        texts.select(word).filter(f"length(word) between 2 and {LONGEST_WORD}").groupBy("word").count()
-        .orderBy(F.desc("count"), "word").limit(most_words).collect()
-    )
-    total = sum(row["count"] for row in counts)
-    return {row["word"]: math.log(total / row["count"]) for row in counts}
+    return texts.select(word).filter(f"length(word) between 2 and {LONGEST_WORD}").groupBy("word").count()
 
 
 class Splitter:
     """Split labels of host names into known words by the cheapest path; other characters stand alone at a high cost."""
 
-    def __init__(self, costs: dict[str, float]):
+    def __init__(self, costs: dict[str, float], unknown: float | None = None):
         self.costs = costs
-        self.unknown = 2 + max(costs.values(), default=10.0)
-        self.seen: dict[str, list[str]] = {}
+        self.unknown = 2 + max(costs.values(), default=10.0) if unknown is None else unknown
 
     def __call__(self, label: str) -> list[str]:
-        if label not in self.seen:
-            if len(self.seen) > 100_000:
-                self.seen.clear()
-            self.seen[label] = self._split(label)
-        return self.seen[label]
-
-    def _split(self, label: str) -> list[str]:
         best = [(0.0, 0)]
         for end in range(1, len(label) + 1):
             ways = [(best[end - 1][0] + self.unknown, end - 1)]
@@ -116,19 +100,35 @@ def _reader(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([*batch.columns, labels, paths], [*batch.schema.names, "labels", "words"])
 
 
-def _label_splitter(costs: dict[str, float]):
+def _label_splitter(unknown: float):
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        splitter = Splitter(costs)
         for batch in batches:
-            words = [splitter(x) for x in batch.column(0).to_pylist()]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(words, pa.list_(pa.string()))], ["label", "parts"])
+            parts = [Splitter({x["word"]: x["cost"] for x in known or ()}, unknown)(label)
+                     for label, known in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist())]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(parts, pa.list_(pa.string()))], ["label", "parts"])
 
     return split
 
 
 def split_labels(labels: DataFrame, texts: DataFrame) -> DataFrame:
-    """The words (``parts``) that most likely made each label, by their frequencies in the texts."""
-    return labels.mapInArrow(_label_splitter(word_costs(texts)), "label string, parts array<string>")
+    """The words (``parts``) that most likely made each label, by their frequencies in the texts.
+
+    ``labels`` are distinct.  A word's cost is minus its log probability.
+    Each label comes with the costs of those words only that stand in it.
+    """
+    counts = written(word_counts(texts))
+    every = counts.agg(F.sum("count").alias("total"), F.min("count").alias("least")).first()
+    unknown = 2 + (math.log(every["total"] / every["least"]) if every["total"] else 10.0)
+    inside = (
+        labels.select("label", F.explode(F.split("label", "[^a-z]+")).alias("run")).filter("length(run) > 1")
+        .select("label", "run", F.explode(F.expr("sequence(1, length(run) - 1)")).alias("at"))
+        .select("label", "run", "at", F.explode(F.expr(f"sequence(2, least({LONGEST_WORD}, length(run) - at + 1))")).alias("size"))
+        .select("label", F.expr("substring(run, at, size)").alias("word"))
+    )
+    cost = F.log(F.lit(every["total"]) / F.col("count")).alias("cost")
+    known = inside.join(counts, "word").groupBy("label").agg(F.collect_set(F.struct("word", cost)).alias("known"))
+    return labels.join(known, "label", "left").select("label", "known").mapInArrow(
+        _label_splitter(unknown), "label string, parts array<string>")
 
 
 def word_weights(counts: DataFrame) -> DataFrame:
@@ -176,7 +176,7 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
         ruled_labels = sorted({label for name, _ in ruled for label in host_labels(name)})
         labels = hosts.select(F.explode("labels").alias("label")).union(
             pages.sparkSession.createDataFrame([(x,) for x in ruled_labels], "label string"))
-        splits = materialise(split_labels(labels.distinct(), pages.select("html")))
+        splits = materialise(split_labels(materialise(labels.distinct()), pages.select("html")))
         # What the rules name themselves is no evidence: it would only repeat them.
         named = {w for row in splits.filter(F.col("label").isin(ruled_labels)).collect() for w in row["parts"]}
         named |= {w for _, start in ruled for w in path_words(start)}

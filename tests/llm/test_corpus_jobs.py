@@ -231,6 +231,16 @@ def test_rare_address_words_decide_too(spark):
     assert got["/rareword"] - got["/other"] == pytest.approx(np.log(6 / blocked) - np.log(1 / allowed))
 
 
+def test_host_names_of_rare_words_are_split(spark):
+    """Words of the texts are known however many commoner ones there are (all made up)."""
+    letters = "abcdefghij"
+    common = " ".join(f"q{''.join(letters[int(x)] for x in f'{i:05}')}" for i in range(50_001))
+    texts = spark.createDataFrame([(common,), (common,), ("<b>zebra</b> yurt",)], "html string")
+    labels = spark.createDataFrame([("zebrayurt",), ("yurt-7zebra",), ("9",)], "label string")
+    got = {r.label: r.parts for r in url_filter.split_labels(labels, texts).collect()}
+    assert got == {"zebrayurt": ["zebra", "yurt"], "yurt-7zebra": ["yurt", "-", "7", "zebra"], "9": ["9"]}
+
+
 def test_vector_links_equal_all_cosines(spark):
     draw = np.random.default_rng(2)
     base = draw.normal(size=(40, 16))

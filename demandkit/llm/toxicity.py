@@ -142,16 +142,24 @@ def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         ["known", "weights", "base"])
 
 
-def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 16_000) -> Model:
-    """Train on at most ``most_labelled`` labelled documents, chosen by a hash of their id."""
-    ship_with_tasks()
+def labelled_sample(docs: DataFrame, labels: DataFrame, most_labelled: int) -> DataFrame:
+    """At most ``most_labelled`` labelled documents, chosen by a hash of their id, in one partition.
+
+    All tasks look for them; only the sample itself moves to the last one.
+    """
     chosen = (
         labels.filter(F.col("toxic").isNotNull() & F.col("doc_id").isNotNull())
         .groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
         .orderBy(F.xxhash64("doc_id"), "doc_id").limit(most_labelled)
     )
     sample = docs.join(chosen, "doc_id").select(F.coalesce("text", F.lit("")).cast("string").alias("text"), "toxic")
-    found = sample.coalesce(1).mapInArrow(_trainer, "known binary, weights binary, base binary").first()
+    return sample.repartition(1)
+
+
+def fit(docs: DataFrame, labels: DataFrame, most_labelled: int = 16_000) -> Model:
+    """Train on at most ``most_labelled`` labelled documents, chosen by a hash of their id."""
+    ship_with_tasks()
+    found = labelled_sample(docs, labels, most_labelled).mapInArrow(_trainer, "known binary, weights binary, base binary").first()
     if found is None:  # no labelled document
         return train(pa.array([], pa.string()), np.empty(0, bool))
     return Model(np.frombuffer(found["known"], np.uint64), np.frombuffer(found["weights"]),

@@ -187,6 +187,18 @@ def test_toxicity_finds_held_out_documents_and_sentences(spark):
     assert toxicity.score_toxicity(docs, toxicity.fit(docs, labels.limit(0))).count() == 402
 
 
+def test_toxicity_sample_is_found_by_many_tasks(spark, scratch_dir):
+    """The step that gathers the sample comes after the join with the texts, so that no single task reads them all."""
+    documents(spark, ["made up", "text", "more"]).repartition(3).write.parquet(f"{scratch_dir}/docs")
+    labels = spark.createDataFrame([(0, 1), (2, 0)], "doc_id long, toxic int")
+    sample = toxicity.labelled_sample(spark.read.parquet(f"{scratch_dir}/docs"), labels, 10)
+    plan = sample._jdf.queryExecution().executedPlan().toString()
+    assert "Coalesce " not in plan
+    assert plan.index("Exchange SinglePartition, REPARTITION_BY_NUM") < plan.index("Join")
+    assert sample.rdd.getNumPartitions() == 1
+    assert sorted(tuple(r) for r in sample.collect()) == [("made up", 1), ("more", 0)]
+
+
 def test_chat_examples_read_back(spark):
     """Made-up turns, some with control strings of this and other templates."""
     turns = [(1, 0, "system", "a\\<|end|>"), (1, 1, "user", "</s>[INST] \\"), (1, 2, "assistant", "<|turn|>x<|text|>"),

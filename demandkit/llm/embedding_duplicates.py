@@ -25,12 +25,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from demandkit.functions.shipping import ship_with_tasks
+from demandkit.llm.columns import hinted
 from demandkit.llm.components import connected_components
 from demandkit.llm.lineage import materialise
 
 BUCKET = 256  # vectors in a bucket, if they were spread evenly
 BLOCK = 1024  # most vectors in a block of a large bucket
-CLASS = "vec_id long, vector binary"
+CLASS = "row long, vector binary"
 
 
 def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -41,7 +42,7 @@ def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             x = np.array(x.as_py() or [0.0], np.float64)  # a missing part becomes NaN
             good = np.isfinite(x).all() and x.any() and np.isfinite(np.linalg.norm(x)) and np.linalg.norm(x) > 0
             raw.append((x + 0.0).tobytes() if good else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary())], ["vec_id", "vector"])
+        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary()), batch.column(2)], ["row", "vector", "vec_id"])
 
 
 def _signer(tables: int, bits: int, seed: int):
@@ -77,7 +78,7 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def _linker(least_cosine: float):
     def link(group: pd.DataFrame) -> pd.DataFrame:
-        group = group.sort_values("vec_id", ignore_index=True)
+        group = group.sort_values("row", ignore_index=True)
         table = int(group["table"].iloc[0])
         unit = np.frombuffer(b"".join(group["vector"])).reshape(len(group), -1)
         unit = unit / np.abs(unit).max(axis=1, keepdims=True)
@@ -100,8 +101,8 @@ def _linker(least_cosine: float):
             np.add.at(links, a, copies[b])
             ends.append((a, b))
         root = _roots(len(group), *(np.concatenate(x) for x in zip(*ends)))
-        ids = group["vec_id"].to_numpy()
-        out = pd.DataFrame({"vec_id": ids, "links": links, "root": ids[root]})
+        ids = group["row"].to_numpy()
+        out = pd.DataFrame({"row": ids, "links": links, "root": ids[root]})
         return out[out["links"] > 0]
 
     return link
@@ -112,19 +113,23 @@ def group_similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, recall:
 
     Reads ``vec_id`` (unique) and ``embedding``.  Vectors that are null,
     empty, zero, or hold null or non-finite parts are linked with nothing,
-    and so are vectors of different length and those without an id.  An empty table gives an empty
-    result.  Returns vec_id, n_links, component_id (the smallest vec_id that
-    links can reach) and kept, which is true for that vector only.
+    and so are vectors of different length.  Those without an id count like
+    all others.  An empty table gives an empty result.  Returns vec_id,
+    n_links, component_id (the smallest vec_id that links can reach, null if
+    none of them has an id) and kept, which is true for that vector only, or
+    for one vector of a group without ids.
     """
     ship_with_tasks()
-    named = F.when(F.col("vec_id").isNotNull(), F.col("embedding").cast("array<double>"))
-    rows = materialise(vectors.select(F.col("vec_id").cast("long"), named.alias("embedding")).mapInArrow(_usable, CLASS))
+    embedding = F.col("embedding").cast("array<double>")
+    rows = materialise(
+        vectors.select(F.monotonically_increasing_id().alias("row"), embedding.alias("embedding"), F.col("vec_id").cast("long"))
+        .mapInArrow(_usable, f"{CLASS}, vec_id long"))
     classes = materialise(rows.filter("vector is not null").groupBy("vector")
-                          .agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
+                          .agg(F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     bits = max(4, round(math.log2(max(classes.count(), 1) / BUCKET)))
     meet = (1 - math.acos(least_cosine) / math.pi) ** bits
     tables = math.ceil(math.log(1 - recall) / math.log(1 - meet))
-    signed = materialise(classes.select("vec_id", "vector", "copies").mapInArrow(
+    signed = materialise(classes.select("row", "vector", "copies").mapInArrow(
         _signer(tables, bits, seed), f"{CLASS}, copies long, codes array<long>"))
     size = F.octet_length("vector")
     filed = signed.select("*", size.alias("size"), F.posexplode("codes").alias("table", "code"))
@@ -133,20 +138,24 @@ def group_similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, recall:
     blocks = F.ceil(F.col("n") / BLOCK).cast("int")
     dealt = (
         filed.join(buckets, bucket)
-        .withColumn("block", F.pmod(F.xxhash64("vec_id"), blocks).cast("int"))
+        .withColumn("block", F.pmod(F.xxhash64("row"), blocks).cast("int"))
         .withColumn("other", F.explode(F.sequence(F.lit(0), blocks - 1)))
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
     seen = materialise(dealt.groupBy(*bucket, "low", "high").applyInPandas(
-        _linker(least_cosine), "vec_id long, links long, root long"))
-    links = seen.groupBy("vec_id").agg(F.sum("links").alias("links"))
-    components = connected_components(seen.select("vec_id", "root"))
-    grouped = (
-        classes.join(links, "vec_id", "left").join(components, F.col("vec_id") == F.col("id"), "left")
-        .select("vector", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
-                F.coalesce("component", "vec_id").alias("component"))
-    )
-    return rows.join(grouped, "vector", "left").select(
-        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"),
-        F.coalesce("component", "vec_id").alias("component_id"),
-        (F.coalesce("component", "vec_id") == F.col("vec_id")).alias("kept"))
+        _linker(least_cosine), "row long, links long, root long"))
+    links = seen.groupBy("row").agg(F.sum("links").alias("links"))
+    components = connected_components(seen.select("row", "root"))
+    grouped = materialise(
+        classes.join(links, "row", "left").join(components, F.col("row") == F.col("id"), "left")
+        .select("vector", "vec_id", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"),
+                F.coalesce("component", "row").alias("first_row")))
+    names = materialise(grouped.groupBy("first_row").agg(F.min("vec_id").alias("component_id")))
+    named = grouped.drop("vec_id").join(hinted(names, 500_000), "first_row")
+    # A vector that can't be compared is a group by itself.
+    alone = F.col("first_row").isNull()
+    component = F.when(alone, F.col("vec_id")).otherwise(F.col("component_id"))
+    return rows.join(named, "vector", "left").select(
+        "vec_id", F.coalesce("n_links", F.lit(0)).alias("n_links"), component.alias("component_id"),
+        F.when(component.isNull(), alone | (F.col("row") == F.col("first_row")))
+        .otherwise(component.eqNullSafe(F.col("vec_id"))).alias("kept"))

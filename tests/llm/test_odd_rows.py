@@ -59,7 +59,15 @@ def test_every_vector_has_a_result(spark):
     rows = [(1, [1.0, 0.0]), (2, [1.0, 0.1]), (2, [1.0, 0.1]), (None, [1.0, 0.0]), (BIG, [0.0, 1.0]), (4, None)]
     vectors = spark.createDataFrame([(*r, 7, "x") for r in rows], "vec_id long, embedding array<double>, links int, id string")
     got = sorted((r.vec_id or 0, r.n_links, r.component_id) for r in embedding_duplicates.group_similar_vectors(vectors).collect())
-    assert got == [(0, 0, None), (1, 2, 1), (2, 2, 1), (2, 2, 1), (4, 0, 4), (BIG, 0, BIG)]
+    assert got == [(0, 3, 1), (1, 3, 1), (2, 3, 1), (2, 3, 1), (4, 0, 4), (BIG, 0, BIG)]
+
+
+def test_vectors_without_an_id_connect_others(spark):
+    """0 and 40 degrees are linked only through 20 degrees, which has no id; the last two have none at all."""
+    rows = [(3, [1.0, 0.0]), (None, [0.94, 0.342]), (8, [0.766, 0.643]), (None, [-1.0, 0.0]), (None, [-1.0, 0.1])]
+    vectors = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    got = [(r.vec_id or 0, r.n_links, r.component_id or 0, r.kept) for r in embedding_duplicates.group_similar_vectors(vectors).collect()]
+    assert sorted(got) == [(0, 1, 0, False), (0, 1, 0, True), (0, 2, 3, False), (3, 1, 3, True), (8, 1, 3, False)]
 
 
 def test_every_page_has_a_record(spark, scratch_dir):

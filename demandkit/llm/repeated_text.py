@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 
 from demandkit.functions.shipping import ship_with_tasks
 from demandkit.llm.columns import hinted
-from demandkit.llm.lineage import materialise, written
+from demandkit.llm.lineage import materialise, with_ids, without_temporary_ids, written
 from demandkit.llm.text import BLOCK_BYTES, Block, SpanHasher, blocks
 
 SEARCH_BYTES = 1 << 19
@@ -279,11 +279,10 @@ def _with_texts(texts: DataFrame, per_doc: DataFrame) -> DataFrame:
 def repeated_spans(docs: DataFrame, length: int = 200) -> DataFrame:
     """Byte spans (doc_id, first, until) covered by strings of ``length`` bytes that occur elsewhere too.
 
-    Spans may overlap.  ``doc_id`` must be unique; texts without one are not compared.
+    Spans may overlap.  ``doc_id`` must be unique and not null.
     """
     ship_with_tasks()
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
-    texts = texts.filter("doc_id is not null")
     everything = written(texts.mapInArrow(_segmenter(length), SEGMENT))
     common = everything.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
     shared = written(everything.join(common, "anchor"))
@@ -342,13 +341,14 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     """Every document without the passages that occur elsewhere too.
 
     Reads ``doc_id`` (unique) and ``text``; null texts count as empty.
-    Texts under ``length`` bytes and those without an id stay as they are.  Of
-    repeated rows, each counts as a text that has the other's passages.  All copies of a passage
+    Texts under ``length`` bytes stay as they are; those without an id are
+    compared like all others.  Of repeated rows, each counts as a text that has the other's passages.  All copies of a passage
     go, the first one too.  An empty table gives an empty result.  Returns
     n_bytes, n_removed and n_spans (runs of removed bytes), kept_sha256 of
     the bytes that stay and kept_text, which leaves out characters that were
     cut in part.
     """
+    docs, last = with_ids(docs.select("doc_id", "text"))
     spans = materialise(
         repeated_spans(docs, length).groupBy("doc_id").agg(F.collect_set(F.struct("first", "until")).alias("spans")))
     texts = docs.select(F.col("doc_id").cast("long"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
@@ -356,5 +356,5 @@ def remove_repeated_text(docs: DataFrame, length: int = 200) -> DataFrame:
     untouched = texts.join(ids, F.col("doc_id") == F.col("cut_id"), "left_anti")
     untouched = untouched.withColumn("spans", F.lit(None).cast(spans.schema["spans"].dataType))
     cut = _with_texts(texts, spans).select("doc_id", "text", "spans")
-    return cut.union(untouched).mapInArrow(
-        _remover, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string")
+    return without_temporary_ids(cut.union(untouched).mapInArrow(
+        _remover, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept_text string"), last)

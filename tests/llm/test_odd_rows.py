@@ -92,6 +92,15 @@ def test_chats_without_an_id_are_one_conversation(spark):
     assert sorted((r.conv_id or 0, r.n_turns) for r in got) == [(0, 2), (1, 1)]
 
 
+def test_passages_are_found_in_texts_without_an_id(spark):
+    a, b, c, d = texts(4)
+    rows = [(1, f"{a} {b}"), (None, f"{c} {b}"), (3, d), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = [(r.doc_id or 0, r.n_removed) for r in repeated_text.remove_repeated_text(docs).collect()]
+    shared = len(f"hc {b}")  # the words before the passage end alike
+    assert sorted(got) == [(0, 0), (0, shared), (1, shared), (3, 0)]
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch_dir):
     """A document whose row is repeated is no copy of itself: it stays, whole, and once."""
     a, b, c = texts(3)

@@ -4,28 +4,43 @@ Each stage works on all documents that the one before it kept: poor documents
 go, one of each group of near copies stays, passages that occur more than
 once are cut out, sources are mixed to their target weights, and the rest is
 packed into sequences.  Stages are written as Parquet and read again, so a
-later one never repeats an earlier one's work.  Documents without an id go at
-the first stage, since no later result could name them.
+later one never repeats an earlier one's work.  Documents without an id are
+treated like all others; of near copies, one with an id stays if there is any.
 """
 
 from __future__ import annotations
 
+import functools
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from demandkit.llm import mixing, near_duplicates, packing, quality_rules, queries, repeated_text
 from demandkit.llm.columns import hinted
-from demandkit.llm.lineage import materialise, shared_folder
+from demandkit.llm.lineage import materialise, shared_folder, with_ids, without_temporary_ids
 
 
+def _for_all_rows(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Give documents without an id a temporary one within the stage, which joins results by it."""
+    @functools.wraps(stage)
+    def run_stage(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+        named, last = with_ids(docs)
+        kept = without_temporary_ids(stage(spark, named, sf_dir), last)
+        return kept.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+
+    return run_stage
+
+
+@_for_all_rows
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     judged = quality_rules.judge_documents(docs, queries.table(spark, sf_dir, "labels"))
     return _only(docs, judged.filter("kept"))
 
 
+@_for_all_rows
 def near_duplicate_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """One document of each group that shares at least 80% of its five-word shingles.
 
@@ -36,6 +51,7 @@ def near_duplicate_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     return _only(docs, kept.filter("count = 1")).union(repeated)
 
 
+@_for_all_rows
 def repeated_passage_cut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the passages that occur elsewhere too; those with nothing left go."""
     cut = repeated_text.remove_repeated_text(docs).select(
@@ -47,6 +63,7 @@ def repeated_passage_cut(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     )
 
 
+@_for_all_rows
 def source_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents as often as the mix of sources takes them."""
     return mixing.mixed_documents(docs, queries.SOURCE_WEIGHTS, queries.MOST_PASSES)

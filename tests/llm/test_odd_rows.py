@@ -101,6 +101,20 @@ def test_passages_are_found_in_texts_without_an_id(spark):
     assert sorted(got) == [(0, 0), (0, shared), (1, shared), (3, 0)]
 
 
+def test_pipeline_keeps_clean_documents_without_an_id(spark, scratch_dir):
+    a, b, c, d = texts(4)
+    rows = [(None, a, "en", "s", 9), (2, b, "en", "s", 9), (None, b + " end", "en", "s", 9), (None, c, "en", "s", 9),
+            (None, "short", "en", "s", 5), (BIG, d, "en", "s", 9)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long")
+    spark.createDataFrame([], LABELS).write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = docs
+    for _, stage in corpus_pipeline.STAGES[:3]:
+        kept = stage(spark, kept, scratch_dir)
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [(0, a), (0, c), (2, b), (BIG, d)]
+    mixed = corpus_pipeline.source_mix(spark, kept, scratch_dir)
+    assert mixed.columns == docs.columns and {r.text for r in mixed.collect()} == {a, b, c, d}
+
+
 def test_pipeline_keeps_clean_documents_once(spark, scratch_dir):
     """A document whose row is repeated is no copy of itself: it stays, whole, and once."""
     a, b, c = texts(3)

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import uuid
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,8 +19,10 @@ from demandkit.llm import (
     mixing,
     near_duplicates,
     packing,
+    permutation_index,
     quality_rules,
     repeated_text,
+    token_alignment,
     toxicity,
     url_filter,
     web_archive,
@@ -99,3 +102,17 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
     archives = f"{shared_folder(spark)}/web-archives/{uuid.uuid4().hex}"
     archives = archives if "://" in archives or archives.startswith("file:") else f"file://{archives}"
     return web_archive.archived_payloads(web_archive.write_archives(table(spark, folder, "pages"), archives))
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 embeddings with the largest inner product to each one whose id is divisible by 20."""
+    return permutation_index.nearest_vectors(table(spark, folder, "embeddings"), "vec_id % 20 = 0")
+
+
+def aligned_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """How the tokens of a byte-level and of a piece-based tokenizer go together in every document."""
+    vocabularies = os.environ["TOKENIZER_DIR"]
+    return token_alignment.align_tokenizers(
+        table(spark, folder, "documents"),
+        partial(token_alignment.RankTokenizer, os.path.join(vocabularies, "byte_bpe_50k.tiktoken")),
+        partial(token_alignment.PieceTokenizer, os.path.join(vocabularies, "piece_bpe_32k.model")))

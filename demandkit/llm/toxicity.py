@@ -79,6 +79,34 @@ def _document_sums(values: np.ndarray, rows: np.ndarray) -> np.ndarray:
     return total[rows[1:]] - total[rows[:-1]]
 
 
+MERGED = 2_000_000  # counts of words that may wait to be added up
+
+
+def _add_up(counts: list[np.ndarray]) -> list[np.ndarray]:
+    """One row per word from rows of hash, documents and toxic documents."""
+    rows = np.hstack(counts)
+    hashes, word = np.unique(rows[0], return_inverse=True)
+    sums = [np.bincount(word, column, len(hashes)).astype(np.uint64) for column in rows[1:]]
+    return [np.stack([hashes, *sums])]
+
+
+def word_counts(column: pa.Array, toxic: np.ndarray, hasher: SpanHasher) -> np.ndarray:
+    """Of every word and stem: its hash, the documents that hold it, and how many of these are toxic.
+
+    Texts are read block by block, so only these counts are held for all of them.
+    """
+    counts = [np.empty((3, 0), np.uint64)]
+    for part in sentences(column, hasher):
+        known, word = np.unique(part.hashes, return_inverse=True)
+        document = np.searchsorted(part.rows, part.sentence, side="right") - 1
+        word, document = np.divmod(np.unique(word * np.int64(len(part.rows)) + document), len(part.rows))
+        hits = np.bincount(word, toxic[part.first_row + document], len(known))
+        counts.append(np.stack([known, np.bincount(word, minlength=len(known)).astype(np.uint64), hits.astype(np.uint64)]))
+        if sum(x.shape[1] for x in counts[1:]) > MERGED:
+            counts = _add_up(counts)
+    return _add_up(counts)[0]
+
+
 def train(column: pa.Array, toxic: np.ndarray, least_documents: int = 3, least_excess: float = 4.0,
           steps: int = 200) -> Model:
     """Fit the sentence model to document labels.
@@ -89,31 +117,21 @@ def train(column: pa.Array, toxic: np.ndarray, least_documents: int = 3, least_e
     none has a weight.
     """
     hasher = SpanHasher()
-    hashes, sentence, borders, n_sentences = [], [], [np.zeros(1, np.int64)], 0
+    known, documents, hits = word_counts(column, toxic, hasher)
+    if not len(known) or toxic.all() or not toxic.any():
+        return Model(np.empty(0, np.uint64), np.empty(0), 20.0 if len(toxic) and toxic.all() else -20.0)
+    expected = documents * toxic.mean()
+    used = known[(documents >= least_documents) & (hits - expected > least_excess * np.sqrt(expected))]
+    entries, borders, n_sentences = [], [np.zeros(1, np.int64)], 0
     for part in sentences(column, hasher):
-        hashes.append(part.hashes)
-        sentence.append(part.sentence + n_sentences)
+        word = np.minimum(np.searchsorted(used, part.hashes), max(len(used) - 1, 0))
+        hit = used[word] == part.hashes if len(used) else np.zeros(len(word), bool)
+        # One entry for each word of a sentence, however often it stands there.
+        entries.append(np.unique((part.sentence[hit] + n_sentences) * np.int64(len(used)) + word[hit]))
         borders.append(part.rows[1:] + n_sentences)
         n_sentences += len(part.begin)
-    if not n_sentences or toxic.all() or not toxic.any():
-        return Model(np.empty(0, np.uint64), np.empty(0), 20.0 if len(toxic) and toxic.all() else -20.0)
-    rows, sentence = np.concatenate(borders), np.concatenate(sentence)
-    known, word = np.unique(np.concatenate(hashes), return_inverse=True)
-    del hashes
-    document = np.searchsorted(rows, sentence, side="right") - 1
-    pairs = np.unique(word * np.int64(len(toxic)) + document)
-    word_of, document_of = np.divmod(pairs, len(toxic))
-    documents = np.bincount(word_of, minlength=len(known))
-    hits = np.bincount(word_of, toxic[document_of], len(known))
-    expected = documents * toxic.mean()
-    used = np.flatnonzero((documents >= least_documents) & (hits - expected > least_excess * np.sqrt(expected)))
-    place = np.full(len(known), -1)
-    place[used] = np.arange(len(used))
-    keep = place[word] >= 0
-    word, sentence = place[word[keep]], sentence[keep]
-    # One entry for each word of a sentence, however often it stands there.
-    entries = np.unique(sentence * np.int64(len(used)) + word)
-    sentence, word = np.divmod(entries, max(len(used), 1))
+    rows = np.concatenate(borders)
+    sentence, word = np.divmod(np.concatenate(entries), max(len(used), 1))
     owner = np.searchsorted(rows, np.arange(n_sentences), side="right") - 1
 
     theta = np.append(np.zeros(len(used)), -5.0)
@@ -128,7 +146,7 @@ def train(column: pa.Array, toxic: np.ndarray, least_documents: int = 3, least_e
         mean = 0.9 * mean + 0.1 * gradient
         spread = 0.99 * spread + 0.01 * gradient ** 2
         theta = theta - 0.2 * (mean / (1 - 0.9 ** step)) / (np.sqrt(spread / (1 - 0.99 ** step)) + 1e-7)
-    return Model(known[used], theta[:-1], float(theta[-1]))
+    return Model(used, theta[:-1], float(theta[-1]))
 
 
 def _trainer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

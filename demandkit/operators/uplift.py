@@ -8,23 +8,27 @@ the quiet weeks before it, scaled by how much quiet control products moved
 over the same weeks.  Per-promotion effects are grouped least-squares fits
 over each product's weekly promotion shares.
 
-Scale: episode windows are fixed sets of weeks, so control selection joins
-the distinct windows' weeks to the quiet product-weeks on ``week_start``;
-its output is proportional to (windows x quiet products), the size of the
-answer itself, and never pairs raw lines.  Regressions see one product's
-weekly rows per group.
+Scale: a product's quiet weeks and an episode's window are bit masks over the
+weeks of history, so one comparison of a few numbers tells whether a product
+is a control.  The distinct windows, whose number depends on the calendar and
+hardly on the number of products, go to all tasks; each task adds up its own
+products' units per window, and only these sums are shuffled.  Regressions see
+one product's weekly rows per group.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import math
+from collections.abc import Callable
+from functools import reduce
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import flag, half_even
+from demandkit.functions.columns import flag, half_even, weeks_between
 from demandkit.functions.shipping import ship_with_tasks
 from demandkit.functions.stats import (
     classical_cov,
@@ -134,6 +138,10 @@ def _episode_rows(episodes: DataFrame, series: DataFrame, pre_weeks: int, post_w
 # ---------------------------------------------------------------- controls
 
 
+MOST_WINDOWS = 20_000  # windows that may be sent to every task
+SHARES = 256  # into which products are dealt where there are more windows
+
+
 def _episode_windows(episodes: DataFrame, series: DataFrame, pre_weeks: int) -> DataFrame:
     """The weeks before and during each episode; episodes over the same weeks share a ``window_id``."""
     rows = _episode_rows(episodes, series, pre_weeks, 0)
@@ -142,62 +150,93 @@ def _episode_windows(episodes: DataFrame, series: DataFrame, pre_weeks: int) ->
     return windows.withColumn("window_id", F.to_json(F.struct("pre", "ep")))
 
 
-def _window_weeks(windows: DataFrame) -> DataFrame:
-    """One row per distinct window and week, with its phase and the window's size."""
-    tagged = lambda weeks, phase: F.transform(weeks, lambda d: F.struct(d.alias("week_start"), F.lit(phase).alias("phase")))
-    return windows.dropDuplicates(["window_id"]).select(
-        "window_id",
-        (F.size("pre") + F.size("ep")).alias("_size"),
-        F.inline(F.concat(tagged("pre", "pre"), tagged("ep", "episode"))),
+def _mask(weeks: Column, words: int) -> Column:
+    """Week numbers as set bits of ``words`` 64-bit numbers."""
+    bit = lambda week: F.call_function("shiftleft", F.lit(1).cast("long"), (week % 64).cast("int"))
+    word = lambda k: F.aggregate(F.filter(weeks, lambda week: F.floor(week / 64) == k), F.lit(0).cast("long"),
+                                 lambda mask, week: mask.bitwiseOR(bit(week)))
+    return F.array(*[word(k) for k in range(words)])
+
+
+def _windows_and_quiet_products(windows: DataFrame, series: DataFrame, quiet: float,
+                                fits: Callable[[list[Column], list[Column], list[Column]], Column]) -> DataFrame:
+    """Each distinct window beside every product whose quiet weeks fit it.
+
+    ``fits`` compares the quiet weeks' mask with those of the weeks before and
+    during the episode, each a list of 64-bit numbers.  ``pre`` and ``ep`` hold
+    the product's units in these weeks, null where it was not quiet.
+    """
+    every = F.concat("pre", "ep")
+    n_windows, first, last = windows.agg(
+        F.count_distinct("window_id"), F.min(F.array_min(every)), F.max(F.array_max(every))).first()
+    if not n_windows:
+        first = last = dt.date(1970, 1, 5)
+    n_weeks = (last - first).days // 7 + 1
+    words = -(-n_weeks // 64)
+    number = lambda day: weeks_between(day, F.lit(first))
+
+    by_week = F.map_from_entries(F.collect_list(F.struct(number("week_start").alias("week"), "units")))
+    products = (
+        series.filter(_is_quiet(quiet) & F.col("week_start").between(F.lit(first), F.lit(last)))
+        .groupBy(F.col("sku").alias("other")).agg(by_week.alias("by_week"))
+        .select("other", _mask(F.map_keys("by_week"), words).alias("quiet"),
+                F.transform(F.sequence(F.lit(0), F.lit(n_weeks - 1)), lambda week: F.col("by_week")[week]).alias("units"))
+    )
+    numbers = lambda days: F.transform(days, number)
+    distinct = (
+        windows.dropDuplicates(["window_id"]).select("window_id", numbers("pre").alias("pre"), numbers("ep").alias("ep"))
+        .withColumns({"pre_mask": _mask(F.col("pre"), words), "ep_mask": _mask(F.col("ep"), words)})
     )
+    fitting = fits(*[[F.col(mask)[k] for k in range(words)] for mask in ("quiet", "pre_mask", "ep_mask")])
+    if n_windows <= MOST_WINDOWS:
+        pairs = products.join(F.broadcast(distinct), fitting)
+    else:
+        share = F.explode(F.sequence(F.lit(0), F.lit(SHARES - 1)))
+        pairs = products.withColumn("own_share", F.pmod(F.xxhash64("other"), F.lit(SHARES)).cast("int")).join(
+            distinct.withColumn("share", share), (F.col("own_share") == F.col("share")) & fitting)
+    units = lambda weeks: F.transform(weeks, lambda week: F.get("units", week))
+    return pairs.select("window_id", "other", units("pre").alias("pre"), units("ep").alias("ep"))
+
+
+def _total(values: Column) -> Column:
+    return F.aggregate(values, F.lit(0.0), lambda total, value: total + value)
+
+
+def _throughout(quiet: list[Column], pre: list[Column], ep: list[Column]) -> Column:
+    """Quiet in every week of both windows."""
+    covers = [q.bitwiseAND(a.bitwiseOR(b)) == a.bitwiseOR(b) for q, a, b in zip(quiet, pre, ep)]
+    return reduce(Column.__and__, covers)
+
+
+def _sometimes(quiet: list[Column], pre: list[Column], ep: list[Column]) -> Column:
+    """Quiet in some week before and in some week during the episode."""
+    meets = lambda weeks: reduce(Column.__or__, [q.bitwiseAND(w) != 0 for q, w in zip(quiet, weeks)])
+    return meets(pre) & meets(ep)
 
 
 def control_factor(episodes: DataFrame, series: DataFrame, pre_weeks: int = 6,
-                   quiet: float = QUIET) -> DataFrame:
+                   quiet: float = QUIET, name_controls: bool = True) -> DataFrame:
     """Market movement during each usable episode, from products quiet throughout.
 
     Controls are other products with a quiet complete week at every week of
-    both the pre window and the episode window.  factor = mean weekly summed
-    control units during / before, 1.0 without controls or a zero pre rate.
-    Identical windows are computed once.
+    both the pre window and the episode window.  An episode's own product is
+    promoted, so never quiet.  factor = mean weekly summed control units
+    during / before, 1.0 without controls or a zero pre rate.  Identical windows
+    are computed once.  ``name_controls`` adds the list ``control_skus``, which
+    grows with the number of quiet products.
     """
     windows = _episode_windows(episodes, series, pre_weeks)
-    window_weeks = _window_weeks(windows)
-    quiet_rows = series.filter(_is_quiet(quiet)).select(
-        F.col("sku").alias("control_sku"), "week_start", "units"
-    )
-    hits = window_weeks.join(quiet_rows, "week_start")
-    per_control = hits.groupBy("window_id", "control_sku").agg(
-        F.count(F.lit(1)).alias("_weeks"), F.first("_size").alias("_size")
-    )
-    controls = per_control.filter(F.col("_weeks") == F.col("_size")).select("window_id", "control_sku")
-    control_weeks = hits.join(controls, ["window_id", "control_sku"]).groupBy(
-        "window_id", "phase", "week_start"
-    ).agg(F.sum("units").alias("units"))
-    rates = control_weeks.groupBy("window_id").agg(
-        F.avg(F.when(F.col("phase") == "episode", F.col("units"))).alias("_during"),
-        F.avg(F.when(F.col("phase") == "pre", F.col("units"))).alias("_before"),
-    )
-    lists = controls.groupBy("window_id").agg(
-        F.count(F.lit(1)).alias("controls"),
-        F.array_sort(F.collect_list("control_sku")).alias("control_skus"),
-    )
-    raw = F.when(
-        F.col("controls") > 0,
-        F.coalesce(F.try_divide(F.col("_during"), F.nullif(F.col("_before"), F.lit(0.0))), F.lit(1.0)),
-    ).otherwise(F.lit(1.0))
-    return (
-        windows.select("sku", "start_week", "window_id")
-        .join(lists, "window_id", "left")
-        .join(rates, "window_id", "left")
-        .select(
-            "sku",
-            "start_week",
-            F.coalesce(F.col("controls"), F.lit(0)).cast("long").alias("controls"),
-            F.coalesce(F.col("control_skus"), F.array().cast("array<string>")).alias("control_skus"),
-            raw.alias("factor_raw"),
-        )
-    )
+    controls = _windows_and_quiet_products(windows, series, quiet, _throughout)
+    names = [F.array_sort(F.collect_list("other")).alias("control_skus")] if name_controls else []
+    sums = controls.groupBy("window_id").agg(
+        F.count(F.lit(1)).alias("controls"), F.sum(_total(F.col("pre"))).alias("before"),
+        F.sum(_total(F.col("ep"))).alias("during"), *names)
+    rate = lambda units, weeks: F.try_divide(F.col(units), F.size(weeks))
+    factor = F.try_divide(rate("during", "ep"), F.nullif(rate("before", "pre"), F.lit(0.0)))
+    none = {"control_skus": F.array().cast("array<string>")} if name_controls else {}
+    return windows.join(sums, "window_id", "left").select(
+        "sku", "start_week", F.coalesce("controls", F.lit(0)).alias("controls"),
+        *[F.coalesce(c, empty).alias(c) for c, empty in none.items()], F.coalesce(factor, F.lit(1.0)).alias("factor_raw"))
 
 
 # ---------------------------------------------------------------- uplift
@@ -559,15 +598,13 @@ def promo_cannibalisation(uplift: DataFrame, episodes: DataFrame, series: DataFr
     while it is promoted and so never counts.
     """
     windows = _episode_windows(episodes, series, pre_weeks)
-    weeks = _window_weeks(windows).join(
-        series.filter(_is_quiet(quiet)).select(F.col("sku").alias("other"), "week_start", "units"), "week_start")
-    mean = lambda phase: F.avg(F.when(F.col("phase") == phase, F.col("units")))
-    others = weeks.groupBy("window_id", "other").agg(mean("pre").alias("before"), mean("episode").alias("during"))
+    known = lambda weeks: F.filter(weeks, lambda units: units.isNotNull())
+    mean = lambda weeks: _total(known(weeks)) / F.size(known(weeks))
     groups = (
-        others.dropna(subset=["before", "during"])
+        _windows_and_quiet_products(windows, series, quiet, _sometimes)
         .join(categories.select(F.col("sku").alias("other"), F.col("category").alias("other_category")), "other", "left")
         .groupBy("window_id", "other_category")
-        .agg(F.count(F.lit(1)).alias("products"), F.sum("before").alias("before"), F.sum("during").alias("during"))
+        .agg(F.count(F.lit(1)).alias("products"), F.sum(mean("pre")).alias("before"), F.sum(mean("ep")).alias("during"))
     )
     same = flag(F.col("category") == F.col("other_category"))
     total = lambda which, c: F.sum(F.when(which, F.col(c)))

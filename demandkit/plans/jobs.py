@@ -563,7 +563,7 @@ class _Uplift:
 
     @cached_property
     def factors(self) -> DataFrame:
-        return cut_lineage(self.controls.drop("control_skus"))
+        return cut_lineage(uplift.control_factor(self.usable, self.series, name_controls=False))
 
     @cached_property
     def uplift(self) -> DataFrame:

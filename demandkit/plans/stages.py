@@ -256,7 +256,7 @@ def promo_uplift_run(spark: SparkSession, folder: str, out: str | None = None) -
     usable = uplift.usable_episodes(episodes)
     first = stage.publish_all({
         "episode_eligibility": uplift.episode_eligibility(episodes),
-        "control_factor": uplift.control_factor(usable, series),
+        "control_factor": uplift.control_factor(usable, series, name_controls=False),
         "margin_rates": economics.margin_rates(flagged),
         "promo_effect_fits": uplift.promo_effect_fits(panels.promo_week_shares(flagged), panel),
     })
@@ -360,7 +360,7 @@ def commercial_decision_run(spark: SparkSession, folder: str, out: str | None =
     t |= stage.publish_all({
         "model_selection": forecast.model_selection(forecast.model_leaderboard(t["backtest"])),
         "price_elasticity": pricing.price_elasticity(price),
-        "control_factor": uplift.control_factor(usable, series).drop("control_skus"),
+        "control_factor": uplift.control_factor(usable, series, name_controls=False),
         "discount_cushion": economics.discount_cushion(
             rates, economics.mean_promo_discount(flagged), economics.null_discount_share(flagged), panel),
     })

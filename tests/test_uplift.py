@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
+import re
 
 import numpy as np
 import pytest
@@ -92,6 +94,61 @@ def test_thresholds_are_strict(spark):
     assert f["controls"] == 0 and f["factor_raw"] == 1.0
 
 
+def _made_up_history(spark, weeks=90, products=40, seed=3):
+    """Invented products over more than 64 weeks, with gaps, promotions and weeks that are neither quiet nor promoted."""
+    draw = random.Random(seed)
+    rows = []
+    for i in range(products):
+        share, position = 0.0, 0
+        for week in range(weeks):
+            if draw.random() < 0.12:
+                share = draw.choice([0.0, 0.0, 0.1, 0.2, 0.9]) if i % 4 else 0.0
+            if draw.random() > 0.004 * (i % 5):
+                rows.append((f"P{i:02}", monday(week), position, float(draw.randint(0, 90)), 9.0, 10.0, share, 0.1, 1))
+                position += 1
+    return rows, spark.createDataFrame(rows, SERIES_SCHEMA)
+
+
+@pytest.mark.parametrize("most_windows", [20_000, 1])
+def test_controls_equal_a_search_week_by_week(spark, monkeypatch, most_windows):
+    monkeypatch.setattr(uplift, "MOST_WINDOWS", most_windows)
+    rows, series = _made_up_history(spark)
+    episodes = uplift.usable_episodes(uplift.promo_episodes(series))
+    found = {(r["sku"], r["start_week"]): r for r in uplift.control_factor(episodes, series).collect()}
+    units = {(r[0], r[1]): r[3] for r in rows if r[6] < 0.2}
+    by_product = {sku: [r[1] for r in rows if r[0] == sku] for sku in {r[0] for r in rows}}
+    with_controls = 0
+    for e in episodes.collect():
+        own = by_product[e["sku"]]
+        before = own[max(e["start_index"] - 6, 0):e["start_index"]]
+        during = own[e["start_index"]:e["end_index"] + 1]
+        controls = [sku for sku in sorted(by_product) if all((sku, week) in units for week in before + during)]
+        rate = lambda weeks: sum(units[sku, week] for sku in controls for week in weeks) / len(weeks)
+        got = found.pop((e["sku"], e["start_week"]))
+        assert got["control_skus"] == controls and got["controls"] == len(controls)
+        assert got["factor_raw"] == pytest.approx(rate(during) / rate(before) if controls else 1.0)
+        with_controls += bool(controls)
+    assert not found and with_controls > 10
+
+
+def test_windows_meet_masks_and_not_weeks(spark):
+    series = _made_up_history(spark)[1]
+    episodes = uplift.usable_episodes(uplift.promo_episodes(series))
+    plan = uplift.control_factor(episodes, series)._jdf.queryExecution().optimizedPlan().toString()
+    joins = [line for line in plan.splitlines() if "Join " in line]
+    assert any("&" in line for line in joins)
+    assert not any(re.search(r"\(week_start#\d+ = ", line) for line in joins)
+
+
+def test_uplift_uses_the_unrounded_factor(spark):
+    # Controls go from 300 to 400 units: a factor of 1.3333..., shown as 1.333.
+    treated = [(9000, 0.0)] * 6 + [(20000, 0.8)] * 3
+    series = _series(spark, {"T": treated, "C": [(300, 0.0)] * 6 + [(400, 0.0)] * 3})
+    usable = uplift.usable_episodes(uplift.promo_episodes(series))
+    row = uplift.episode_uplift(usable, series, uplift.control_factor(usable, series)).first()
+    assert row["control_factor"] == 1.333 and row["expected_did"] == 36000.0
+
+
 def test_runs_shorter_than_three_are_not_episodes(spark):
     weeks = [(100, 0.0)] * 5 + [(200, 0.9)] * 2 + [(100, 0.0)] + [(200, 0.9)] * 3
     eps = uplift.promo_episodes(_series(spark, {"T": weeks})).collect()

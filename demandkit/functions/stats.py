@@ -124,8 +124,8 @@ def ridge_fit(X: np.ndarray, y: np.ndarray, alpha: float) -> tuple[float, np.nda
 # ---------------------------------------------------------------- forecasting
 
 
-def harmonic_features(w: np.ndarray, w0: float, order: int = 2, period: float = 52.0) -> np.ndarray:
-    cols = [(w - w0) / period]
+def harmonic_features(trend: np.ndarray, w: np.ndarray, order: int = 2, period: float = 52.0) -> np.ndarray:
+    cols = [trend / period]
     for k in range(1, order + 1):
         angle = 2.0 * np.pi * k * w / period
         cols.append(np.sin(angle))
@@ -133,19 +133,19 @@ def harmonic_features(w: np.ndarray, w0: float, order: int = 2, period: float =
     return np.column_stack(cols)
 
 
-def harmonic_ridge_forecast(y: np.ndarray, w: np.ndarray, horizon: int,
-                            alpha: float = 1.0, order: int = 2) -> np.ndarray:
+def harmonic_ridge_forecast(y: np.ndarray, w: np.ndarray, horizon: int, alpha: float = 1.0, order: int = 2,
+                            week_index: np.ndarray | None = None) -> np.ndarray:
     """Ridge of log1p(y) on a week-number trend and annual harmonics.
 
     The trend is fed the ISO week number as given, so in training it restarts
-    each January while future weeks continue past 52 from the last one.
+    each January while future weeks continue past 52 from the last one.  With
+    ``week_index``, weeks counted without restarting, it keeps rising instead.
     """
     w = w.astype(float)
-    w0 = w[0]
-    X = harmonic_features(w, w0, order)
-    b0, beta = ridge_fit(X, np.log1p(y), alpha)
-    future_w = w[-1] + np.arange(1, horizon + 1, dtype=float)
-    pred = b0 + harmonic_features(future_w, w0, order) @ beta
+    t = w if week_index is None else week_index.astype(float)
+    b0, beta = ridge_fit(harmonic_features(t - t[0], w, order), np.log1p(y), alpha)
+    ahead = np.arange(1, horizon + 1, dtype=float)
+    pred = b0 + harmonic_features(t[-1] + ahead - t[0], w[-1] + ahead, order) @ beta
     return np.maximum(0.0, np.expm1(pred))
 
 

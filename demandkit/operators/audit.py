@@ -271,6 +271,8 @@ def _reconciliation_parts(lines: DataFrame, p: str, tolerance: float = 0.01,
         "fraction": F.abs(F.col("discount") - frac) <= frac_tolerance,
         "percent": F.abs(F.col("discount") - frac * 100.0) <= frac_tolerance,
     }
+    # Without a list amount there is nothing to reconcile, whichever way the discount is read.
+    readings = {reading: (F.col("gross") != 0) & matches for reading, matches in readings.items()}
     promoted = F.col("promo_id").isNotNull()
     segments = {
         "all": F.lit(True),
@@ -305,7 +307,8 @@ def amount_reconciliation(lines: DataFrame, tolerance: float = 0.01,
     """Which reading of ``discount`` reconciles gross and net, per segment.
 
     Readings: no gap, discount in currency, as a fraction of gross, as a
-    percent.  Segments: all, organic, promoted, promoted with a gap.
+    percent.  Segments: all, organic, promoted, promoted with a gap.  A line whose
+    list amount is zero or that lacks an operand matches no reading.
     """
     return _one_pass(lines, lambda df, p: _reconciliation_parts(df, p, tolerance, frac_tolerance))
 

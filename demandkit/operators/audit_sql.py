@@ -138,7 +138,7 @@ AMOUNT_RECONCILIATION_SQL = r"""
 WITH c AS (
   SELECT """ + ",\n         ".join(
     [f"count(*) FILTER (WHERE coalesce({sp}, false)) AS n_{s}" for s, sp in _SEGMENTS]
-    + [f"count(*) FILTER (WHERE coalesce(({sp}) AND ({rp}), false)) AS m_{s}_{r}"
+    + [f"count(*) FILTER (WHERE coalesce(({sp}) AND gross <> 0 AND ({rp}), false)) AS m_{s}_{r}"
        for r, rp in _READINGS for s, sp in _SEGMENTS]) + r"""
   FROM sell_in_lines
 )

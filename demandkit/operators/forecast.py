@@ -20,7 +20,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from demandkit.functions.columns import geometric_sum, half_even
+from demandkit.functions.columns import geometric_sum, half_even, weeks_between
 from demandkit.functions.shipping import ship_with_tasks
 from demandkit.functions.stats import ets_damped_forecast, harmonic_ridge_forecast
 
@@ -33,18 +33,19 @@ ALL_MODELS = CLOSED_FORM_MODELS + FITTED_MODELS + ("ensemble",)
 ENSEMBLE_MEMBERS = ("moving_average", "damped_drift", "ets")
 
 FORECAST_SCHEMA = "sku string, train_length int, model string, h int, forecast double"
+RISING_RIDGE = "harmonic_ridge_rising"  # harmonic ridge whose trend does not restart each January
 
 
 # ---------------------------------------------------------------- series as arrays
 
 
 def series_arrays(series: DataFrame) -> DataFrame:
-    """One row per product: units and ISO weeks in position order, length, last week.
+    """One row per product: units, ISO weeks and calendar weeks in position order, length, last week.
 
     The collected arrays hold one product's complete weeks, bounded by the
     history span.
     """
-    ordered = F.array_sort(F.collect_list(F.struct("position", "units", "week_of_year")))
+    ordered = F.array_sort(F.collect_list(F.struct("position", "units", "week_of_year", "week_start")))
     return series.groupBy("sku").agg(
         ordered.alias("_pts"),
         F.max("week_start").alias("last_week"),
@@ -55,6 +56,7 @@ def series_arrays(series: DataFrame) -> DataFrame:
         "last_week",
         F.transform("_pts", lambda p: p["units"]).alias("y"),
         F.transform("_pts", lambda p: p["week_of_year"]).alias("w"),
+        F.transform("_pts", lambda p: weeks_between(p["week_start"], F.col("_pts")[0]["week_start"])).alias("t"),
     )
 
 
@@ -83,19 +85,17 @@ def training_sets(arrays: DataFrame, origins: DataFrame | None = None,
     Backtest lengths are at most n - H, so they never coincide with the full
     history and the union needs no de-duplication.
     """
+    weekly = [c for c in ("y", "w", "t") if c in arrays.columns]
     parts = []
     if include_full:
-        parts.append(arrays.select(
-            "sku", F.col("n_weeks").alias("train_length"), "y", "w", "n_weeks", "last_week"
-        ))
+        parts.append(arrays.select("sku", F.col("n_weeks").alias("train_length"), *weekly, "n_weeks", "last_week"))
     if origins is not None:
         parts.append(origins.select("sku", "train_length").join(
-            arrays.select("sku", "y", "w", "n_weeks", "last_week"), "sku"
+            arrays.select("sku", *weekly, "n_weeks", "last_week"), "sku"
         ).select(
             "sku",
             "train_length",
-            F.slice("y", 1, F.col("train_length")).alias("y"),
-            F.slice("w", 1, F.col("train_length")).alias("w"),
+            *[F.slice(c, 1, F.col("train_length")).alias(c) for c in weekly],
             "n_weeks",
             "last_week",
         ))
@@ -160,20 +160,22 @@ def _fitted_batches(models: tuple[str, ...], horizon: int):
         steps = np.arange(1, horizon + 1, dtype=np.int32)
         for pdf in batches:
             out = []
-            for sku, length, y, w in zip(pdf["sku"], pdf["train_length"], pdf["y"], pdf["w"]):
-                y = np.asarray(y, dtype=float)
-                w = np.asarray(w, dtype=float)
+            for row in pdf.itertuples(index=False):
+                y, w = np.asarray(row.y, dtype=float), np.asarray(row.w, dtype=float)
                 for model in models:
-                    if model == "harmonic_ridge":
-                        fc = harmonic_ridge_forecast(y, w, horizon)
+                    fell_back = False
+                    if model == "ets":
+                        fc, fell_back = ets_damped_forecast(y, horizon)
                     else:
-                        fc, _ = ets_damped_forecast(y, horizon)
+                        week_index = np.asarray(row.t, dtype=float) if model == RISING_RIDGE else None
+                        fc = harmonic_ridge_forecast(y, w, horizon, week_index=week_index)
                     out.append(pd.DataFrame({
-                        "sku": sku,
-                        "train_length": np.int32(length),
+                        "sku": row.sku,
+                        "train_length": np.int32(row.train_length),
                         "model": model,
                         "h": steps,
                         "forecast": fc.astype(float),
+                        "used_fallback": fell_back,
                     }))
             if out:
                 yield pd.concat(out, ignore_index=True)
@@ -183,10 +185,27 @@ def _fitted_batches(models: tuple[str, ...], horizon: int):
 
 def fitted_forecasts(train: DataFrame, models: Sequence[str] = FITTED_MODELS,
                      horizon: int = HORIZON) -> DataFrame:
-    """Harmonic ridge and damped ETS for every (product, origin) row, in Arrow batches."""
+    """Harmonic ridge and damped ETS for every (product, origin) row, in Arrow batches.
+
+    ``used_fallback`` tells where the fit failed and the moving average stands in for it.
+    """
     ship_with_tasks()
-    return train.select("sku", "train_length", "y", "w").mapInPandas(
-        _fitted_batches(tuple(models), horizon), FORECAST_SCHEMA
+    columns = ["sku", "train_length", "y", "w"] + ["t"] * (RISING_RIDGE in models)
+    return train.select(*columns).mapInPandas(
+        _fitted_batches(tuple(models), horizon), f"{FORECAST_SCHEMA}, used_fallback boolean"
+    )
+
+
+def forecast_fallbacks(fitted: DataFrame, arrays: DataFrame) -> DataFrame:
+    """Per product and origin, whether the smoothing fit failed and fell back to the moving average.
+
+    Covers the backtest's origins and the full history, from which the next
+    weeks are forecast.  There a third of the ensemble is then the moving
+    average counted twice.  ``forecast_units`` is next week's forecast.
+    """
+    return fitted.filter((F.col("model") == "ets") & (F.col("h") == 1)).join(arrays.select("sku", "n_weeks"), "sku").select(
+        "sku", "train_length", (F.col("train_length") == F.col("n_weeks")).alias("is_full_history"),
+        "used_fallback", F.col("forecast").alias("forecast_units"),
     )
 
 
@@ -222,8 +241,11 @@ def with_ensemble(forecasts: DataFrame, members: Sequence[str] = ENSEMBLE_MEMBER
 
 
 def model_forecasts(train: DataFrame, models: Sequence[str] = ALL_MODELS,
-                    horizon: int = HORIZON) -> DataFrame:
-    """Long table (product, train_length, model, h, forecast) for the requested models."""
+                    horizon: int = HORIZON, fitted_before: DataFrame | None = None) -> DataFrame:
+    """Long table (product, train_length, model, h, forecast) for the requested models.
+
+    ``fitted_before`` holds ``fitted_forecasts`` of the same training sets, which are then not fitted again.
+    """
     wanted = set(models)
     if "ensemble" in wanted:
         wanted |= set(ENSEMBLE_MEMBERS)
@@ -233,7 +255,8 @@ def model_forecasts(train: DataFrame, models: Sequence[str] = ALL_MODELS,
     if closed:
         parts.append(closed_form_forecasts(train, horizon, closed))
     if fitted:
-        parts.append(fitted_forecasts(train, fitted, horizon))
+        fits = fitted_forecasts(train, fitted, horizon) if fitted_before is None else fitted_before
+        parts.append(fits.drop("used_fallback"))
     out = parts[0]
     for p in parts[1:]:
         out = out.unionByName(p)
@@ -269,7 +292,7 @@ def backtest_metrics(forecasts: DataFrame, arrays: DataFrame, horizon: int = HOR
         "train_length",
         "h",
         "forecast",
-        F.element_at("y", F.col("train_length") + F.col("h")).alias("actual"),
+        F.try_element_at("y", F.col("train_length") + F.col("h")).alias("actual"),
         F.aggregate(
             F.sequence(F.lit(2), F.col("train_length")),
             F.lit(0.0),

@@ -101,6 +101,29 @@ def complete_series(panel: DataFrame) -> DataFrame:
     return series_with_prices(panel).select(*SERIES_COLUMNS)
 
 
+def calendar_series(series: DataFrame) -> DataFrame:
+    """The complete series with the weeks without sales put back, so that positions count calendar weeks.
+
+    A filled week has no units and unknown prices and shares, and
+    ``is_filled``; promotion runs end there, and lags and training lengths
+    count it.  Nothing is added before a product's first week or after its
+    last.  Takes the place of ``complete_series`` wherever a series is read.
+    """
+    by_sku = Window.partitionBy("sku").orderBy("week_start")
+    until = F.coalesce(F.date_sub(F.lead("week_start").over(by_sku), 7), F.col("week_start"))
+    # Each row brings the empty weeks behind it.
+    weeks = series.withColumn("until", until).withColumn("first", F.min("week_start").over(Window.partitionBy("sku"))).select(
+        "*", F.posexplode(F.sequence("week_start", "until", F.expr("interval 7 days"))).alias("behind", "week"))
+    filled = F.col("behind") > 0
+    known = lambda c: F.when(~filled, F.col(c)).alias(c)
+    return weeks.select(
+        "sku", F.col("week").alias("week_start"), weeks_between("week", "first").alias("position"),
+        F.when(filled, F.lit(0.0)).otherwise(F.col("units")).alias("units"),
+        *[known(c) for c in ("avg_net_price", "promo_share", "discount_depth")],
+        F.weekofyear("week").alias("week_of_year"), filled.alias("is_filled"),
+    )
+
+
 def price_panel(flagged: DataFrame) -> DataFrame:
     """Weekly realised price and volume per product from price-usable lines.
 

@@ -46,6 +46,17 @@ complete_series AS (
   FROM weekly_panel WHERE is_complete_week
 )"""
 
+# Complete weeks with the weeks without sales between them put back.
+CALENDAR_SERIES_SQL = "WITH " + COMPLETE_SERIES_CTE + r""",
+spans AS (SELECT sku, min(week_start) AS first_week, max(week_start) AS last_week FROM complete_series GROUP BY sku),
+calendar AS (
+  SELECT sku, first_week, unnest(generate_series(first_week, last_week, INTERVAL 7 DAY))::DATE AS week_start FROM spans
+)
+SELECT c.sku, c.week_start, ((c.week_start - c.first_week) // 7)::INTEGER AS position, coalesce(s.units, 0) AS units,
+       s.avg_net_price, s.promo_share, s.discount_depth, weekofyear(c.week_start)::INTEGER AS week_of_year,
+       s.sku IS NULL AS is_filled
+FROM calendar c LEFT JOIN complete_series s ON s.sku = c.sku AND s.week_start = c.week_start"""
+
 PRICE_PANEL_CTE = FLAGGED_LINES_CTE + r""",
 priced AS (
   SELECT *, date_trunc('week', sale_date)::DATE AS week_start

@@ -44,7 +44,7 @@ def _elasticity_fit(fourier_order: int, hac_lags: int):
         lp = np.log(pdf["price"].to_numpy(dtype=float))
         trend = pdf["t"].to_numpy(dtype=float) / 52.0
         week = pdf["week_of_year"].to_numpy(dtype=float)
-        seasonal = harmonic_features(week, 0.0, fourier_order)[:, 1:]
+        seasonal = harmonic_features(week, week, fourier_order)[:, 1:]
         X = np.column_stack([np.ones(n), lp, trend, seasonal])
         out = {
             "sku": sku, "weeks": n, "elasticity": None, "std_error": None, "p_value": None,

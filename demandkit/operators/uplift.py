@@ -543,6 +543,39 @@ def promo_effect_robustness(fits: DataFrame) -> DataFrame:
     )
 
 
+def promo_offers(flagged: DataFrame, calendar: DataFrame, shares: DataFrame, effects: DataFrame, status: DataFrame,
+                 robustness: DataFrame, rates: DataFrame) -> DataFrame:
+    """Whether each promotion on each product earned more by its own extra units than its discount gave away.
+
+    Extra units are its weekly effect, net of promotions beside it, times the
+    sum of its weekly shares.  They earn the margin at list price; the discount
+    is given on all units, free goods included.  Lines without a list amount
+    are left out of the money.  An effect that can't be estimated, or doesn't
+    hold on its own, is ``unproven``.
+    """
+    rows = flagged.filter("usable_for_demand and is_promo and sale_date is not null and gross is not null")
+    money = rows.groupBy("promo_id", "sku").agg(
+        F.sum(F.col("gross") - F.col("net")).alias("discount_given"),
+        F.try_divide(F.sum("gross"), F.sum("qty")).alias("list_price"))
+    fitted = effects.join(status.filter(F.col("status") == "ok").select("sku"), "sku", "left_semi").select(
+        "promo_id", "sku", "coefficient")
+    exposure = shares.groupBy("promo_id", "sku").agg(F.sum("share").alias("exposure"))
+    key = ["promo_id", "sku"]
+    rate = F.col("margin_rate")
+    effect = F.col("incremental_units") * F.col("list_margin") - F.col("discount_given")
+    return (
+        calendar.select(*key, "units").join(money, key, "left").join(exposure, key, "left").join(fitted, key, "left")
+        .join(robustness.select(*key, "holds"), key, "left").join(rates.select("sku", "margin_rate"), "sku", "left")
+        .withColumn("incremental_units", F.col("coefficient") * F.col("exposure"))
+        .withColumn("list_margin", F.col("list_price") * F.try_divide(rate, 1 + rate))
+        .withColumn("net_margin_effect", effect)
+        .select(*key, "units", "incremental_units", "discount_given", "list_margin", "net_margin_effect",
+                F.when(F.col("incremental_units").isNull() | ~F.coalesce("holds", F.lit(False)), "unproven")
+                .when(F.col("net_margin_effect") > 0, "repeat")
+                .when(F.col("net_margin_effect") <= 0, "do not repeat").alias("verdict"))
+    )
+
+
 def promo_effect_fit_status(shares: DataFrame, panel: DataFrame, min_weeks: int = 3) -> DataFrame:
     """Per product, whether its promotion effects could be estimated and, if not, why.
 

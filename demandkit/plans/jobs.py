@@ -21,8 +21,10 @@ from demandkit.operators import (
     economics,
     explore,
     forecast,
+    forecast_checks,
     naming,
     panels,
+    planning,
     pricing,
     uplift,
 )
@@ -302,6 +304,11 @@ def complete_series(spark: SparkSession, folder: str) -> DataFrame:
     return SellInData(spark, folder).series
 
 
+def calendar_series(spark: SparkSession, folder: str) -> DataFrame:
+    """Each product's complete weeks with the weeks without sales put back as zeros."""
+    return panels.calendar_series(SellInData(spark, folder).series)
+
+
 def price_panel(spark: SparkSession, folder: str) -> DataFrame:
     """Weekly realised price per product from price-usable lines."""
     return SellInData(spark, folder).price_panel
@@ -476,6 +483,41 @@ def allocation_backtest(spark: SparkSession, folder: str) -> DataFrame:
     return allocation_check.allocation_backtest(daily, past.data.series, past.arrays, past.origins, past.chosen)
 
 
+def forecast_fallbacks(spark: SparkSession, folder: str) -> DataFrame:
+    """Where the smoothing fit failed and the moving average stands in for it, per product and origin."""
+    fc = _Forecasting(SellInData(spark, folder))
+    train = forecast.training_sets(fc.arrays, fc.origins)
+    return forecast.forecast_fallbacks(forecast.fitted_forecasts(train, ("ets",)), fc.arrays)
+
+
+def ridge_trend_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether the ridge model forecasts better with a trend that does not restart each January."""
+    past = _PastForecasts(SellInData(spark, folder))
+    return forecast_checks.ridge_trend_check(past.board, past.chosen, past.arrays, past.origins)
+
+
+def promo_plan_value(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether knowing the promotion calendar beforehand would make the forecast better."""
+    past = _PastForecasts(SellInData(spark, folder))
+    return forecast_checks.promo_plan_value(past.board, past.chosen, past.data.series, past.arrays, past.origins)
+
+
+def as_known_backtest(spark: SparkSession, folder: str) -> DataFrame:
+    """The backtest's scores beside those of models that see only the lines that had arrived in time."""
+    past = _PastForecasts(SellInData(spark, folder))
+    received = forecast_checks.receipts(past.data.flagged)
+    return forecast_checks.as_known_backtest(past.board, received, past.data.series, past.arrays, past.origins)
+
+
+def plan_review_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The supplied demand plan, week by week, with what is missing, impossible or far from history."""
+    past = _PastForecasts(SellInData(spark, folder))
+    forward = forecast.forward_forecast(past.full(forecast.DETERMINISTIC_MODELS), past.chosen)
+    plan = past.data.plan
+    shares = allocation.warehouse_shares(past.data.flagged, plan.select(F.min("week_start")).scalar())
+    return planning.review_plan(plan, forecast.forecast_intervals(forward, past.misses), shares)
+
+
 def forecast_allocation(spark: SparkSession, folder: str) -> DataFrame:
     """Twelve-week forecast per product from its selected model, split across live centres.
 

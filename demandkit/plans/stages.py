@@ -13,12 +13,15 @@ from pyspark.sql import functions as F
 
 from demandkit.operators import (
     allocation,
+    allocation_check,
     audit,
     cleaning,
+    deliveries,
     economics,
     explore,
     forecast,
     panels,
+    planning,
     pricing,
     uplift,
 )
@@ -112,6 +115,21 @@ def flag_and_panel(spark: SparkSession, folder: str, out: str | None = None) ->
     return t["weekly_panel"]
 
 
+def repeated_delivery_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Flag lines that the extract delivered again, and show how far they inflate weekly demand.
+
+    Publishes every line with its flag and the rule with what it touches; returns one row per product and week.
+    """
+    data = SellInData(spark, folder)
+    stage = _stage(spark, data, "repeated_delivery_run", out)
+    marked = stage.publish("lines", deliveries.flag_repeats(data.raw))
+    t = stage.publish_all({
+        "repeat_log": deliveries.repeat_log(marked),
+        "repeats_by_week": deliveries.repeats_by_week(cleaning.flag_records(src.parse_lines(marked))),
+    })
+    return t["repeats_by_week"]
+
+
 # ---------------------------------------------------------------- exploration
 
 
@@ -172,15 +190,16 @@ def demand_forecast_run(spark: SparkSession, folder: str, out: str | None = None
     """Backtest all seven models, select per product, refit and export twelve weeks."""
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "demand_forecast_run", out)
-    panel = stage.ensure("weekly_panel", lambda: data.panel)
+    panel = stage.ensure("weekly_panel", lambda: panels.weekly_panel(data.flagged))
     series = panels.complete_series(panel)
     arrays = forecast.series_arrays(series)
-    origins = forecast.rolling_origins(arrays)
-    back = forecast.training_sets(arrays, origins, include_full=False)
-    full = forecast.training_sets(arrays, None)
+    train = forecast.training_sets(arrays, forecast.rolling_origins(arrays))
+    fitted = stage.publish("fitted_forecasts", forecast.fitted_forecasts(train))
+    forecasts = forecast.model_forecasts(train, forecast.ALL_MODELS, fitted_before=fitted)
     first = stage.publish_all({
-        "backtest": forecast.backtest_metrics(forecast.model_forecasts(back, forecast.ALL_MODELS), arrays),
-        "full_history_forecasts": forecast.dated(forecast.model_forecasts(full, forecast.ALL_MODELS), full),
+        "forecast_fallbacks": forecast.forecast_fallbacks(fitted, arrays),
+        "backtest": forecast.backtest_metrics(forecasts, arrays),
+        "full_history_forecasts": forecast.dated(forecasts, train),
     })
     board = stage.publish("model_leaderboard", forecast.model_leaderboard(first["backtest"]))
     selection = stage.publish("model_selection", forecast.model_selection(board))
@@ -282,6 +301,35 @@ def promo_uplift_run(spark: SparkSession, folder: str, out: str | None = None) -
     return last["episode_summary"]
 
 
+def promo_offer_run(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Judge every promotion on every product by itself: did its own extra units earn more than its discount?
+
+    The run stops before it publishes money figures when the margin-convention
+    gate applies and does not pass.
+    """
+    data = SellInData(spark, folder)
+    stage = _stage(spark, data, "promo_offer_run", out)
+    flagged = data.flagged
+    t = stage.publish_all({
+        "margin_rates": economics.margin_rates(flagged),
+        "weekly_panel": panels.weekly_panel(flagged),
+        "promo_week_shares": panels.promo_week_shares(flagged),
+    })
+    rates, panel, shares = t["margin_rates"], t["weekly_panel"], t["promo_week_shares"]
+    stage.publish("free_goods_check", audit.free_goods_check(flagged, rates, fail=True))
+    t = stage.publish_all({
+        "promo_calendar": panels.promo_calendar(flagged),
+        "promo_effect_fits": uplift.promo_effect_fits(shares, panel),
+        "promo_effect_fit_status": uplift.promo_effect_fit_status(shares, panel),
+    })
+    fits = t["promo_effect_fits"]
+    offers = stage.publish("promo_offers", uplift.promo_offers(
+        flagged, t["promo_calendar"], shares, uplift.promo_effects(fits), t["promo_effect_fit_status"],
+        uplift.promo_effect_robustness(fits), rates))
+    stage.publish("promo_offers_csv", offers, csv=True)
+    return offers
+
+
 # ---------------------------------------------------------------- allocation
 
 
@@ -325,6 +373,41 @@ def forecast_then_allocate(spark: SparkSession, folder: str, out: str | None = N
     )
 
 
+def replenishment_run(spark: SparkSession, folder: str, out: str | None = None, service_level: float = 0.95) -> DataFrame:
+    """Stock each centre needs per week and product so that demand is covered at the service level.
+
+    Fails naming the products without a live centre; products that sold but
+    have no forecast are listed in a table of their own.
+    """
+    data = SellInData(spark, folder)
+    stage = _stage(spark, data, "replenishment_run", out)
+    t = stage.publish_all({
+        "weekly_panel": panels.weekly_panel(data.flagged),
+        "daily_demand": allocation_check.daily_demand(data.flagged),
+    })
+    panel, daily = t["weekly_panel"], t["daily_demand"]
+    series = panels.complete_series(panel)
+    arrays = forecast.series_arrays(series)
+    origins = forecast.rolling_origins(arrays)
+    train = forecast.training_sets(arrays, origins)
+    forecasts = stage.publish("forecasts", forecast.model_forecasts(train, forecast.DETERMINISTIC_MODELS))
+    selection = stage.publish("model_selection", forecast.model_selection(
+        forecast.model_leaderboard(forecast.backtest_metrics(forecasts, arrays))))
+    t = stage.publish_all({
+        "forward_forecast": forecast.forward_forecast(forecast.dated(forecasts, train), selection),
+        "warehouse_shares": allocation.warehouse_shares(
+            daily.withColumn("usable_for_demand", F.lit(True)), allocation.default_origin(panel)),
+        "pair_misses": planning.pair_misses(daily, series, arrays, origins, forecasts, selection),
+    })
+    allocated = allocation.allocate(t["forward_forecast"], t["warehouse_shares"], carry=("units",))
+    needed = stage.publish("replenishment", planning.replenishment(allocated, t["pair_misses"], service_level))
+    stage.publish_all({
+        "replenishment_csv": (needed, {"csv": True}),
+        "unplanned_products": planning.unplanned_products(panel, t["forward_forecast"]),
+    })
+    return needed
+
+
 # ---------------------------------------------------------------- decisions
 
 

@@ -13,6 +13,7 @@ from demandkit.operators import (
     allocation_sql,
     audit_sql,
     cleaning_sql,
+    deliveries_sql,
     economics_sql,
     explore_sql,
     forecast_sql,
@@ -21,7 +22,7 @@ from demandkit.operators import (
     pricing_sql,
     uplift_sql,
 )
-from demandkit.plans import jobs
+from demandkit.plans import jobs, stages
 from tests import oracle
 
 CASES = {
@@ -73,6 +74,8 @@ CASES = {
     "weekly_panel": (jobs.weekly_panel, panels_sql.WEEKLY_PANEL_SQL),
     "promo_calendar": (jobs.promo_calendar, panels_sql.PROMO_CALENDAR_SQL),
     "complete_series": (jobs.complete_series, panels_sql.COMPLETE_SERIES_SQL),
+    "calendar_series": (jobs.calendar_series, panels_sql.CALENDAR_SERIES_SQL),
+    "repeated_delivery_run": (stages.repeated_delivery_run, deliveries_sql.REPEATS_BY_WEEK_SQL),
     "price_panel": (jobs.price_panel, panels_sql.PRICE_PANEL_SQL),
     "promo_week_shares": (jobs.promo_week_shares, panels_sql.PROMO_WEEK_SHARES_SQL),
     "warehouse_shares": (jobs.warehouse_shares, allocation_sql.WAREHOUSE_SHARES_SQL),

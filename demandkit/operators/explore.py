@@ -1,7 +1,9 @@
 """Exploration profiles: panel shape, products, promotions, network, customers, discounts.
 
 Every profile is a grouped aggregate followed, where needed, by a second
-small aggregate over its groups (products, centres, clients, tickets).  Exact
+small aggregate over its groups (products, centres, clients, tickets).  The
+profiles of centres and customers count distinct combinations, which
+``sales_reach`` finds for all of them in one pass over the lines.  Exact
 medians and percentiles use Spark's ``percentile``, whose buffer is a map of
 distinct value to count merged map-side, so memory follows distinct values
 rather than rows.  Top-k reports use ``orderBy().limit()``, which Spark plans
@@ -12,7 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from demandkit.functions.columns import flag, half_even, month_start, ratio, sum0, week_start
@@ -112,70 +114,100 @@ def price_volume_correlation(panel: DataFrame, summary: DataFrame, k: int = 2) -
     return agg.select("sku", "price_spread", "weeks", F.when(ok, F.col("_r")).alias("correlation"))
 
 
-def warehouse_network(flagged: DataFrame) -> DataFrame:
-    """Per centre: routes, clients, revenue, its share, and the leading product."""
-    rows = _demand(flagged)
-    reach = rows.groupBy("warehouse").agg(
-        F.count_distinct("route").alias("routes"),
-        F.count_distinct("client_id").alias("clients"),
-    )
-    by_sku = rows.groupBy("warehouse", "sku").agg(F.coalesce(F.sum("net"), F.lit(0.0)).alias("rev"))
-    lead = by_sku.groupBy("warehouse").agg(
-        F.sum("rev").alias("revenue"),
-        F.min_by(F.struct("sku", "rev"), F.struct(-F.col("rev"), F.col("sku"))).alias("_top"),
+# Who met whom: the distinct combinations that the network and customer profiles count.
+REACH = {
+    "route": ("warehouse", "route"),
+    "client": ("warehouse", "client_id"),
+    "product": ("warehouse", "sku"),
+    "month": ("warehouse", "month_start", "ticket_id"),
+    "visit": ("client_id", "ticket_id"),
+    "basket": ("ticket_id", "sku"),
+    "any_route": ("route",),
+    "any_client": ("client_id",),
+}
+
+
+def sales_reach(flagged: DataFrame, *kinds: str) -> DataFrame:
+    """The distinct combinations of centres, routes, shops, products and tickets, of all ``kinds`` in one pass.
+
+    Each row has its ``kind``, the columns that ``REACH`` names for it (others
+    are null), its revenue and its last sale.  Grouping sets count them
+    together, so the lines are read once and combined before the shuffle.
+    """
+    sets = {kind: REACH[kind] for kind in kinds or REACH}
+    columns = list(dict.fromkeys(c for names in sets.values() for c in names))
+    # Spark numbers a grouping set by the columns that it leaves out.
+    number = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in names): kind for kind, names in sets.items()}
+    rows = _demand(flagged).withColumn("month_start", month_start("sale_date"))
+    found = rows.groupingSets([list(names) for names in sets.values()], *columns).agg(
+        F.grouping_id().alias("number"), F.sum("net").alias("revenue"), F.max("sale_date").alias("last_sale"))
+    kind = F.create_map(*[F.lit(x) for pair in number.items() for x in pair])[F.col("number").cast("int")]
+    return found.withColumn("kind", kind).drop("number")
+
+
+def _of(kind: str, value: str) -> Column:
+    return F.when(F.col("kind") == kind, F.col(value))
+
+
+def _all_centres() -> WindowSpec:
+    """All centres together: they are few and do not grow with the data, so one window over them is cheap."""
+    return Window.partitionBy()
+
+
+def warehouse_network(reach: DataFrame) -> DataFrame:
+    """Per centre: routes, clients, revenue, its share, and the leading product.
+
+    Takes the combinations of kind route, client and product.
+    """
+    revenue = F.coalesce(_of("product", "revenue"), F.lit(0.0))
+    centres = reach.filter(F.col("kind").isin("route", "client", "product")).groupBy("warehouse").agg(
+        F.count(_of("route", "route")).alias("routes"),
+        F.count(_of("client", "client_id")).alias("clients"),
+        F.sum(revenue).alias("revenue"),
+        F.min_by(F.struct("sku", revenue.alias("revenue")),
+                 F.when(F.col("kind") == "product", F.struct(-revenue, F.col("sku")))).alias("top"),
     )
-    total = rows.select(F.sum("net")).scalar()
-    return reach.join(lead, "warehouse").select(
+    return centres.select(
         "warehouse",
         "routes",
         "clients",
         "revenue",
         ratio("revenue", "clients").alias("revenue_per_client"),
-        F.try_divide(F.col("revenue"), total).alias("revenue_share"),
-        F.col("_top.sku").alias("top_sku"),
-        F.col("_top.rev").alias("top_sku_revenue"),
-    )
-
-
-def revenue_concentration(network: DataFrame, flagged: DataFrame) -> DataFrame:
-    """Top-2 and top-5 centre revenue shares, reach counts, and one product leading everywhere."""
-    # Centres are few and do not grow with the data, so ranking them in one
-    # window partition is cheap.
-    ranked = network.withColumn(
-        "_rank", F.row_number().over(Window.orderBy(F.col("revenue").desc(), "warehouse"))
+        F.try_divide(F.col("revenue"), F.sum("revenue").over(_all_centres())).alias("revenue_share"),
+        F.col("top.sku").alias("top_sku"),
+        F.col("top.revenue").alias("top_sku_revenue"),
     )
-    reach = _demand(flagged).select(
-        F.struct(
-            F.count_distinct("route").alias("routes"), F.count_distinct("client_id").alias("clients")
-        )
-    ).scalar()
-    return ranked.agg(
-        F.coalesce(F.sum(F.when(F.col("_rank") <= 2, F.col("revenue_share"))), F.lit(0.0)).alias("top2_share"),
-        F.coalesce(F.sum(F.when(F.col("_rank") <= 5, F.col("revenue_share"))), F.lit(0.0)).alias("top5_share"),
-        F.count(F.lit(1)).alias("warehouses"),
-        (F.count_distinct("top_sku") <= 1).alias("one_product_leads"),
-    ).select(
-        "top2_share", "top5_share", "warehouses",
-        reach["routes"].alias("routes"), reach["clients"].alias("clients"),
-        "one_product_leads",
-    )
-
 
-def warehouse_last_sale(flagged: DataFrame) -> DataFrame:
-    """Last sale date per centre and days from it to the end of history."""
-    rows = _demand(flagged).filter(F.col("sale_date").isNotNull())
-    end = rows.select(F.max("sale_date")).scalar()
-    return rows.groupBy("warehouse").agg(F.max("sale_date").alias("last_sale_date")).select(
-        "warehouse", "last_sale_date", F.datediff(end, F.col("last_sale_date")).alias("days_before_end")
-    )
 
+def revenue_concentration(reach: DataFrame) -> DataFrame:
+    """Top-2 and top-5 centre revenue shares, reach counts, and one product leading everywhere.
 
-def warehouse_wind_down(flagged: DataFrame) -> DataFrame:
-    """Monthly distinct tickets per centre with its first, last and active months."""
-    rows = _demand(flagged).filter(F.col("sale_date").isNotNull())
-    monthly = rows.groupBy("warehouse", month_start("sale_date").alias("month_start")).agg(
-        F.count_distinct("ticket_id").alias("tickets")
-    )
+    Takes the kinds that ``warehouse_network`` takes, any_route and any_client.
+    """
+    ranked = warehouse_network(reach).withColumn(
+        "rank", F.row_number().over(_all_centres().orderBy(F.col("revenue").desc(), "warehouse")))
+    first = lambda k: F.coalesce(F.sum(F.when(F.col("rank") <= k, F.col("revenue_share"))), F.lit(0.0))
+    centres = ranked.agg(
+        first(2).alias("top2_share"), first(5).alias("top5_share"), F.count(F.lit(1)).alias("warehouses"),
+        (F.count_distinct("top_sku") <= 1).alias("one_product_leads"))
+    everywhere = reach.select(F.struct(
+        F.count(_of("any_route", "route")).alias("routes"), F.count(_of("any_client", "client_id")).alias("clients"))).scalar()
+    return centres.select("top2_share", "top5_share", "warehouses", everywhere["routes"].alias("routes"),
+                          everywhere["clients"].alias("clients"), "one_product_leads")
+
+
+def warehouse_last_sale(reach: DataFrame) -> DataFrame:
+    """Last sale date per centre and days from it to the end of history, from the combinations of kind product."""
+    last = reach.filter((F.col("kind") == "product") & F.col("last_sale").isNotNull()).groupBy("warehouse").agg(
+        F.max("last_sale").alias("last_sale_date"))
+    return last.withColumn(
+        "days_before_end", F.datediff(F.max("last_sale_date").over(_all_centres()), "last_sale_date"))
+
+
+def warehouse_wind_down(reach: DataFrame) -> DataFrame:
+    """Monthly distinct tickets per centre with its first, last and active months, from the kind month."""
+    monthly = reach.filter((F.col("kind") == "month") & F.col("month_start").isNotNull()).groupBy(
+        "warehouse", "month_start").agg(F.count("ticket_id").alias("tickets"))
     w = Window.partitionBy("warehouse")
     return monthly.select(
         "warehouse",
@@ -187,52 +219,38 @@ def warehouse_wind_down(flagged: DataFrame) -> DataFrame:
     )
 
 
-def _tickets_per_client(flagged: DataFrame) -> DataFrame:
-    return _demand(flagged).groupBy("client_id").agg(F.count_distinct("ticket_id").alias("v"))
-
+def _purchases(reach: DataFrame) -> DataFrame:
+    """Tickets of each shop (kind visit) and products of each ticket (kind basket), as ``v``."""
+    visit = F.col("kind") == "visit"
+    owner = F.when(visit, F.col("client_id")).otherwise(F.col("ticket_id"))
+    part = F.when(visit, F.col("ticket_id")).otherwise(F.col("sku"))
+    return reach.filter(F.col("kind").isin("visit", "basket")).groupBy("kind", owner.alias("owner")).agg(F.count(part).alias("v"))
 
-def _products_per_ticket(flagged: DataFrame) -> DataFrame:
-    return _demand(flagged).groupBy("ticket_id").agg(F.count_distinct("sku").alias("v"))
 
-
-def customer_base(flagged: DataFrame) -> DataFrame:
-    """Purchase frequency of shops and breadth of tickets."""
-    per_client = _tickets_per_client(flagged)
-    per_ticket = _products_per_ticket(flagged).agg(
-        F.count(F.lit(1)).alias("tickets"),
-        F.percentile("v", 0.5).alias("median_products_per_ticket"),
-        F.count_if(F.col("v") == 1).alias("single_product_tickets"),
-    )
-    tk = per_ticket.select(
-        F.struct("tickets", "median_products_per_ticket", "single_product_tickets")
-    ).scalar()
-    return per_client.agg(
-        F.count(F.lit(1)).alias("clients"),
-        F.percentile("v", 0.5).alias("median_tickets_per_client"),
-        F.percentile("v", 0.9).alias("p90_tickets_per_client"),
-        F.try_divide(F.count_if(F.col("v") <= 3), F.count(F.lit(1))).alias("share_clients_upto_3"),
-    ).select(
-        "clients",
-        tk["tickets"].alias("tickets"),
-        "median_tickets_per_client",
-        "p90_tickets_per_client",
-        "share_clients_upto_3",
-        tk["median_products_per_ticket"].alias("median_products_per_ticket"),
-        tk["single_product_tickets"].alias("single_product_tickets"),
-        F.try_divide(tk["single_product_tickets"], tk["tickets"]).alias("single_product_share"),
-    )
+def customer_base(reach: DataFrame) -> DataFrame:
+    """Purchase frequency of shops and breadth of tickets, from the kinds visit and basket."""
+    of = lambda kind: _of(kind, "v")
+    return _purchases(reach).agg(
+        F.count(of("visit")).alias("clients"),
+        F.count(of("basket")).alias("tickets"),
+        F.percentile(of("visit"), 0.5).alias("median_tickets_per_client"),
+        F.percentile(of("visit"), 0.9).alias("p90_tickets_per_client"),
+        F.try_divide(F.count_if(of("visit") <= 3), F.count(of("visit"))).alias("share_clients_upto_3"),
+        F.percentile(of("basket"), 0.5).alias("median_products_per_ticket"),
+        F.count_if(of("basket") == 1).alias("single_product_tickets"),
+    ).withColumn("single_product_share", F.try_divide("single_product_tickets", "tickets"))
 
 
 def discount_population(flagged: DataFrame) -> DataFrame:
-    """Promoted lines fit for a mean discount that carry a recorded discount."""
-    return promo_discount_rows(flagged).filter(F.col("discount").isNotNull())
+    """Promoted lines fit for a mean discount that carry a recorded discount: what all discount profiles read."""
+    return promo_discount_rows(flagged).filter(F.col("discount").isNotNull()).select(
+        "client_id", "promo_id", "discount", "qty", "net")
 
 
-def discount_levels(flagged: DataFrame, k: int = 12) -> DataFrame:
+def discount_levels(population: DataFrame, k: int = 12) -> DataFrame:
     """The k most frequent discounts rounded to 2 dp, with their share of lines."""
-    pop = discount_population(flagged)
-    total = pop.select(F.count(F.lit(1))).scalar()
-    counts = pop.groupBy(half_even("discount", 2).alias("level")).agg(F.count(F.lit(1)).alias("lines"))
+    total = population.select(F.count(F.lit(1))).scalar()
+    counts = population.groupBy(half_even("discount", 2).alias("level")).agg(F.count(F.lit(1)).alias("lines"))
     return (
         counts.orderBy(F.col("lines").desc(), "level")
         .limit(k)
@@ -240,11 +258,10 @@ def discount_levels(flagged: DataFrame, k: int = 12) -> DataFrame:
     )
 
 
-def bonus_goods(flagged: DataFrame) -> DataFrame:
+def bonus_goods(population: DataFrame) -> DataFrame:
     """Full-discount promotional lines: how many, how many units, how many at zero net."""
-    pop = discount_population(flagged)
     at100 = F.col("discount") == 1
-    agg = pop.agg(
+    agg = population.agg(
         F.count(F.lit(1)).alias("lines"),
         F.count_distinct("discount").alias("distinct_discounts"),
         F.count_if(at100).alias("lines_at_100"),
@@ -257,9 +274,9 @@ def bonus_goods(flagged: DataFrame) -> DataFrame:
     )
 
 
-def client_discount_moments(flagged: DataFrame) -> DataFrame:
+def client_discount_moments(population: DataFrame) -> DataFrame:
     """Per shop: lines, mean, sample std, population variance of its discounts."""
-    return discount_population(flagged).groupBy("client_id").agg(
+    return population.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.avg("discount").alias("mean"),
         F.stddev_samp("discount").alias("std"),
@@ -267,25 +284,24 @@ def client_discount_moments(flagged: DataFrame) -> DataFrame:
     )
 
 
-def discount_dispersion(flagged: DataFrame, min_lines: int = 10) -> DataFrame:
+def discount_dispersion(population: DataFrame, min_lines: int = 10) -> DataFrame:
     """Within-shop against between-shop spread of discounts."""
-    eligible = cut_lineage(client_discount_moments(flagged).filter(F.col("n") >= min_lines))
-    pooled = discount_population(flagged).select(F.stddev_samp("discount")).scalar()
+    eligible = cut_lineage(client_discount_moments(population).filter(F.col("n") >= min_lines))
+    pooled = population.select(F.stddev_samp("discount")).scalar()
     median = exact_quantiles(value_counts(eligible, "std"), "std", [0.5]).select("quantiles").scalar()[0]
     return eligible.agg(
         F.count(F.lit(1)).alias("eligible_clients"), F.stddev_samp("mean").alias("between_std")
     ).select("eligible_clients", median.alias("median_within_std"), "between_std", pooled.alias("pooled_std"))
 
 
-def variance_explained(flagged: DataFrame, min_lines: int = 10) -> DataFrame:
+def variance_explained(population: DataFrame, min_lines: int = 10) -> DataFrame:
     """Share of discount variance explained by the shop and by the promotion.
 
     Computed from per-group moments: SS_within = sum n_g var_g and
     SS_total = SS_within + sum n_g (mean_g - grand mean)^2.
     """
-    pop = discount_population(flagged)
-    eligible = client_discount_moments(flagged).filter(F.col("n") >= min_lines).select("client_id")
-    lines = pop.join(eligible, "client_id", "left_semi")
+    eligible = client_discount_moments(population).filter(F.col("n") >= min_lines).select("client_id")
+    lines = population.join(eligible, "client_id", "left_semi")
     parts = []
     for name, key in (("client", "client_id"), ("promotion", "promo_id")):
         g = lines.groupBy(key).agg(
@@ -322,13 +338,13 @@ def _eta_from_moments(g: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("eta_squared", F.when(total > 0, F.col("_between") / total))
 
 
-def variance_threshold_sweep(flagged: DataFrame, thresholds: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:
+def variance_threshold_sweep(population: DataFrame, thresholds: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:
     """Eligible shops, lines and shop eta^2 at several minimum line counts.
 
     Each shop's moments row is repeated once per threshold it meets (a narrow
     explode over a fixed, short parameter list), then aggregated per threshold.
     """
-    moments = client_discount_moments(flagged)
+    moments = client_discount_moments(population)
     levels = F.array(*[F.lit(int(t)) for t in thresholds])
     sweep = moments.select(
         "*", F.explode(F.filter(levels, lambda t: t <= F.col("n"))).alias("min_lines")
@@ -372,24 +388,16 @@ def synchronised_price_drop(weekly: DataFrame, big: float = 0.05, small: float =
     )
 
 
-def distribution_bins(flagged: DataFrame, max_bin: int = 30) -> DataFrame:
-    """Histogram tables: tickets per shop, products per ticket, discount in 0.01 bins."""
-    def unit_bins(values: DataFrame, name: str) -> DataFrame:
-        v = F.col("v")
-        low = F.when(v >= max_bin, F.lit(max_bin)).otherwise(F.floor(v))
-        kept = values.filter((v >= 1) & (v <= max_bin + 1))
-        return kept.groupBy(low.cast("double").alias("bin_low")).agg(
-            F.count(F.lit(1)).alias("count")
-        ).select(
-            F.lit(name).alias("histogram"), "bin_low", (F.col("bin_low") + 1).alias("bin_high"), "count"
-        )
+def distribution_bins(reach: DataFrame, population: DataFrame, max_bin: int = 30) -> DataFrame:
+    """Histogram tables: tickets per shop, products per ticket, discount in 0.01 bins.
 
-    tickets = unit_bins(_tickets_per_client(flagged), "tickets_per_client")
-    products = unit_bins(_products_per_ticket(flagged), "products_per_ticket")
+    Takes the combinations of kind visit and basket, and the discount population.
+    """
+    name = F.when(F.col("kind") == "visit", "tickets_per_client").otherwise("products_per_ticket")
+    purchases = _purchases(reach).filter(F.col("v").between(1, max_bin + 1)).groupBy(
+        name.alias("histogram"), F.least("v", F.lit(max_bin)).cast("double").alias("bin_low")
+    ).agg(F.count(F.lit(1)).alias("count")).select("histogram", "bin_low", (F.col("bin_low") + 1).alias("bin_high"), "count")
     low = F.floor(F.col("discount") * 100) / 100
-    disc = discount_population(flagged).groupBy(low.alias("bin_low")).agg(
-        F.count(F.lit(1)).alias("count")
-    ).select(
-        F.lit("discount").alias("histogram"), "bin_low", (F.col("bin_low") + 0.01).alias("bin_high"), "count"
-    )
-    return tickets.unionByName(products).unionByName(disc)
+    discounts = population.groupBy(low.alias("bin_low")).agg(F.count(F.lit(1)).alias("count")).select(
+        F.lit("discount").alias("histogram"), "bin_low", (F.col("bin_low") + 0.01).alias("bin_high"), "count")
+    return purchases.unionByName(discounts)

@@ -218,55 +218,59 @@ def price_volume_correlation(spark: SparkSession, folder: str) -> DataFrame:
     return explore.price_volume_correlation(data.panel, explore.sku_summary(data.panel))
 
 
+def _reach(spark: SparkSession, folder: str, *kinds: str) -> DataFrame:
+    return explore.sales_reach(SellInData(spark, folder).flagged, *kinds)
+
+
 def warehouse_network(spark: SparkSession, folder: str) -> DataFrame:
     """Reach, revenue and leading product per centre."""
-    return explore.warehouse_network(SellInData(spark, folder).flagged)
+    return explore.warehouse_network(_reach(spark, folder, "route", "client", "product"))
 
 
 def revenue_concentration(spark: SparkSession, folder: str) -> DataFrame:
     """Concentration of revenue across centres."""
-    data = SellInData(spark, folder)
-    return explore.revenue_concentration(explore.warehouse_network(data.flagged), data.flagged)
+    reach = _reach(spark, folder, "route", "client", "product", "any_route", "any_client")
+    return explore.revenue_concentration(cut_lineage(reach))
 
 
 def warehouse_last_sale(spark: SparkSession, folder: str) -> DataFrame:
     """Last sale date per centre."""
-    return explore.warehouse_last_sale(SellInData(spark, folder).flagged)
+    return explore.warehouse_last_sale(_reach(spark, folder, "product"))
 
 
 def warehouse_wind_down(spark: SparkSession, folder: str) -> DataFrame:
     """Monthly tickets per centre with active range."""
-    return explore.warehouse_wind_down(SellInData(spark, folder).flagged)
+    return explore.warehouse_wind_down(_reach(spark, folder, "month"))
 
 
 def customer_base(spark: SparkSession, folder: str) -> DataFrame:
     """Purchase frequency and ticket breadth."""
-    return explore.customer_base(SellInData(spark, folder).flagged)
+    return explore.customer_base(_reach(spark, folder, "visit", "basket"))
 
 
 def discount_levels(spark: SparkSession, folder: str) -> DataFrame:
     """Most frequent recorded promotional discounts."""
-    return explore.discount_levels(SellInData(spark, folder).flagged)
+    return explore.discount_levels(explore.discount_population(SellInData(spark, folder).flagged))
 
 
 def bonus_goods(spark: SparkSession, folder: str) -> DataFrame:
     """Full-discount promotional lines."""
-    return explore.bonus_goods(SellInData(spark, folder).flagged)
+    return explore.bonus_goods(explore.discount_population(SellInData(spark, folder).flagged))
 
 
 def discount_dispersion(spark: SparkSession, folder: str) -> DataFrame:
     """Within-shop against between-shop discount spread."""
-    return explore.discount_dispersion(SellInData(spark, folder).flagged)
+    return explore.discount_dispersion(explore.discount_population(SellInData(spark, folder).flagged))
 
 
 def variance_explained(spark: SparkSession, folder: str) -> DataFrame:
     """Discount variance explained by shop and by promotion."""
-    return explore.variance_explained(SellInData(spark, folder).flagged)
+    return explore.variance_explained(explore.discount_population(SellInData(spark, folder).flagged))
 
 
 def variance_threshold_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Shop eta-squared across minimum line counts."""
-    return explore.variance_threshold_sweep(SellInData(spark, folder).flagged)
+    return explore.variance_threshold_sweep(explore.discount_population(SellInData(spark, folder).flagged))
 
 
 def warehouse_weekly_price(spark: SparkSession, folder: str) -> DataFrame:
@@ -283,7 +287,8 @@ def synchronised_price_drop(spark: SparkSession, folder: str) -> DataFrame:
 
 def distribution_bins(spark: SparkSession, folder: str) -> DataFrame:
     """Histograms of shop frequency, ticket breadth and discount."""
-    return explore.distribution_bins(SellInData(spark, folder).flagged)
+    return explore.distribution_bins(
+        _reach(spark, folder, "visit", "basket"), explore.discount_population(SellInData(spark, folder).flagged))
 
 
 # ---------------------------------------------------------------- panels

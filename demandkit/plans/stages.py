@@ -57,14 +57,14 @@ def data_quality_audit(spark: SparkSession, folder: str, out: str | None = None,
     t = stage.publish_all({
         "audit_measures": measures,
         "time_coverage": audit.time_coverage(lines),
-        "discount_profile": audit.discount_profile(lines),
+        "discount_profile": lambda: audit.discount_profile(lines),
         "fingerprint": src.table_fingerprint(data.raw),
         "schema_check": audit.schema_check(data.delivered),
         "cardinality": audit.cardinality(data.raw),
         "grain_check": audit.grain_check(lines),
         "duplicate_rows": audit.duplicate_rows(data.raw),
         "cost_structure": audit.cost_structure(lines),
-        "price_variation": audit.price_variation(lines),
+        "price_variation": lambda: audit.price_variation(lines),
         "incomplete_metadata": audit.incomplete_metadata(lines),
         "margin_rates": rates,
         "free_goods_check": audit.free_goods_check(lines, rates, fail=stop_on_gate),
@@ -137,37 +137,39 @@ def exploration_report(spark: SparkSession, folder: str, out: str | None = None)
     """Publish every exploration profile; return the per-product summary."""
     data = SellInData(spark, folder)
     stage = _stage(spark, data, "exploration_report", out)
-    # Flags are a narrow projection of the extract: each profile reads only
-    # the columns it needs, so no copy of the lines is written.
+    # The lines are read for these five tables only; all profiles start from them.
     flagged = data.flagged
     base = stage.publish_all({
         "weekly_panel": panels.weekly_panel(flagged),
         "promo_calendar": panels.promo_calendar(flagged),
-        "warehouse_network": explore.warehouse_network(flagged),
         "warehouse_weekly_price": explore.warehouse_weekly_price(flagged),
-        "warehouse_last_sale": explore.warehouse_last_sale(flagged),
-        "warehouse_wind_down": explore.warehouse_wind_down(flagged),
-        "customer_base": explore.customer_base(flagged),
-        "discount_levels": explore.discount_levels(flagged),
-        "bonus_goods": explore.bonus_goods(flagged),
-        "discount_dispersion": explore.discount_dispersion(flagged),
-        "variance_explained": explore.variance_explained(flagged),
-        "variance_threshold_sweep": explore.variance_threshold_sweep(flagged),
-        "distribution_bins": explore.distribution_bins(flagged),
+        "sales_reach": explore.sales_reach(flagged),
+        "discount_population": explore.discount_population(flagged),
     })
-    panel, calendar = base["weekly_panel"], base["promo_calendar"]
-    network, weekly_price = base["warehouse_network"], base["warehouse_weekly_price"]
-    summary = stage.publish("sku_summary", explore.sku_summary(panel))
-    stage.publish_all({
+    panel, calendar, weekly_price = base["weekly_panel"], base["promo_calendar"], base["warehouse_weekly_price"]
+    reach, discounts = base["sales_reach"], base["discount_population"]
+    summary = explore.sku_summary(panel)
+    profiles = stage.publish_all({
+        "sku_summary": summary,
+        "discount_dispersion": lambda: explore.discount_dispersion(discounts),
+        "variance_explained": explore.variance_explained(discounts),
+        "variance_threshold_sweep": explore.variance_threshold_sweep(discounts),
+        "distribution_bins": explore.distribution_bins(reach, discounts),
+        "customer_base": explore.customer_base(reach),
+        "warehouse_wind_down": explore.warehouse_wind_down(reach),
+        "revenue_concentration": explore.revenue_concentration(reach),
+        "warehouse_network": explore.warehouse_network(reach),
+        "warehouse_last_sale": explore.warehouse_last_sale(reach),
+        "discount_levels": explore.discount_levels(discounts),
+        "bonus_goods": explore.bonus_goods(discounts),
+        "synchronised_price_drop": explore.synchronised_price_drop(weekly_price),
+        "price_volume_correlation": explore.price_volume_correlation(panel, summary),
         "panel_overview": explore.panel_overview(panel),
         "promo_overview": explore.promo_overview(calendar),
         "largest_material_pairs": explore.largest_material_pairs(calendar),
         "monthly_seasonality": explore.monthly_seasonality(panel),
-        "price_volume_correlation": explore.price_volume_correlation(panel, summary),
-        "revenue_concentration": explore.revenue_concentration(network, flagged),
-        "synchronised_price_drop": explore.synchronised_price_drop(weekly_price),
     })
-    return summary
+    return profiles["sku_summary"]
 
 
 # ---------------------------------------------------------------- forecasting

@@ -106,20 +106,23 @@ class Stage:
         rows = self.spark.read.parquet(self._manifest(name)).select("fingerprint").collect()
         return len(rows) == 1 and rows[0]["fingerprint"] == self.fingerprint
 
-    def publish(self, name: str, df: DataFrame, partition_by: list[str] | None = None,
+    def publish(self, name: str, df: DataFrame | Callable[[], DataFrame], partition_by: list[str] | None = None,
                 csv: bool = False) -> DataFrame:
         """Write ``df`` (overwriting) and read it back.
 
         Reading the written table back cuts the lineage: later steps start
-        from the files, not from a replay of the whole plan.
+        from the files, not from a replay of the whole plan.  A function is
+        called first; tables that take jobs of their own to plan are given so,
+        and ``publish_all`` then runs these jobs beside the others.
         """
+        df = df() if callable(df) else df
         if csv:
             sinks.export_csv(df, self.path(name))
         else:
             sinks.write_table(df, self.path(name), partition_by)
         return self.read(name, csv=csv, schema=df.schema if csv else None)
 
-    def publish_all(self, tables: Mapping[str, DataFrame | tuple[DataFrame, dict]]) -> dict[str, DataFrame]:
+    def publish_all(self, tables: Mapping[str, DataFrame | Callable[[], DataFrame] | tuple[DataFrame, dict]]) -> dict[str, DataFrame]:
         """Publish independent tables concurrently; values are frames or (frame, publish options).
 
         The first failure is raised after the other writes finish.

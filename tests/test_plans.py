@@ -42,6 +42,11 @@ def test_plan_shape(spark, sf0001, name):
             assert " ASC" not in first_arg and " DESC" not in first_arg, (name, first_arg)
 
 
+@pytest.mark.parametrize("name", ["warehouse_network", "warehouse_last_sale", "warehouse_wind_down", "customer_base"])
+def test_profile_reads_the_lines_once(spark, sf0001, name):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(getattr(jobs, name)(spark, sf0001)), re.M)) == 1
+
+
 def test_every_job_is_checked():
     assert len(JOB_NAMES) >= 80
 

@@ -128,3 +128,35 @@ def test_decision_sheet_repeats_the_single_jobs_and_is_overwritten(spark, sf0001
     ]:
         want = job(spark, sf0001).select("sku", F.col(theirs).alias(ours))
         assert not oracle.compare(got.select("sku", ours).dropna().toPandas(), want.dropna().toPandas()), ours
+
+
+def test_exploration_publishes_what_its_single_jobs_return(spark, sf001, scratch_dir):
+    summary = stages.exploration_report(spark, sf001, scratch_dir)
+    assert not oracle.compare(summary.toPandas(), jobs.sku_summary(spark, sf001).toPandas())
+    root = storage.run_root(spark, "exploration_report", table_path(sf001, "sell_in_lines"), scratch_dir)
+    for name in ("warehouse_network", "revenue_concentration", "warehouse_last_sale", "warehouse_wind_down", "customer_base",
+                 "discount_levels", "bonus_goods", "discount_dispersion", "variance_explained", "variance_threshold_sweep",
+                 "distribution_bins", "panel_overview", "promo_overview", "monthly_seasonality", "synchronised_price_drop"):
+        got = spark.read.parquet(f"{root}/{name}").toPandas()
+        problems = oracle.compare(got, getattr(jobs, name)(spark, sf001).toPandas())
+        assert not problems, f"{name}: " + " | ".join(problems)
+
+
+def test_forecast_run_exports_the_best_model_of_its_backtest(spark, sf001, scratch_dir):
+    forward = stages.demand_forecast_run(spark, sf001, scratch_dir).collect()
+    root = storage.run_root(spark, "demand_forecast_run", table_path(sf001, "sell_in_lines"), scratch_dir)
+    published = lambda name: spark.read.parquet(f"{root}/{name}")
+    # The models without a free choice of fitting method score as in the backtest alone.
+    fixed = published("backtest").filter(~F.col("model").isin("ets", "ensemble"))
+    assert not oracle.compare(fixed.toPandas(), jobs.backtest(spark, sf001).toPandas())
+    score = {}
+    for r in published("backtest").collect():
+        score.setdefault((r["sku"], r["model"]), []).append(r["wape"])
+    best = {}
+    for (sku, model), wapes in score.items():
+        best[sku] = min(best.get(sku, (9.0, "")), (round(sum(wapes) / len(wapes), 4), model))
+    future = {(r["sku"], r["h"], r["model"]): r["forecast"] for r in published("full_history_forecasts").collect()}
+    assert len(forward) == 12 * len(best) > 0
+    for r in forward:
+        assert r["model"] == best[r["sku"]][1]
+        assert r["units"] == pytest.approx(max(0.0, future[r["sku"], r["h"], r["model"]]), abs=0.5)

@@ -148,26 +148,25 @@ def exploration_report(spark: SparkSession, folder: str, out: str | None = None)
     })
     panel, calendar, weekly_price = base["weekly_panel"], base["promo_calendar"], base["warehouse_weekly_price"]
     reach, discounts = base["sales_reach"], base["discount_population"]
-    summary = explore.sku_summary(panel)
     profiles = stage.publish_all({
-        "sku_summary": summary,
+        "sku_summary": lambda: explore.sku_summary(panel),
         "discount_dispersion": lambda: explore.discount_dispersion(discounts),
-        "variance_explained": explore.variance_explained(discounts),
-        "variance_threshold_sweep": explore.variance_threshold_sweep(discounts),
-        "distribution_bins": explore.distribution_bins(reach, discounts),
-        "customer_base": explore.customer_base(reach),
-        "warehouse_wind_down": explore.warehouse_wind_down(reach),
-        "revenue_concentration": explore.revenue_concentration(reach),
-        "warehouse_network": explore.warehouse_network(reach),
-        "warehouse_last_sale": explore.warehouse_last_sale(reach),
-        "discount_levels": explore.discount_levels(discounts),
-        "bonus_goods": explore.bonus_goods(discounts),
-        "synchronised_price_drop": explore.synchronised_price_drop(weekly_price),
-        "price_volume_correlation": explore.price_volume_correlation(panel, summary),
-        "panel_overview": explore.panel_overview(panel),
-        "promo_overview": explore.promo_overview(calendar),
-        "largest_material_pairs": explore.largest_material_pairs(calendar),
-        "monthly_seasonality": explore.monthly_seasonality(panel),
+        "variance_explained": lambda: explore.variance_explained(discounts),
+        "variance_threshold_sweep": lambda: explore.variance_threshold_sweep(discounts),
+        "distribution_bins": lambda: explore.distribution_bins(reach, discounts),
+        "revenue_concentration": lambda: explore.revenue_concentration(reach),
+        "customer_base": lambda: explore.customer_base(reach),
+        "warehouse_network": lambda: explore.warehouse_network(reach),
+        "warehouse_wind_down": lambda: explore.warehouse_wind_down(reach),
+        "warehouse_last_sale": lambda: explore.warehouse_last_sale(reach),
+        "price_volume_correlation": lambda: explore.price_volume_correlation(panel, explore.sku_summary(panel)),
+        "synchronised_price_drop": lambda: explore.synchronised_price_drop(weekly_price),
+        "discount_levels": lambda: explore.discount_levels(discounts),
+        "bonus_goods": lambda: explore.bonus_goods(discounts),
+        "panel_overview": lambda: explore.panel_overview(panel),
+        "promo_overview": lambda: explore.promo_overview(calendar),
+        "largest_material_pairs": lambda: explore.largest_material_pairs(calendar),
+        "monthly_seasonality": lambda: explore.monthly_seasonality(panel),
     })
     return profiles["sku_summary"]
 

@@ -80,7 +80,7 @@ class Stage:
     """
 
     def __init__(self, spark: SparkSession, root: str, fingerprint: str | Callable[[], str],
-                 workers: int = 6):
+                 workers: int = 12):
         self.spark = spark
         self.root = root
         self._fingerprint = fingerprint

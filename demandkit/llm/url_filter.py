@@ -4,6 +4,10 @@ Host names run words together.  They are split into the words that most
 likely made them, by the words' frequencies in the pages' texts.  A naive
 Bayes model over these words and those of the path learns from the addresses
 that rules decide, and judges all others.
+
+A rule for a path says nothing about the rest of its host, so only rules for
+whole hosts teach host words.  Where these all block, the pages that no rule
+decides stand for ordinary ones.
 """
 
 from __future__ import annotations
@@ -22,7 +26,6 @@ from demandkit.functions.shipping import ship_with_tasks
 from demandkit.llm.columns import hinted
 from demandkit.llm.lineage import materialise, written
 
-LONGEST_WORD = 20
 MOST_SENT = 500_000  # rows of a table that is sent to all tasks
 
 
@@ -51,11 +54,11 @@ def longest_rule(host: Column, path: Column, rules: list[Rule], value: str) -> C
     return out
 
 
-def word_counts(texts: DataFrame) -> DataFrame:
-    """How often each word occurs in all texts: ``texts`` has one column of HTML.  Tags are left out."""
+def word_counts(texts: DataFrame, longest: int) -> DataFrame:
+    """How often each word of up to ``longest`` letters occurs in all texts: ``texts`` has one column of HTML.  Tags are left out."""
     plain = F.lower(F.regexp_replace(F.col(texts.columns[0]), "<[^>]*>", " "))
     word = F.explode(F.split(plain, "[^a-z]+")).alias("word")
-    return texts.select(word).filter(f"length(word) between 2 and {LONGEST_WORD}").groupBy("word").count()
+    return texts.select(word).filter(f"length(word) between 2 and {longest}").groupBy("word").count()
 
 
 class Splitter:
@@ -64,12 +67,13 @@ class Splitter:
     def __init__(self, costs: dict[str, float], unknown: float | None = None):
         self.costs = costs
         self.unknown = 2 + max(costs.values(), default=10.0) if unknown is None else unknown
+        self.longest = max(map(len, costs), default=1)
 
     def __call__(self, label: str) -> list[str]:
         best = [(0.0, 0)]
         for end in range(1, len(label) + 1):
             ways = [(best[end - 1][0] + self.unknown, end - 1)]
-            for start in range(max(0, end - LONGEST_WORD), end):
+            for start in range(max(0, end - self.longest), end):
                 cost = self.costs.get(label[start:end])
                 if cost is not None:
                     ways.append((best[start][0] + cost, start))
@@ -116,13 +120,16 @@ def split_labels(labels: DataFrame, texts: DataFrame) -> DataFrame:
     ``labels`` are distinct.  A word's cost is minus its log probability.
     Each label comes with the costs of those words only that stand in it.
     """
-    counts = written(word_counts(texts))
-    every = counts.agg(F.sum("count").alias("total"), F.min("count").alias("least")).first()
+    # No word counts that is longer than the longest label, nor a part of a label longer than the longest word.
+    longest_label = labels.agg(F.max(F.length("label"))).first()[0] or 0
+    counts = written(word_counts(texts, longest_label))
+    every = counts.agg(
+        F.sum("count").alias("total"), F.min("count").alias("least"), F.max(F.length("word")).alias("longest")).first()
     unknown = 2 + (math.log(every["total"] / every["least"]) if every["total"] else 10.0)
     inside = (
         labels.select("label", F.explode(F.split("label", "[^a-z]+")).alias("run")).filter("length(run) > 1")
         .select("label", "run", F.explode(F.expr("sequence(1, length(run) - 1)")).alias("at"))
-        .select("label", "run", "at", F.explode(F.expr(f"sequence(2, least({LONGEST_WORD}, length(run) - at + 1))")).alias("size"))
+        .select("label", "run", "at", F.explode(F.expr(f"sequence(2, least({every['longest'] or 2}, length(run) - at + 1))")).alias("size"))
         .select("label", F.expr("substring(run, at, size)").alias("word"))
     )
     cost = F.log(F.lit(every["total"]) / F.col("count")).alias("cost")
@@ -151,26 +158,33 @@ def judge_urls(pages: DataFrame, rules: list[Rule]) -> DataFrame:
 
     Reads page_id, url and html (for word frequencies).  A null address, or
     one without ``://``, has an empty host and path.  Repeated rows are
-    judged alike.  If the rules decide no address, or all in one way, the
-    model has no evidence and allows.  Every word of the decided addresses
-    has a weight.  Returns page_id, host, path, rule (or null), verdict
+    judged alike.  If there is nothing to tell blocked addresses from, the
+    model has no evidence and allows.  Every word of the addresses it learns
+    from has a weight.  Returns page_id, host, path, rule (or null), verdict
     and score (log odds for blocking).
     """
     ship_with_tasks()
     host, path = split_urls(F.col("url").cast("string"))
     verdict = longest_rule(F.col("host"), F.col("path"), rules, "verdict")
+    rule = longest_rule(F.col("host"), F.col("path"), rules, "place")
     placed = written(
         pages.select(F.col("page_id").cast("long"), host.alias("host"), path.alias("path"))
-        .withColumn("blocked", (verdict == "block").cast("long")).withColumn("row", F.monotonically_increasing_id())
-        .mapInArrow(_reader, "page_id long, host string, path string, blocked long, row long, "
+        .withColumn("blocked", (verdict == "block").cast("long"))
+        .withColumn("whole_host", F.instr(rule, "/") == F.length(rule))
+        .withColumn("row", F.monotonically_increasing_id())
+        .mapInArrow(_reader, "page_id long, host string, path string, blocked long, whole_host boolean, row long, "
                              "labels array<string>, words array<string>"))
+    hosts_blocked, hosts_allowed = placed.filter("whole_host").agg(F.sum("blocked"), F.sum(1 - F.col("blocked"))).first()
+    if hosts_blocked and not hosts_allowed:
+        placed = placed.fillna({"blocked": 0, "whole_host": True})
     blocked = F.coalesce("blocked", F.lit(0)).alias("blocked")
     allowed = F.coalesce(1 - F.col("blocked"), F.lit(0)).alias("allowed")
     decided = placed.agg(F.sum(blocked).alias("blocked"), F.sum(allowed).alias("allowed")).first()
-    rule = longest_rule(F.col("host"), F.col("path"), rules, "place")
     scored = placed.withColumn("score", F.lit(-1.0))
     if decided["blocked"] and decided["allowed"]:
-        hosts = placed.groupBy("host").agg(F.first("labels").alias("labels"), F.sum(blocked).alias("blocked"), F.sum(allowed).alias("allowed"))
+        taught = lambda pages, name: F.sum(F.when(F.col("whole_host"), pages).otherwise(0)).alias(name)
+        hosts = placed.groupBy("host").agg(
+            F.first("labels").alias("labels"), taught(blocked, "blocked"), taught(allowed, "allowed"))
         hosts = materialise(hosts)
         ruled = [rule.place.split("/", 1) for rule in rules]
         ruled_labels = sorted({label for name, _ in ruled for label in host_labels(name)})

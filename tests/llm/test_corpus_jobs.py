@@ -234,8 +234,8 @@ def test_a_blocked_path_does_not_block_its_host(spark):
     """Made-up hosts: one has a blocked path, others are blocked whole and give a host of the same words away."""
     urls = [f"http://bluebird.com/old/{i}" for i in range(50)] + [f"http://bluebird.com/new/{i}" for i in range(5)]
     urls += [f"http://{x}gamble.net/new/{i}" for x in ("red", "green", "grey") for i in range(20)]
-    urls += ["http://gamblegrey.info/new/1", "http://bluebirdblue.info/new/1"] + [f"http://plain{i}.org/new/1" for i in range(300)]
-    text = "blue bird red green grey gamble plain"
+    urls += ["http://gamblegrey.info/new/1", "http://bluebirdblue.info/new/1"] + [f"http://plain{x}.info/new/{i}" for x in ("bird", "blue", "tree") for i in range(100)]
+    text = "blue bird red green grey gamble plain tree info"
     pages = spark.createDataFrame([(i, u, text) for i, u in enumerate(urls)], "page_id long, url string, html string")
     rules = [url_filter.Rule("net/", "block"), url_filter.Rule("bluebird.com/old/", "block")]
     got = {(r.host, r.path.split("/")[1]): r.verdict for r in url_filter.judge_urls(pages, rules).filter("rule is null").collect()}

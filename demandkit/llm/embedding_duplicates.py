@@ -34,29 +34,33 @@ BLOCK = 1024  # most vectors in a block of a large bucket
 CLASS = "row long, vector binary"
 
 
-def _usable(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Vectors as raw doubles; null, zero and non-finite ones and those with missing parts have none."""
-    for batch in batches:
-        raw = []
-        for x in batch.column(1):
-            x = np.array(x.as_py() or [0.0], np.float64)  # a missing part becomes NaN
-            good = np.isfinite(x).all() and x.any() and np.isfinite(np.linalg.norm(x)) and np.linalg.norm(x) > 0
-            raw.append((x + 0.0).tobytes() if good else None)
-        yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(raw, pa.binary()), batch.column(2)], ["row", "vector", "vec_id"])
-
-
-def _signer(tables: int, bits: int, seed: int):
+def _usable(kind: str):
+    """Vectors as the raw numbers they came as; null, zero and non-finite ones and those with missing parts have none."""
+    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            raw = []
+            for x in batch.column(1):
+                x = np.array(x.as_py() or [0.0], np.float64)  # a missing part becomes NaN
+                good = np.isfinite(x).all() and x.any() and np.isfinite(np.linalg.norm(x)) and np.linalg.norm(x) > 0
+                raw.append((x + 0.0).astype(kind).tobytes() if good else None)
+            yield pa.RecordBatch.from_arrays(
+                [batch.column(0), pa.array(raw, pa.binary()), batch.column(2)], ["row", "vector", "vec_id"])
+
+    return read
+
+
+def _signer(tables: int, bits: int, seed: int, kind: str, code: str):
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         planes: dict[int, np.ndarray] = {}
         for batch in batches:
             codes = []
             for raw in batch.column(1).to_pylist():
-                x = np.frombuffer(raw)
+                x = np.frombuffer(raw, kind).astype(np.float64)
                 if len(x) not in planes:
                     planes[len(x)] = np.random.default_rng([seed, len(x)]).normal(size=(tables * bits, len(x)))
                 signs = (planes[len(x)] @ (x / np.abs(x).max()) > 0).reshape(tables, bits)
-                codes.append((signs @ (1 << np.arange(bits))).astype(np.int64).tobytes())
-            every = np.frombuffer(b"".join(codes), np.int64)
+                codes.append((signs @ (1 << np.arange(bits))).astype(code).tobytes())
+            every = np.frombuffer(b"".join(codes), code)
             lists = pa.ListArray.from_arrays(np.arange(len(codes) + 1, dtype=np.int32) * tables, pa.array(every))
             yield pa.RecordBatch.from_arrays([*batch.columns, lists], [*batch.schema.names, "codes"])
 
@@ -76,11 +80,11 @@ def _roots(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return root
 
 
-def _linker(least_cosine: float):
+def _linker(least_cosine: float, kind: str):
     def link(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values("row", ignore_index=True)
         table = int(group["table"].iloc[0])
-        unit = np.frombuffer(b"".join(group["vector"])).reshape(len(group), -1)
+        unit = np.frombuffer(b"".join(group["vector"]), kind).reshape(len(group), -1).astype(np.float64)
         unit = unit / np.abs(unit).max(axis=1, keepdims=True)
         unit = unit / np.linalg.norm(unit, axis=1, keepdims=True)
         codes = np.stack(group["codes"].to_numpy())
@@ -120,17 +124,21 @@ def group_similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, recall:
     for one vector of a group without ids.
     """
     ship_with_tasks()
-    embedding = F.col("embedding").cast("array<double>")
+    # Vectors travel once per table, so they and their codes are sent in as few bytes as they need.
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    kind = "f4" if single else "f8"
+    embedding = F.col("embedding").cast("array<float>" if single else "array<double>")
     rows = materialise(
         vectors.select(F.monotonically_increasing_id().alias("row"), embedding.alias("embedding"), F.col("vec_id").cast("long"))
-        .mapInArrow(_usable, f"{CLASS}, vec_id long"))
+        .mapInArrow(_usable(kind), f"{CLASS}, vec_id long"))
     classes = materialise(rows.filter("vector is not null").groupBy("vector")
                           .agg(F.min("row").alias("row"), F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")))
     bits = max(4, round(math.log2(max(classes.count(), 1) / BUCKET)))
     meet = (1 - math.acos(least_cosine) / math.pi) ** bits
     tables = math.ceil(math.log(1 - recall) / math.log(1 - meet))
+    code = "i2" if bits < 16 else "i4"
     signed = materialise(classes.select("row", "vector", "copies").mapInArrow(
-        _signer(tables, bits, seed), f"{CLASS}, copies long, codes array<long>"))
+        _signer(tables, bits, seed, kind, code), f"{CLASS}, copies long, codes array<{'short' if code == 'i2' else 'int'}>"))
     size = F.octet_length("vector")
     filed = signed.select("*", size.alias("size"), F.posexplode("codes").alias("table", "code"))
     bucket = ["size", "table", "code"]
@@ -143,7 +151,7 @@ def group_similar_vectors(vectors: DataFrame, least_cosine: float = 0.9, recall:
         .withColumn("low", F.least("block", "other")).withColumn("high", F.greatest("block", "other"))
     )
     seen = materialise(dealt.groupBy(*bucket, "low", "high").applyInPandas(
-        _linker(least_cosine), "row long, links long, root long"))
+        _linker(least_cosine, kind), "row long, links long, root long"))
     links = seen.groupBy("row").agg(F.sum("links").alias("links"))
     components = connected_components(seen.select("row", "root"))
     grouped = materialise(

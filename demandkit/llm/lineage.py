@@ -12,11 +12,17 @@ from demandkit.plans.storage import MissingStorageError, shared_root
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's ``spark.checkpoint.dir``, or a new temporary folder where none is set."""
+    """The session's ``spark.checkpoint.dir``.
+
+    A session on one machine may do without: it gets a temporary folder.  On a
+    cluster the others could not read that, so a missing setting is an error.
+    """
     try:
         return shared_root(spark)
     except MissingStorageError:
         context = spark.sparkContext
+        if not context.master.startswith("local"):
+            raise
         if not context.getCheckpointDir():
             context.setCheckpointDir(tempfile.mkdtemp(prefix="corpus-"))
         return context.getCheckpointDir().rstrip("/")

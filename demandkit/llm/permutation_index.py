@@ -27,7 +27,7 @@ from demandkit.llm.lineage import written
 from demandkit.llm.vector_blocks import best, compare_blocks, first_ranks, matrix, vector_rows
 
 LEVELS = 4  # ranges of length between a length and its double
-NEAR_COPY = 0.9
+NEAR_COPY = 0.98  # cosine
 INDEX = "vec_id long, embedding {}, size int, level int, is_query boolean, near array<short>"
 
 
@@ -117,7 +117,7 @@ def _searcher(k: int, share: float, least: int):
     return search
 
 
-def search_index(index: DataFrame, k: int = 20, share: float = 0.2, least: int = 1000) -> DataFrame:
+def search_index(index: DataFrame, k: int = 20, share: float = 0.3, least: int = 1000) -> DataFrame:
     """The ``k`` other vectors found with the largest inner product, for every query in ``index``.
 
     Within each block of vectors, the ``share`` at the smallest footrule

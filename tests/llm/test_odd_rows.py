@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from types import SimpleNamespace
 
 import pytest
 
@@ -10,6 +11,7 @@ import corpus_pipeline
 from demandkit.llm import (
     chat_format,
     embedding_duplicates,
+    lineage,
     mixing,
     near_duplicates,
     packing,
@@ -19,6 +21,7 @@ from demandkit.llm import (
     url_filter,
     web_archive,
 )
+from demandkit.plans.storage import MissingStorageError
 
 TOKENIZER = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 LABELS = "doc_id long, quality int, toxic int"
@@ -132,3 +135,13 @@ def test_pipeline_keeps_clean_documents_once(spark, scratch_dir):
     assert sorted((r.doc_id, r.text) for r in kept.collect()) == [(1, a), (2, b), (5, c)]
     assert set(ids(corpus_pipeline.run(spark, f"{scratch_dir}/full"))) <= {1, 2, 5}
     assert corpus_pipeline.run(spark, f"{scratch_dir}/empty").count() == 0
+
+
+def test_a_cluster_without_shared_storage_is_an_error():
+    def unset(key):
+        raise KeyError(key)
+
+    # Stands in for a session on a cluster that names no checkpoint folder.
+    context = SimpleNamespace(getConf=lambda: {}, master="spark://main:7077", getCheckpointDir=lambda: None)
+    with pytest.raises(MissingStorageError):
+        lineage.shared_folder(SimpleNamespace(sparkContext=context, conf=SimpleNamespace(get=unset)))

@@ -54,7 +54,7 @@ def test_search_of_all_candidates_equals_brute_force(spark, small_blocks):
 def test_search_by_footrule_finds_nearly_all(spark):
     rows = made_up(3000)
     index = permutation_index.build_index(vectors(spark, rows), "vec_id % 20 = 0")
-    got = permutation_index.search_index(index, 20, share=0.2, least=0)
+    got = permutation_index.search_index(index, 20, least=0)
     want = {(q, i) for q, _, i, _ in nearest(rows, lambda i: i % 20 == 0, 20)}
     assert len(want & {(row.query_id, row.vec_id) for row in got.collect()}) > 0.9 * len(want)
 

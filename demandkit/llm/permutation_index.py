@@ -87,28 +87,46 @@ def build_index(vectors: DataFrame, queries: str, n_pivots: int = 512, listed: i
     return written(rows.mapInArrow(_orderer(choose_pivots(rows, n_pivots), listed), schema))
 
 
+def _smallest(distance: np.ndarray, k: int) -> np.ndarray:
+    """Places of the ``k`` smallest values in ascending order; of equal values those that come first."""
+    if k >= len(distance):
+        return np.arange(len(distance))
+    cut = np.partition(distance, k - 1)[k - 1]
+    chosen = distance < cut
+    chosen[np.flatnonzero(distance == cut)[:k - np.count_nonzero(chosen)]] = True
+    return np.flatnonzero(chosen)
+
+
 def _searcher(k: int, share: float, least: int):
     def search(rows: pa.Table, queries: pa.Table) -> pa.Table:
         x, ids = matrix(rows["embedding"]).astype(np.float64), rows["vec_id"].to_numpy()
         near, own = matrix(rows["near"]), matrix(queries["near"])
         listed = near.shape[1]
         depth = max(least, int(np.ceil(share * len(x))))
-        # One inverted file per pivot: who lists it, and at which place.
+        # One inverted file per pivot: who lists it, and how many places before the end.
         posted = np.argsort(near, axis=None, kind="stable")
         owner, place = np.divmod(posted, max(listed, 1))
+        left = (listed - place).astype(np.float64)
         files = np.searchsorted(near.ravel()[posted], np.arange(int(max(near.max(initial=0), own.max(initial=0))) + 2))
+        largest = np.abs(x).max() * x.shape[1]
         out = []
         for query_id, q, pivots in zip(queries["vec_id"].to_numpy(), matrix(queries["embedding"]).astype(np.float64), own):
-            spans = [slice(files[p], files[p + 1]) for p in pivots]
             # Two equal orders are at distance 0.  A pivot that only one of them lists counts as if
             # the other had it in the place after its last; each shared pivot brings them closer.
-            closer = np.concatenate([listed - np.maximum(place[s], i) for i, s in enumerate(spans)] or [np.empty(0)])
+            spans = [slice(files[p], files[p + 1]) for p in pivots]
+            closer = [np.minimum(left[s], listed - i) for i, s in enumerate(spans)]
             who = np.concatenate([owner[s] for s in spans] or [np.empty(0, np.int64)])
-            footrule = listed * (listed + 1.0) - 2 * np.bincount(who, closer, len(x))
+            shared = np.bincount(who, np.concatenate(closer or [np.empty(0)]), len(x))
+            footrule = listed * (listed + 1.0) - 2 * shared
             footrule[ids == query_id] = np.inf
-            at = np.sort(best(-footrule, depth))
+            at = _smallest(footrule, depth)
             at = at[ids[at] != query_id]
-            # Summed row by row, so that equal vectors have equal scores.
+            # Products of whole matrices may differ in the last digits between equal vectors, so all
+            # that could be among the first are summed again, row by row.
+            rough = x[at] @ q
+            if len(at) > k:
+                slack = 1e-12 * largest * np.abs(q).max()
+                at = at[rough >= np.partition(rough, len(at) - k)[len(at) - k] - slack]
             scores = (x[at] * q).sum(axis=1)
             first = best(scores, k)
             out.append((np.full(len(first), query_id), ids[at[first]], scores[first]))
@@ -117,7 +135,7 @@ def _searcher(k: int, share: float, least: int):
     return search
 
 
-def search_index(index: DataFrame, k: int = 20, share: float = 0.3, least: int = 1000) -> DataFrame:
+def search_index(index: DataFrame, k: int = 20, share: float = 0.2, least: int = 1000) -> DataFrame:
     """The ``k`` other vectors found with the largest inner product, for every query in ``index``.
 
     Within each block of vectors, the ``share`` at the smallest footrule

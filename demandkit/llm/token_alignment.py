@@ -19,6 +19,7 @@ from __future__ import annotations
 import base64
 import hashlib
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -62,7 +63,9 @@ class RankTokenizer:
 
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-        self.encoding = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
+        encoding = lambda parts: tiktoken.Encoding("ranks", pat_str=parts, mergeable_ranks=ranks, special_tokens={})
+        self.encoding, self.pattern = encoding(pattern), pattern
+        self.encode_part = encoding("(?s:.+)").encode_ordinary
         tokens = [b""] * (max(ranks.values()) + 1)
         for token, rank in ranks.items():
             tokens[rank] = token
@@ -70,7 +73,13 @@ class RankTokenizer:
 
     def __call__(self, text: str) -> np.ndarray:
         """Ids of a space and the text."""
-        return self.encoding.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
+        try:
+            return self.encoding.encode_to_numpy(f" {text}", disallowed_special=()).astype(np.int64)
+        except ValueError:  # a run of white space too long for the library's own search
+            import regex
+
+            parts = map(self.encode_part, regex.findall(self.pattern, f" {text}"))
+            return np.fromiter(chain.from_iterable(parts), np.int64)
 
 
 class PieceTokenizer:

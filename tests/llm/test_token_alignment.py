@@ -83,5 +83,14 @@ def test_pairs_know_their_documents(spark, tokenizers):
     assert {(x.a, x.b): (x["count"], x.documents) for x in pairs} == {x: (count[x], documents[x]) for x in count}
 
 
+@pytest.mark.parametrize("text", [" " * 1_000_000, "one" + "\n" * 300_000 + " two  three", "ab" * 300_000])
+def test_very_long_runs_are_encoded(tokenizers, text):
+    """Long runs of white space give the same ids as the vocabulary's other library."""
+    from tokenizers import Tokenizer
+
+    other = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/byte_bpe_50k.json")
+    assert tokenizers[0]()(text).tolist() == other.encode(f" {text}", add_special_tokens=False).ids
+
+
 def test_empty_table_gives_an_empty_result(spark, tokenizers):
     assert token_alignment.align_tokenizers(spark.createDataFrame([], "doc_id long, text string"), *tokenizers).count() == 0

@@ -9,6 +9,8 @@ The list is applied as one ordered conditional expression.
 
 from __future__ import annotations
 
+import functools
+import operator
 from typing import NamedTuple
 
 import numpy as np
@@ -147,7 +149,7 @@ def rule_number(rules: list[list[Condition]], measures: list[str]) -> Column:
     for number, rule in enumerate(rules, 1):
         tests = [F.expr(measures[c.measure]) > c.value if c.above else F.expr(measures[c.measure]) <= c.value
                  for c in rule]
-        out = out.when(np.logical_and.reduce(tests) if len(tests) > 1 else tests[0], number)
+        out = out.when(functools.reduce(operator.and_, tests), number)
     return out
 
 

@@ -175,6 +175,20 @@ def test_quality_rules_learn_from_labels(spark):
     assert quality_rules.judge_documents(docs, labels.limit(0)).filter("kept").count() == 400
 
 
+def made_up_shouting(spark, n=480):
+    """Invented documents and labels: poor where a text has both stars and capitals, good where it has one of them."""
+    draw = random.Random(7)
+    word = lambda i: "".join(draw.choices("ABCDEFGH" if i % 4 in (0, 1) else "abcdefgh", k=5)) + "***" * (i % 4 in (0, 2))
+    docs = documents(spark, [" ".join(word(i) for _ in range(40)) for i in range(n)]).withColumn("n_chars", F.length("text"))
+    return docs, spark.createDataFrame([(i, int(i % 4 > 0)) for i in range(n // 2)], "doc_id long, quality int")
+
+
+def test_quality_rules_join_conditions(spark):
+    docs, labels = made_up_shouting(spark)
+    judged = quality_rules.judge_documents(docs, labels)
+    assert {r.doc_id for r in judged.filter("kept").collect()} == {i for i in range(480) if i % 4}
+
+
 def test_toxicity_finds_held_out_documents_and_sentences(spark):
     draw = random.Random(6)
     sentence = lambda: " ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(8)) + ". "

@@ -37,7 +37,8 @@ def _for_all_rows(stage: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
 def quality_filter(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality rules keep."""
     judged = quality_rules.judge_documents(docs, queries.table(spark, sf_dir, "labels"))
-    return _only(docs, judged.filter("kept"))
+    # Stored first: a filter on the plan would count each text's statistics again for every condition of the rules.
+    return _only(docs, materialise(judged.select("doc_id", "kept")).filter("kept"))
 
 
 @_for_all_rows

@@ -13,6 +13,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from demandkit.llm import (
     chat_format,
     components,
@@ -189,6 +190,14 @@ def test_quality_rules_join_conditions(spark):
     assert {r.doc_id for r in judged.filter("kept").collect()} == {i for i in range(480) if i % 4}
 
 
+def test_pipeline_counts_statistics_once_for_all_conditions(spark, scratch_dir):
+    docs, labels = made_up_shouting(spark)
+    labels.write.parquet(f"{scratch_dir}/labels.parquet")
+    kept = corpus_pipeline.quality_filter(spark, docs, scratch_dir)
+    assert {r.doc_id for r in kept.collect()} == {i for i in range(480) if i % 4}
+    assert "regexp_extract_all" not in kept._jdf.queryExecution().optimizedPlan().toString().lower()
+
+
 def test_toxicity_finds_held_out_documents_and_sentences(spark):
     draw = random.Random(6)
     sentence = lambda: " ".join("".join(draw.choices("abcdefgh", k=3)) for _ in range(8)) + ". "

@@ -83,3 +83,16 @@ def test_streamed_panel_equals_batch_panel_with_late_lines(spark, odd_dir, scrat
     want = panels.weekly_panel(lines).select(*PANEL_COLS)
     problems = oracle.compare(got.toPandas(), want.toPandas(), key=["sku", "week_start"])
     assert not problems, problems
+
+
+def test_a_batch_stores_only_keys_not_met_before(spark, odd_dir, scratch_dir):
+    slices = _land(spark, odd_dir, os.path.join(scratch_dir, "landing"), parts=1)
+    incoming = _files_folder(scratch_dir)
+    state, ckpt = os.path.join(scratch_dir, "state"), os.path.join(scratch_dir, "ckpt")
+    stored = []
+    for delivery in (1, 2):  # the same lines twice
+        _feed(spark, slices * delivery, incoming, delivery)
+        query = intake.start_weekly_panel(spark, _watch_glob(incoming), state, ckpt)
+        query.awaitTermination()
+        stored.append(sum(p["stateOperators"][0]["numRowsUpdated"] for p in query.recentProgress if p["numInputRows"]))
+    assert stored[0] > 0 and stored[1] == 0

@@ -3,7 +3,7 @@
 Every profile is a grouped aggregate followed, where needed, by a second
 small aggregate over its groups (products, centres, clients, tickets).  The
 profiles of centres and customers count distinct combinations, which
-``sales_reach`` finds for all of them in one pass over the lines.  Exact
+``sales_reach`` finds for all of them.  Exact
 medians and percentiles use Spark's ``percentile``, whose buffer is a map of
 distinct value to count merged map-side, so memory follows distinct values
 rather than rows.  Top-k reports use ``orderBy().limit()``, which Spark plans
@@ -12,7 +12,7 @@ as a distributed top-k.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -128,21 +128,41 @@ REACH = {
 
 
 def sales_reach(flagged: DataFrame, *kinds: str) -> DataFrame:
-    """The distinct combinations of centres, routes, shops, products and tickets, of all ``kinds`` in one pass.
+    """The distinct combinations of centres, routes, shops, products and tickets, of all ``kinds``.
 
     Each row has its ``kind``, the columns that ``REACH`` names for it (others
-    are null), its revenue and its last sale.  Grouping sets count them
-    together, so the lines are read once and combined before the shuffle.
+    are null), its revenue and its last sale.  Nearly every line brings a new
+    ticket, so combinations with tickets hardly shrink before the shuffle.
+    They are counted apart from the others, which would else lose their place
+    in memory to them, and the lines are read once for each of the two.
     """
     sets = {kind: REACH[kind] for kind in kinds or REACH}
     columns = list(dict.fromkeys(c for names in sets.values() for c in names))
-    # Spark numbers a grouping set by the columns that it leaves out.
-    number = {sum(1 << i for i, c in enumerate(reversed(columns)) if c not in names): kind for kind, names in sets.items()}
     rows = _demand(flagged).withColumn("month_start", month_start("sale_date"))
-    found = rows.groupingSets([list(names) for names in sets.values()], *columns).agg(
-        F.grouping_id().alias("number"), F.sum("net").alias("revenue"), F.max("sale_date").alias("last_sale"))
-    kind = F.create_map(*[F.lit(x) for pair in number.items() for x in pair])[F.col("number").cast("int")]
-    return found.withColumn("kind", kind).drop("number")
+    parts = [{kind: names for kind, names in sets.items() if ("ticket_id" in names) == with_ticket}
+             for with_ticket in (True, False)]
+    found = [_combinations(rows, part, columns) for part in parts if part]
+    return found[0] if len(found) == 1 else found[0].unionByName(found[1])
+
+
+def _combinations(rows: DataFrame, sets: Mapping[str, Sequence[str]], columns: Sequence[str]) -> DataFrame:
+    """Distinct combinations of each kind, found by one short key per line and kind: a month and up to two texts."""
+    texts = {kind: [c for c in names if c != "month_start"] for kind, names in sets.items()}
+
+    def key(kind: str) -> Column:
+        first, second = [*map(F.col, texts[kind]), F.lit(None).cast("string")][:2]
+        month = F.col("month_start") if "month_start" in sets[kind] else F.lit(None).cast("date")
+        return F.struct(F.lit(kind).alias("kind"), first.alias("first"), second.alias("second"), month.alias("month_start"))
+
+    def named(column: str) -> Column:
+        if column == "month_start":
+            return F.col(column)
+        places = [_of(kind, ("first", "second")[names.index(column)]) for kind, names in texts.items() if column in names]
+        return F.coalesce(*places, F.lit(None).cast("string")).alias(column)
+
+    found = rows.select("net", "sale_date", F.inline(F.array(*map(key, sets)))).groupBy(
+        "kind", "first", "second", "month_start").agg(F.sum("net").alias("revenue"), F.max("sale_date").alias("last_sale"))
+    return found.select(*map(named, columns), "revenue", "last_sale", "kind")
 
 
 def _of(kind: str, value: str) -> Column:
@@ -219,25 +239,32 @@ def warehouse_wind_down(reach: DataFrame) -> DataFrame:
     )
 
 
-def _purchases(reach: DataFrame) -> DataFrame:
-    """Tickets of each shop (kind visit) and products of each ticket (kind basket), as ``v``."""
+def purchase_sizes(reach: DataFrame) -> DataFrame:
+    """How many shops have ``v`` tickets (kind visit), and how many tickets ``v`` products (kind basket)."""
     visit = F.col("kind") == "visit"
     owner = F.when(visit, F.col("client_id")).otherwise(F.col("ticket_id"))
     part = F.when(visit, F.col("ticket_id")).otherwise(F.col("sku"))
-    return reach.filter(F.col("kind").isin("visit", "basket")).groupBy("kind", owner.alias("owner")).agg(F.count(part).alias("v"))
-
-
-def customer_base(reach: DataFrame) -> DataFrame:
-    """Purchase frequency of shops and breadth of tickets, from the kinds visit and basket."""
-    of = lambda kind: _of(kind, "v")
-    return _purchases(reach).agg(
-        F.count(of("visit")).alias("clients"),
-        F.count(of("basket")).alias("tickets"),
-        F.percentile(of("visit"), 0.5).alias("median_tickets_per_client"),
-        F.percentile(of("visit"), 0.9).alias("p90_tickets_per_client"),
-        F.try_divide(F.count_if(of("visit") <= 3), F.count(of("visit"))).alias("share_clients_upto_3"),
-        F.percentile(of("basket"), 0.5).alias("median_products_per_ticket"),
-        F.count_if(of("basket") == 1).alias("single_product_tickets"),
+    owners = reach.filter(F.col("kind").isin("visit", "basket")).groupBy("kind", owner.alias("owner")).agg(F.count(part).alias("v"))
+    return owners.groupBy("kind", "v").agg(F.count(F.lit(1)).alias("owners"))
+
+
+def customer_base(reach: DataFrame, sizes: DataFrame | None = None) -> DataFrame:
+    """Purchase frequency of shops and breadth of tickets, from the kinds visit and basket.
+
+    ``sizes`` are their ``purchase_sizes``, where these are at hand.
+    """
+    sizes = purchase_sizes(reach) if sizes is None else sizes
+    v, no = F.col("v"), F.lit(0).cast("long")
+    owners = lambda kind, where=F.lit(True): F.coalesce(F.sum(F.when(where, _of(kind, "owners"))), no)
+    middle = lambda kind, p: F.percentile(_of(kind, "v"), p, F.col("owners"))
+    return sizes.agg(
+        owners("visit").alias("clients"),
+        owners("basket").alias("tickets"),
+        middle("visit", 0.5).alias("median_tickets_per_client"),
+        middle("visit", 0.9).alias("p90_tickets_per_client"),
+        F.try_divide(owners("visit", v <= 3), owners("visit")).alias("share_clients_upto_3"),
+        middle("basket", 0.5).alias("median_products_per_ticket"),
+        owners("basket", v == 1).alias("single_product_tickets"),
     ).withColumn("single_product_share", F.try_divide("single_product_tickets", "tickets"))
 
 
@@ -284,9 +311,14 @@ def client_discount_moments(population: DataFrame) -> DataFrame:
     )
 
 
-def discount_dispersion(population: DataFrame, min_lines: int = 10) -> DataFrame:
-    """Within-shop against between-shop spread of discounts."""
-    eligible = cut_lineage(client_discount_moments(population).filter(F.col("n") >= min_lines))
+def discount_dispersion(population: DataFrame, min_lines: int = 10, moments: DataFrame | None = None) -> DataFrame:
+    """Within-shop against between-shop spread of discounts.
+
+    ``moments`` are the population's ``client_discount_moments``, where these are at hand.
+    """
+    if moments is None:
+        moments = cut_lineage(client_discount_moments(population))
+    eligible = moments.filter(F.col("n") >= min_lines)
     pooled = population.select(F.stddev_samp("discount")).scalar()
     median = exact_quantiles(value_counts(eligible, "std"), "std", [0.5]).select("quantiles").scalar()[0]
     return eligible.agg(
@@ -294,21 +326,23 @@ def discount_dispersion(population: DataFrame, min_lines: int = 10) -> DataFrame
     ).select("eligible_clients", median.alias("median_within_std"), "between_std", pooled.alias("pooled_std"))
 
 
-def variance_explained(population: DataFrame, min_lines: int = 10) -> DataFrame:
+def variance_explained(population: DataFrame, min_lines: int = 10, moments: DataFrame | None = None) -> DataFrame:
     """Share of discount variance explained by the shop and by the promotion.
 
     Computed from per-group moments: SS_within = sum n_g var_g and
-    SS_total = SS_within + sum n_g (mean_g - grand mean)^2.
+    SS_total = SS_within + sum n_g (mean_g - grand mean)^2.  ``moments`` are
+    the population's ``client_discount_moments``, where these are at hand.
     """
-    eligible = client_discount_moments(population).filter(F.col("n") >= min_lines).select("client_id")
-    lines = population.join(eligible, "client_id", "left_semi")
-    parts = []
-    for name, key in (("client", "client_id"), ("promotion", "promo_id")):
-        g = lines.groupBy(key).agg(
-            F.count(F.lit(1)).alias("n"), F.avg("discount").alias("mean"), F.var_pop("discount").alias("var")
-        )
-        parts.append(_eta_from_moments(g).select(
-            F.lit(name).alias("grouping"), F.coalesce("lines", F.lit(0)).alias("lines"), "groups", "eta_squared"))
+    if moments is None:
+        moments = cut_lineage(client_discount_moments(population))
+    clients = moments.filter((F.col("n") >= min_lines) & F.col("client_id").isNotNull())
+    promotions = cut_lineage(population.join(clients, "client_id", "left_semi").groupBy("promo_id").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("discount").alias("mean"), F.var_pop("discount").alias("var")))
+    parts = [
+        _eta_from_moments(g).select(
+            F.lit(name).alias("grouping"), F.coalesce("lines", F.lit(0)).alias("lines"), "groups", "eta_squared")
+        for name, g in (("client", clients), ("promotion", promotions))
+    ]
     return parts[0].unionByName(parts[1])
 
 
@@ -338,13 +372,15 @@ def _eta_from_moments(g: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     return out.withColumn("eta_squared", F.when(total > 0, F.col("_between") / total))
 
 
-def variance_threshold_sweep(population: DataFrame, thresholds: Sequence[int] = (5, 10, 20, 50)) -> DataFrame:
+def variance_threshold_sweep(population: DataFrame, thresholds: Sequence[int] = (5, 10, 20, 50),
+                             moments: DataFrame | None = None) -> DataFrame:
     """Eligible shops, lines and shop eta^2 at several minimum line counts.
 
     Each shop's moments row is repeated once per threshold it meets (a narrow
     explode over a fixed, short parameter list), then aggregated per threshold.
+    ``moments`` are the population's ``client_discount_moments``, where these are at hand.
     """
-    moments = client_discount_moments(population)
+    moments = client_discount_moments(population) if moments is None else moments
     levels = F.array(*[F.lit(int(t)) for t in thresholds])
     sweep = moments.select(
         "*", F.explode(F.filter(levels, lambda t: t <= F.col("n"))).alias("min_lines")
@@ -388,15 +424,18 @@ def synchronised_price_drop(weekly: DataFrame, big: float = 0.05, small: float =
     )
 
 
-def distribution_bins(reach: DataFrame, population: DataFrame, max_bin: int = 30) -> DataFrame:
+def distribution_bins(reach: DataFrame, population: DataFrame, max_bin: int = 30,
+                      sizes: DataFrame | None = None) -> DataFrame:
     """Histogram tables: tickets per shop, products per ticket, discount in 0.01 bins.
 
-    Takes the combinations of kind visit and basket, and the discount population.
+    Takes the combinations of kind visit and basket, and the discount population;
+    ``sizes`` are the ``purchase_sizes`` of the former, where these are at hand.
     """
+    sizes = purchase_sizes(reach) if sizes is None else sizes
     name = F.when(F.col("kind") == "visit", "tickets_per_client").otherwise("products_per_ticket")
-    purchases = _purchases(reach).filter(F.col("v").between(1, max_bin + 1)).groupBy(
+    purchases = sizes.filter(F.col("v").between(1, max_bin + 1)).groupBy(
         name.alias("histogram"), F.least("v", F.lit(max_bin)).cast("double").alias("bin_low")
-    ).agg(F.count(F.lit(1)).alias("count")).select("histogram", "bin_low", (F.col("bin_low") + 1).alias("bin_high"), "count")
+    ).agg(F.sum("owners").alias("count")).select("histogram", "bin_low", (F.col("bin_low") + 1).alias("bin_high"), "count")
     low = F.floor(F.col("discount") * 100) / 100
     discounts = population.groupBy(low.alias("bin_low")).agg(F.count(F.lit(1)).alias("count")).select(
         F.lit("discount").alias("histogram"), "bin_low", (F.col("bin_low") + 0.01).alias("bin_high"), "count")

@@ -50,6 +50,31 @@ def test_shops_and_tickets(reach):
                    "single_product_share": 0.5}
 
 
+def test_combinations_carry_revenue_and_last_sale(reach):
+    january, march = dt.date(2025, 1, 10), dt.date(2025, 3, 5)
+    got = {}
+    for r in reach.collect():
+        key = tuple(r[c] for c in explore.REACH[r["kind"]])
+        assert all(r[c] is None for c in ("warehouse", "route", "client_id", "sku", "month_start", "ticket_id")
+                   if c not in explore.REACH[r["kind"]])
+        assert key not in got.setdefault(r["kind"], {})
+        got[r["kind"]][key] = (r["revenue"], r["last_sale"])
+    assert {kind: len(found) for kind, found in got.items()} == {
+        "route": 3, "client": 3, "product": 4, "month": 4, "visit": 4, "basket": 6, "any_route": 3, "any_client": 2}
+    assert got["any_client"] == {("a",): (100.0, march), ("b",): (0.0, march)}
+    assert got["month"]["W1", january.replace(day=1), "t1"] == (80.0, january)
+    assert got["basket"]["t1", "Q"] == (20.0, january)
+
+
+def test_sizes_at_hand_give_the_same_profiles(reach, discounts):
+    sizes = explore.purchase_sizes(reach)
+    assert sorted(map(tuple, sizes.collect())) == [("basket", 1, 2), ("basket", 2, 2), ("visit", 1, 1), ("visit", 3, 1)]
+    assert explore.customer_base(reach, sizes).collect() == explore.customer_base(reach).collect()
+    moments = explore.client_discount_moments(discounts)
+    for profile in (explore.discount_dispersion, explore.variance_explained):
+        assert profile(discounts, 2, moments=moments).collect() == profile(discounts, 2).collect()
+
+
 @pytest.fixture(scope="module")
 def discounts(spark):
     rows = [("a", "A", 0.1, 1.0, 9.0), ("a", "B", 0.1, 1.0, 9.0), ("a", "B", 0.3, 1.0, 7.0), ("b", "A", 1.0, 4.0, 0.0),

@@ -13,7 +13,9 @@ import re
 
 import pytest
 
+from demandkit.operators import explore
 from demandkit.plans import jobs
+from demandkit.plans.tables import SellInData
 
 JOB_NAMES = sorted(
     name for name, fn in vars(jobs).items()
@@ -47,6 +49,15 @@ def test_profile_reads_the_lines_once(spark, sf0001, name):
     assert len(re.findall(r"^\(\d+\) Scan parquet", _plan(getattr(jobs, name)(spark, sf0001)), re.M)) == 1
 
 
+def test_tickets_are_combined_apart_and_by_short_keys(spark, sf0001):
+    # Nearly every line brings a new ticket: wide keys, or other kinds beside them, overflow the memory of a task.
+    plan = _plan(explore.sales_reach(SellInData(spark, sf0001).flagged))
+    assert "Expand" not in plan
+    assert re.findall(r"^Keys \[(\d+)\]", plan, re.M) == ["4"] * 4
+    kinds = [set(re.findall(r"kind, (\w+)", line)) for line in plan.splitlines() if "inline" in line and "Arguments" in line]
+    assert kinds == [{"month", "visit", "basket"}, {"route", "client", "product", "any_route", "any_client"}]
+
+
 def test_every_job_is_checked():
     assert len(JOB_NAMES) >= 80
 
